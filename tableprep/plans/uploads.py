@@ -248,7 +248,7 @@ def register_uploads(ws: Workspace, u: Uploads, files: DataFrame) -> DataFrame:
     fresh_ids = fresh.select("file_id")
     records = typed_records(u).join(fresh_ids, "file_id", "left_semi")
     schemas = u.columns().join(fresh_ids, "file_id", "left_semi")
-    entries = fresh.select("file_id", F.col("working_name").alias("dataset"), "rows", "columns")
+    entries = fresh.select("file_id", F.col("working_name").alias("dataset"), "columns")
     ws.write_upload_version(0, records, entries, schemas=schemas)
     ws.set_header_flags(u.votes.select("file_id", F.when(F.col("has_header"), "true")
                                        .otherwise("false").alias("has_headers")))
@@ -316,3 +316,100 @@ def list_datasets(spark, data_dir):
     ws.create(wt.TABLE, read_table(spark, data_dir, wt.TABLE))
     wt._dedupe_commit(ws)
     return ws.datasets()
+
+
+# ----- from raw lines to clean versioned tables ---------------------------------------------
+def _pending(ws: Workspace, done_version: int, next_version: int) -> DataFrame:
+    """Live upload datasets at ``done_version`` without ``next_version`` yet."""
+    live = ws.live_datasets()
+    done = live.where(F.col("version") == next_version).select("dataset")
+    return (live.where((F.col("version") == done_version) & F.col("file_id").isNotNull())
+            .join(done, "dataset", "left_anti")
+            .select("file_id", "dataset", "columns", F.col("rows").alias("rows_before")))
+
+
+def _stored_schemas(ws: Workspace) -> DataFrame:
+    return ws.spark.read.parquet(f"{ws.root}/_upload_schemas").dropDuplicates(["file_id", "col_index"])
+
+
+def _numeric_cells(records: DataFrame, schemas: DataFrame) -> DataFrame:
+    """(file_id, line_no, feature, x): numeric cells, non-null and non-NaN,
+    with feature naming the (file, column) pair."""
+    numeric = schemas.where(F.col("type").isin(*C.NUMERIC_TYPES) | F.col("type").startswith("decimal"))
+    cells = records.select("file_id", "line_no", F.posexplode("cells").alias("col_index", "typed"))
+    x = numeric_value(F.col("typed"))
+    return (cells.join(numeric.select("file_id", "col_index"), ["file_id", "col_index"], "left_semi")
+            .select("file_id", "line_no",
+                    F.concat_ws(":", F.col("file_id").cast("string"), F.col("col_index").cast("string")).alias("feature"),
+                    x.alias("x"))
+            .where(F.col("x").isNotNull() & ~F.isnan(F.col("x"))))
+
+
+def drop_outlier_records(records: DataFrame, schemas: DataFrame, k: float = 1.5) -> DataFrame:
+    """Records of many files without those holding a value outside its
+    column's exact interquartile fences (computed per file and column)."""
+    values = _numeric_cells(records, schemas)
+    qs = grouped_exact_quantiles(values.select("feature", "x"), (0.25, 0.75))
+    fences = (qs.groupBy("feature")
+              .agg(F.max(F.when(F.col("prob") == 0.25, F.col("value"))).alias("q1"),
+                   F.max(F.when(F.col("prob") == 0.75, F.col("value"))).alias("q3"))
+              .select("feature", (F.col("q1") - F.lit(k) * (F.col("q3") - F.col("q1"))).alias("lower"),
+                      (F.col("q3") + F.lit(k) * (F.col("q3") - F.col("q1"))).alias("upper")))
+    flagged = (values.join(fences, "feature")
+               .where((F.col("x") < F.col("lower")) | (F.col("x") > F.col("upper")))
+               .select("file_id", "line_no").distinct())
+    return records.join(flagged, ["file_id", "line_no"], "left_anti")
+
+
+def _typed_cells_of(records: DataFrame, schemas: DataFrame) -> DataFrame:
+    cells = records.select("file_id", "line_no", F.posexplode("cells").alias("col_index", "typed"))
+    return cells.join(schemas.select("file_id", "col_index", "col_name", "type"), ["file_id", "col_index"])
+
+
+def prepare_uploads(ws: Workspace, u: Uploads, files: DataFrame) -> DataFrame:
+    """Raw lines to clean, versioned working tables for every file.
+
+    Version 0: typed records; version 1: without repeated records
+    (audit 'dropduplicate'); version 2: without records holding a value
+    outside exact interquartile fences of its column (audit
+    'dropOutliers'); then the profile of version 2 is stored.  Each step
+    only takes files that have not finished it, and audit rows are never
+    added twice, so a rerun after a stop resumes without repeating work.
+    Returns file_id, rows_loaded, rows_deduplicated, rows_clean, attributes.
+    """
+    register_uploads(ws, u, files)
+    todo1 = _pending(ws, 0, 1)
+    v0 = ws.upload_records(0).join(todo1.select("file_id"), "file_id", "left_semi")
+    v1 = v0.groupBy("file_id", "cells").agg(F.min("line_no").alias("line_no"))
+    ws.write_upload_version(1, v1, todo1, action="dropduplicate",
+                            detail="repeated records removed (all cells compared)")
+    todo2 = _pending(ws, 1, 2)
+    schemas = _stored_schemas(ws)
+    v1r = ws.upload_records(1).join(todo2.select("file_id"), "file_id", "left_semi")
+    ws.write_upload_version(2, drop_outlier_records(v1r, schemas), todo2, action="dropOutliers",
+                            detail="records outside exact interquartile fences removed")
+    live = ws.live_datasets()
+    profiled = ws.profiles().select("dataset").distinct()
+    todo3 = (live.where((F.col("version") == 2) & F.col("file_id").isNotNull())
+             .join(profiled, "dataset", "left_anti").select("file_id", "dataset", "rows", "columns"))
+    v2 = ws.upload_records(2).join(todo3.select("file_id"), "file_id", "left_semi")
+    flags = u.votes.select("file_id", "has_header")
+    shapes = (todo3.join(flags, "file_id", "left")
+              .select("file_id", F.coalesce(F.col("has_header"), F.lit(False)).alias("has_header"),
+                      F.col("rows").alias("samples"), F.col("columns").alias("attributes")))
+    prof = cell_profile(_typed_cells_of(v2, schemas), shapes)
+    ws.save_profiles(prof.join(todo3.select("file_id", "dataset"), "file_id"))
+    rows = (ws.live_datasets().where(F.col("file_id").isNotNull())
+            .groupBy("file_id")
+            .agg(F.max(F.when(F.col("version") == 0, F.col("rows"))).alias("rows_loaded"),
+                 F.max(F.when(F.col("version") == 1, F.col("rows"))).alias("rows_deduplicated"),
+                 F.max(F.when(F.col("version") == 2, F.col("rows"))).alias("rows_clean"),
+                 F.max("columns").cast("int").alias("attributes")))
+    return rows
+
+
+def prepare_upload_end_to_end(spark, data_dir):
+    ws = _fresh(spark, "prepare")
+    u = _uploads(spark, data_dir)
+    files = read_table(spark, data_dir, "csv_files")
+    return _materialise(ws, prepare_uploads(ws, u, files), "prepared")

@@ -79,3 +79,24 @@ def local_path(path: str) -> str:
     if path.startswith("file://"):
         path = path[len("file://"):]
     return os.path.abspath(path)
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a path exists on the session's file systems (any Hadoop FS)."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(p))
+
+
+def stream_source(spark: SparkSession, path: str) -> str:
+    """A path a file stream can watch: folders as they are; a single file
+    becomes a one-name glob (``folder/{name}``), which the file source
+    accepts without taking the file for a folder."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if fs.exists(p) and fs.getFileStatus(p).isFile():
+        parent, _, name = path.rstrip("/").rpartition("/")
+        return f"{parent}/{{{name}}}"
+    return path

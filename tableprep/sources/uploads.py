@@ -35,10 +35,14 @@ VOTE = "vote"
 
 # ----- lines ------------------------------------------------------------------
 def unique_lines(lines: DataFrame) -> DataFrame:
-    """Each (file_id, line_no) once, keeping its earliest arrival."""
-    return (lines.groupBy("file_id", "line_no")
-            .agg(F.min_by("line", "received_at").alias("line"),
-                 F.min("received_at").alias("received_at")))
+    """Each (file_id, line_no) once, keeping its earliest arrival.
+
+    Copies of a line carry the same text, so the text is part of the key:
+    the aggregation buffer stays fixed-width (a hash aggregation with a
+    map-side combine instead of a sort-based one).
+    """
+    return (lines.groupBy("file_id", "line_no", "line")
+            .agg(F.min("received_at").alias("received_at")))
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:
@@ -66,15 +70,19 @@ def first_lines(parsed: DataFrame) -> DataFrame:
                     F.size("cells").alias("k")))
 
 
+def padded_cells(cells: Column, k: Column) -> Column:
+    """The first k cells, missing ones null.  ``cells`` appears once, so the
+    split that produces it runs once per line (not once per cell)."""
+    return F.slice(F.concat(cells, F.array_repeat(F.lit(None).cast("string"), k)), 1, k)
+
+
 def all_cells(parsed: DataFrame, heads: DataFrame) -> DataFrame:
     """Every usable line split into k cells, with ``is_first`` marking the
     file's first usable line: file_id, line_no, is_first, col_index, value."""
     ok = parsed.where(F.col("state") == "ok").select("file_id", "line_no", "cells")
     joined = ok.join(heads.select("file_id", "first_no", "k"), "file_id")
-    idx = F.sequence(F.lit(0), F.col("k") - 1)
-    padded = F.transform(idx, lambda i: F.struct(i.alias("col_index"), F.get(F.col("cells"), i).alias("value")))
     return (joined.select("file_id", "line_no", (F.col("line_no") == F.col("first_no")).alias("is_first"),
-                          F.inline(padded))
+                          F.posexplode(padded_cells(F.col("cells"), F.col("k"))).alias("col_index", "value"))
             .select("file_id", "line_no", "is_first", F.col("col_index").cast("int"), "value"))
 
 
@@ -104,14 +112,13 @@ def _flag_aggs(value: F.Column, where: F.Column, prefix: str) -> list:
 
 def column_facts(cells: DataFrame) -> DataFrame:
     """Per (file_id, col_index): the type over all usable lines (``all_type``)
-    and over the lines after the first (``body_type``), and the first line's
-    cell (``head_value``).  One aggregation, partial on the map side."""
+    and over the lines after the first (``body_type``).  One hash
+    aggregation of fixed-width flags, partial on the map side."""
     body = ~F.col("is_first")
     aggs = (_flag_aggs(F.col("value"), F.lit(True), "a_")
-            + _flag_aggs(F.col("value"), body, "b_")
-            + [F.max(F.when(F.col("is_first"), F.col("value"))).alias("head_value")])
+            + _flag_aggs(F.col("value"), body, "b_"))
     grouped = cells.groupBy("file_id", "col_index").agg(*aggs)
-    return grouped.select("file_id", "col_index", "head_value",
+    return grouped.select("file_id", "col_index",
                           _type_from_flags("a_").alias("all_type"),
                           _type_from_flags("b_").alias("body_type"))
 
@@ -156,7 +163,9 @@ class Uploads:
         self.parsed = parse_lines(lines)
         self.heads = first_lines(self.parsed)
         self.cells_all = all_cells(self.parsed, self.heads)
-        self.facts = column_facts(self.cells_all)
+        head_values = self.heads.select("file_id", F.posexplode("head_cells").alias("col_index", "head_value"))
+        self.facts = column_facts(self.cells_all).join(
+            head_values.withColumn("col_index", F.col("col_index").cast("int")), ["file_id", "col_index"], "left")
         self.file_ids = self.parsed.select("file_id").distinct()
         self.votes = (self.file_ids.join(header_votes(self.facts), "file_id", "left")
                       .select("file_id", F.coalesce(F.col("vote"), F.lit(0)).alias("vote"),
@@ -212,8 +221,7 @@ class Uploads:
         heads = self.heads.select("file_id", "first_no", "k")
         rec = (ok.join(heads, "file_id").join(flags, "file_id")
                .where(~(F.col("has_header") & (F.col("line_no") == F.col("first_no")))))
-        idx = F.sequence(F.lit(0), F.col("k") - 1)
-        return rec.select("file_id", "line_no", F.transform(idx, lambda i: F.get(F.col("cells"), i)).alias("cells"))
+        return rec.select("file_id", "line_no", padded_cells(F.col("cells"), F.col("k")).alias("cells"))
 
     def shapes(self) -> DataFrame:
         """Per file: has_header, samples (records), attributes (k)."""

@@ -250,42 +250,61 @@ class Workspace:
         return self._live().select("dataset", "version", "file_id", "rows", "columns")
 
     def write_upload_version(self, version: int, records: DataFrame, entries: DataFrame,
-                             schemas: DataFrame | None = None, audit: DataFrame | None = None) -> str:
+                             schemas: DataFrame | None = None, action: str | None = None,
+                             detail: str = "") -> DataFrame:
         """Write version ``version`` of many uploaded files in one job.
 
         ``records``: file_id, line_no, cells (typed structs).  ``entries``:
-        file_id, dataset, rows, columns (one catalog row per file).  Records
-        are range-partitioned by (file_id, line_no), so a file holding a
-        large share of all records is spread over many tasks while each file
-        stays contiguous (Parquet statistics prune other files on load).
-        The optional column schemas and audit rows are appended before the
-        catalog rows, which are the commit point.
+        file_id, dataset, columns and, with ``action``, rows_before (one row
+        per file).  Records are range-partitioned by (file_id, line_no), so a
+        file holding a large share of all records is spread over many tasks
+        while each file stays contiguous (Parquet statistics prune other files
+        on load).  Row counts are taken from the written files.  Column
+        schemas and audit rows (skipping any already recorded for the same
+        dataset, version and action, so a rerun adds none) are appended
+        before the catalog rows, which are the commit point.  Returns the
+        committed entries with their row counts.
         """
-        path = self._path(f"uploads/v{version}-{uuid.uuid4().hex[:8]}")
+        batch = f"v{version}-{uuid.uuid4().hex[:8]}"
+        path = self._path(f"uploads/{batch}")
         self._written.add(path)
-        (records.repartitionByRange("file_id", "line_no").sortWithinPartitions("file_id", "line_no")
+        (records.select("file_id", "line_no", "cells", F.lit(batch).alias("batch"))
+         .repartitionByRange("file_id", "line_no").sortWithinPartitions("file_id", "line_no")
          .write.mode("errorifexists").parquet(path))
+        counts = self.spark.read.parquet(path).groupBy("file_id").agg(F.count(F.lit(1)).alias("rows"))
+        ent_path = self._path(f"results/entries-v{version}-{uuid.uuid4().hex[:8]}")
+        (entries.join(counts, "file_id", "left")
+         .withColumn("rows", F.coalesce(F.col("rows"), F.lit(0)).cast("long"))
+         .write.mode("errorifexists").parquet(ent_path))
+        ent = self.spark.read.parquet(ent_path)
         if schemas is not None:
             schemas.write.mode("append").parquet(self._path("_upload_schemas"))
-        if audit is not None:
+        if action is not None:
             known = self.history().select("dataset", "version_out", "action")
+            audit = ent.select(F.current_timestamp().alias("ts"), "dataset",
+                               F.lit(version - 1).cast("int").alias("version_in"),
+                               F.lit(version).cast("int").alias("version_out"),
+                               F.lit(action).alias("action"), F.lit(detail).alias("detail"),
+                               F.col("rows_before").cast("long"), F.col("rows").alias("rows_after"))
             fresh = audit.join(known, ["dataset", "version_out", "action"], "left_anti")
             self._append_meta("_audit", fresh.select(*AUDIT_SCHEMA.fieldNames()), AUDIT_SCHEMA)
-        cat = entries.select(
+        cat = ent.select(
             F.col("dataset"), F.lit(version).cast("int").alias("version"), F.lit("cells").alias("layout"),
             F.lit(path).alias("path"), F.col("file_id").cast("long"), F.col("rows").cast("long"),
             F.col("columns").cast("int"), F.current_timestamp().alias("committed_at"))
         self._append_meta("_versions", cat, VERSIONS_SCHEMA)
-        return path
+        return ent
 
     def upload_records(self, version: int) -> DataFrame:
         """Typed records of every uploaded file at ``version`` (live entries)."""
         live = self._live().where((F.col("layout") == "cells") & (F.col("version") == version))
         paths = [r["path"] for r in live.select("path").distinct().collect()]
         if not paths:
-            return None
+            return self.spark.createDataFrame([], "file_id bigint, line_no bigint, cells array<int>")
         recs = self.spark.read.parquet(*paths)
-        return recs.join(live.select("file_id", "dataset"), "file_id", "left_semi")
+        # each file's records come from the batch its live entry points to
+        keys = live.select("file_id", F.substring_index(F.col("path"), "/", -1).alias("batch"))
+        return recs.join(keys, ["file_id", "batch"], "left_semi").select("file_id", "line_no", "cells")
 
     def save_profiles(self, profiles: DataFrame, frozen: bool = False) -> DataFrame:
         """Append profiles of many datasets at once (``dataset`` column).
@@ -307,6 +326,29 @@ class Workspace:
                             F.current_timestamp().alias("decided_at"))
         rows.write.mode("append").parquet(self._path("_file_records"))
 
+    def drop_many(self, datasets: DataFrame) -> DataFrame:
+        """Drop many datasets at once (column ``dataset``); audit stays.
+
+        One tombstone row per live dataset is appended in one write; Parquet
+        folders that belong to a single dataset and were written by this
+        workspace object are deleted.  Returns dataset, versions_dropped.
+        """
+        live = self._live().join(datasets.select("dataset").distinct(), "dataset", "left_semi")
+        counts = live.groupBy("dataset").agg(F.count(F.lit(1)).alias("versions_dropped"))
+        path = self._path(f"results/dropped-{uuid.uuid4().hex[:8]}")
+        counts.write.mode("errorifexists").parquet(path)
+        counts = self.spark.read.parquet(path)
+        stones = counts.select("dataset", F.lit(-1).alias("version"), F.lit("dropped").alias("layout"),
+                               F.lit(None).cast("string").alias("path"), F.lit(None).cast("long").alias("file_id"),
+                               F.lit(None).cast("long").alias("rows"), F.lit(None).cast("int").alias("columns"),
+                               F.current_timestamp().alias("committed_at"))
+        own = [r["path"] for r in live.where(F.col("layout") == "table").select("path").collect()
+               if r["path"] in self._written]
+        self._append_meta("_versions", stones, VERSIONS_SCHEMA)
+        for p in own:
+            self._delete_own(p)
+        return counts
+
     # ----- audit trail -----------------------------------------------------------
     def audit(self, dataset: str, version_in: int | None, version_out: int | None, action: str,
               detail: str, rows_before: int | None, rows_after: int | None) -> DataFrame:
