@@ -55,33 +55,38 @@ def cached_profile_lookup(spark, data_dir):
 
 def profile_drift(spark, data_dir):
     """Stored profile versus a fresh profile of each file's lines, per column
-    name: added, removed, changed (unique, missing or type) or same."""
+    name: added, removed, changed (unique, missing or type) or same.
+
+    Both sides are one row per (file, column name), so the per-file windows
+    below hold a file's columns only.
+    """
+    from pyspark.sql import Window
+
     from tableprep.plans.uploads import _uploads, upload_profiles
     stored_all = cached_profiles(read_table(spark, data_dir, "saved_profiles"))
-    readable = stored_all.groupBy("file_id").agg(F.bool_and("ok").alias("readable")).where("readable")
-    stored = (stored_all.where("ok").join(readable.select("file_id"), "file_id", "left_semi")
-              .groupBy("file_id", "feature")
+    stored = (stored_all.groupBy("file_id", "feature")
               .agg(F.min_by(F.struct("unique", "missing", "type"), "position").alias("s"),
-                   F.max("samples").alias("stored_samples")))
+                   F.max("samples").alias("ss"), F.bool_and("ok").alias("s_ok")))
     fresh = (upload_profiles(_uploads(spark, data_dir))
              .groupBy("file_id", "feature")
              .agg(F.min_by(F.struct("unique", "missing", "type"), "col_index").alias("f"),
-                  F.max("samples").alias("fresh_samples")))
-    files = (stored.select("file_id").distinct()
-             .join(fresh.select("file_id").distinct(), "file_id"))
-    s_samples = stored.groupBy("file_id").agg(F.max("stored_samples").alias("stored_samples_f"))
-    f_samples = fresh.groupBy("file_id").agg(F.max("fresh_samples").alias("fresh_samples_f"))
-    both = (stored.join(files, "file_id", "left_semi")
-            .join(fresh.join(files, "file_id", "left_semi"), ["file_id", "feature"], "full_outer"))
+                  F.max("samples").alias("fs")))
+    per_file = Window.partitionBy("file_id")
+    both = (stored.join(fresh, ["file_id", "feature"], "full_outer")
+            .withColumn("has_s", F.max(F.col("ss").isNotNull()).over(per_file))
+            .withColumn("has_f", F.max(F.col("fs").isNotNull()).over(per_file))
+            .withColumn("readable", F.coalesce(F.min(F.col("s_ok")).over(per_file), F.lit(True)))
+            .withColumn("stored_samples", F.max("ss").over(per_file))
+            .withColumn("fresh_samples", F.max("fs").over(per_file))
+            .where(F.col("has_s") & F.col("has_f") & F.col("readable")))
     status = (F.when(F.col("s").isNull(), F.lit("added"))
               .when(F.col("f").isNull(), F.lit("removed"))
               .when(~F.col("s.unique").eqNullSafe(F.col("f.unique"))
                     | ~F.col("s.missing").eqNullSafe(F.col("f.missing"))
                     | ~F.col("s.type").eqNullSafe(F.col("f.type")), F.lit("changed"))
               .otherwise(F.lit("same")))
-    return (both.join(s_samples, "file_id", "left").join(f_samples, "file_id", "left")
-            .select("file_id", "feature", status.alias("status"),
-                    F.col("s.unique").alias("stored_unique"), F.col("f.unique").alias("fresh_unique"),
-                    F.col("s.missing").alias("stored_missing"), F.col("f.missing").alias("fresh_missing"),
-                    F.col("stored_samples_f").alias("stored_samples"),
-                    F.col("fresh_samples_f").alias("fresh_samples")))
+    return both.where(F.col("feature").isNotNull()).select(
+        "file_id", "feature", status.alias("status"),
+        F.col("s.unique").alias("stored_unique"), F.col("f.unique").alias("fresh_unique"),
+        F.col("s.missing").alias("stored_missing"), F.col("f.missing").alias("fresh_missing"),
+        "stored_samples", "fresh_samples")

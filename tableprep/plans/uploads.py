@@ -33,6 +33,11 @@ def _uploads(spark: SparkSession, data_dir: str, mode: str = VOTE) -> Uploads:
     return Uploads(_lines(spark, data_dir), mode)
 
 
+def _staged(spark: SparkSession, data_dir: str, ws: "Workspace") -> Uploads:
+    """Uploads parsed once into the job's workspace (for jobs with several actions)."""
+    return Uploads(_lines(spark, data_dir)).stage(f"{ws.root}/staging")
+
+
 # ----- reading uploads ----------------------------------------------------------------
 def csv_scan_header(spark, data_dir):
     """Every file read with its first line as header: one row per cell."""
@@ -269,7 +274,7 @@ def _materialise(ws: Workspace, df: DataFrame, name: str) -> DataFrame:
 
 def register_working_table(spark, data_dir):
     ws = _fresh(spark, "register")
-    u = _uploads(spark, data_dir)
+    u = _staged(spark, data_dir, ws)
     files = read_table(spark, data_dir, "csv_files")
     return register_uploads(ws, u, files)
 
@@ -277,23 +282,23 @@ def register_working_table(spark, data_dir):
 def profile_upload(spark, data_dir):
     """Header decision, typed working tables, and stored profiles of all files."""
     ws = _fresh(spark, "profile")
-    u = _uploads(spark, data_dir)
+    u = _staged(spark, data_dir, ws)
     files = read_table(spark, data_dir, "csv_files")
     register_uploads(ws, u, files)
-    prof = upload_profiles(u)
+    prof = _materialise(ws, upload_profiles(u).select(*UPLOAD_PROFILE_COLUMNS), "profiles")
     names = working_names(files).select("file_id", F.col("working_name").alias("dataset"))
     ws.save_profiles(prof.join(names, "file_id"))
-    return prof.select(*UPLOAD_PROFILE_COLUMNS)
+    return prof
 
 
 def freeze_profile(spark, data_dir):
     """Recompute each tagged file's profile and attach its latest usage tags;
     store it as the frozen profile beside the original one."""
     ws = _fresh(spark, "freeze")
-    u = _uploads(spark, data_dir)
+    u = _staged(spark, data_dir, ws)
     tags = read_table(spark, data_dir, "usage_tags")
     files = read_table(spark, data_dir, "csv_files")
-    prof = upload_profiles(u)
+    prof = _materialise(ws, upload_profiles(u).select(*UPLOAD_PROFILE_COLUMNS), "profiles")
     usage = usage_by_column(tags, u.columns()).select("file_id", "col_index", F.col("usage").alias("_usage"))
     frozen = (prof.join(usage, ["file_id", "col_index"])
               .withColumn("usage", F.col("_usage")).drop("_usage")
@@ -310,7 +315,7 @@ def list_datasets(spark, data_dir):
     housing table once: name, current version, rows."""
     from tableprep.plans import working_table as wt
     ws = _fresh(spark, "list")
-    u = _uploads(spark, data_dir)
+    u = _staged(spark, data_dir, ws)
     files = read_table(spark, data_dir, "csv_files")
     register_uploads(ws, u, files)
     ws.create(wt.TABLE, read_table(spark, data_dir, wt.TABLE))
@@ -410,6 +415,6 @@ def prepare_uploads(ws: Workspace, u: Uploads, files: DataFrame) -> DataFrame:
 
 def prepare_upload_end_to_end(spark, data_dir):
     ws = _fresh(spark, "prepare")
-    u = _uploads(spark, data_dir)
+    u = _staged(spark, data_dir, ws)
     files = read_table(spark, data_dir, "csv_files")
     return _materialise(ws, prepare_uploads(ws, u, files), "prepared")

@@ -100,24 +100,33 @@ def _type_from_flags(prefix: str) -> Column:
             .otherwise(F.lit("string")))
 
 
-def _flag_aggs(value: F.Column, where: F.Column, prefix: str) -> list:
-    flags = C.type_flags(value)
-    keep = where & value.isNotNull()
+FLAG_NAMES = ("int", "bigint", "decimal", "double", "boolean", "date", "timestamp")
+
+
+def _flag_aggs(where: Column, prefix: str) -> list:
+    """Aggregates over the per-cell flag columns ``f_<type>`` and ``f_digits``."""
+    keep = where & F.col("value").isNotNull()
     out = [F.count_if(keep).alias(f"{prefix}n")]
-    for name in ("int", "bigint", "decimal", "double", "boolean", "date", "timestamp"):
-        out.append(F.coalesce(F.bool_and(F.when(keep, flags[name])), F.lit(False)).alias(f"{prefix}{name}"))
-    out.append(F.max(F.when(keep & flags["decimal"], C.digits(value))).alias(f"{prefix}digits"))
+    for name in FLAG_NAMES:
+        out.append(F.coalesce(F.bool_and(F.when(keep, F.col(f"f_{name}"))), F.lit(False)).alias(f"{prefix}{name}"))
+    out.append(F.max(F.when(keep & F.col("f_decimal"), F.col("f_digits"))).alias(f"{prefix}digits"))
     return out
 
 
 def column_facts(cells: DataFrame) -> DataFrame:
     """Per (file_id, col_index): the type over all usable lines (``all_type``)
-    and over the lines after the first (``body_type``).  One hash
-    aggregation of fixed-width flags, partial on the map side."""
-    body = ~F.col("is_first")
-    aggs = (_flag_aggs(F.col("value"), F.lit(True), "a_")
-            + _flag_aggs(F.col("value"), body, "b_"))
-    grouped = cells.groupBy("file_id", "col_index").agg(*aggs)
+    and over the lines after the first (``body_type``).
+
+    Each cell's type tests run once, in a projection; the aggregation then
+    only combines fixed-width flags (a hash aggregation, partial on the map
+    side).
+    """
+    flags = C.type_flags(F.col("value"))
+    flagged = cells.select("file_id", "col_index", "is_first", "value",
+                           *[flags[n].alias(f"f_{n}") for n in FLAG_NAMES],
+                           C.digits(F.col("value")).alias("f_digits"))
+    aggs = _flag_aggs(F.lit(True), "a_") + _flag_aggs(~F.col("is_first"), "b_")
+    grouped = flagged.groupBy("file_id", "col_index").agg(*aggs)
     return grouped.select("file_id", "col_index",
                           _type_from_flags("a_").alias("all_type"),
                           _type_from_flags("b_").alias("body_type"))
@@ -156,11 +165,14 @@ class Uploads:
     header vote), ``"header"`` (every file has one) or ``"noheader"``.
     """
 
-    def __init__(self, lines: DataFrame, mode: str = VOTE):
+    def __init__(self, lines: DataFrame | None, mode: str = VOTE, parsed: DataFrame | None = None):
         if mode not in (VOTE, HEADER, NO_HEADER):
             raise ValueError(f"unknown header mode {mode!r}")
         self.mode = mode
-        self.parsed = parse_lines(lines)
+        self.parsed = parse_lines(lines) if parsed is None else parsed
+        self._derive()
+
+    def _derive(self) -> None:
         self.heads = first_lines(self.parsed)
         self.cells_all = all_cells(self.parsed, self.heads)
         head_values = self.heads.select("file_id", F.posexplode("head_cells").alias("col_index", "head_value"))
@@ -171,6 +183,26 @@ class Uploads:
                       .select("file_id", F.coalesce(F.col("vote"), F.lit(0)).alias("vote"),
                               F.coalesce(F.col("has_header"), F.lit(False)).alias("has_header")))
 
+    def stage(self, folder: str) -> "Uploads":
+        """Write the parsed lines and the per-file facts to ``folder`` and
+        continue from the written tables.
+
+        Jobs that run several actions over the same uploads call this once:
+        the lines are split and typed once, and later actions read the
+        written tables instead of recomputing them (the written tables also
+        cut the lineage, so a lost executor never re-parses everything).
+        """
+        spark = self.parsed.sparkSession
+        self.parsed.write.mode("errorifexists").parquet(f"{folder}/parsed")
+        self.parsed = spark.read.parquet(f"{folder}/parsed")
+        self._derive()
+        for name in ("heads", "facts", "votes"):
+            getattr(self, name).write.mode("errorifexists").parquet(f"{folder}/{name}")
+            setattr(self, name, spark.read.parquet(f"{folder}/{name}"))
+        self.file_ids = self.votes.select("file_id")
+        self.cells_all = all_cells(self.parsed, self.heads)
+        return self
+
     def header_flags(self) -> DataFrame:
         """file_id, has_header (decided by ``mode``), vote."""
         if self.mode == VOTE:
