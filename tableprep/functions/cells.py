@@ -44,22 +44,29 @@ def has_unclosed_quote(text: Column) -> Column:
     return quote_count(text) % 2 == 1
 
 
+def raw_cells(text: Column) -> Column:
+    """array<string> of a line's cells as written (quotes and blanks kept)."""
+    return F.regexp_extract_all(text, F.lit(CELL_RE), 1)
+
+
+def clean_cell(raw: Column) -> Column:
+    """Trim; a quoted cell loses its quotes (a doubled quote inside becomes
+    one) and is trimmed again; an empty result is null."""
+    t = F.trim(raw)
+    quoted = t.startswith('"') & t.endswith('"') & (F.length(t) >= 2)
+    body = F.regexp_replace(t.substr(F.lit(2), F.length(t) - 2), '""', '"')
+    v = F.trim(F.when(quoted, body).otherwise(t))
+    return F.when(v == "", F.lit(None).cast("string")).otherwise(v)
+
+
 def split_cells(text: Column) -> Column:
     """array<string> of the cleaned cells of a line (quotes honoured).
 
-    Each cell is trimmed; a quoted cell loses its quotes (a doubled quote
-    inside becomes one) and is trimmed again; an empty cell is null.
+    Used where a record is needed as an array; the long cell table cleans
+    cells after exploding them instead, where the cleaning is compiled code
+    rather than an interpreted lambda.
     """
-    raw = F.regexp_extract_all(text, F.lit(CELL_RE), 1)
-
-    def clean(x: Column) -> Column:
-        t = F.trim(x)
-        quoted = t.startswith('"') & t.endswith('"') & (F.length(t) >= 2)
-        body = F.regexp_replace(t.substr(F.lit(2), F.length(t) - 2), '""', '"')
-        v = F.trim(F.when(quoted, body).otherwise(t))
-        return F.when(v == "", F.lit(None).cast("string")).otherwise(v)
-
-    return F.transform(raw, clean)
+    return F.transform(raw_cells(text), clean_cell)
 
 
 def digits(cell: Column) -> Column:

@@ -1,0 +1,52 @@
+"""Header decision by the standard library's CSV sniffing heuristic.
+
+Python's ``csv.Sniffer.has_header`` takes the first row as a candidate
+header and checks up to 21 following rows: a column whose cells all parse
+as numbers (``complex``) or all have one length votes against the header
+when the first row's cell fits that pattern, and for it otherwise.  Only a
+file's first rows matter, so each file contributes a bounded sample (its
+first lines in line order) and the heuristic runs on that sample in an
+Arrow-batched pandas UDF.  The delimiter is the comma the loader uses; the
+sniffer's own dialect guess would need each whole file in one task.
+"""
+
+from __future__ import annotations
+
+import csv
+import sys
+
+import pandas as pd
+from pyspark import cloudpickle
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+# Lines of each file given to the heuristic: the header, the 21 rows it
+# checks, and room for rows whose quoted cells continue on later lines.
+SAMPLE_LINES = 64
+
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
+class _CommaSniffer(csv.Sniffer):
+    """The standard heuristic with the comma dialect fixed."""
+
+    def sniff(self, sample, delimiters=None):
+        return csv.excel
+
+
+def has_header(sample: str | None) -> bool | None:
+    if sample is None:
+        return None
+    try:
+        return bool(_CommaSniffer().has_header(sample))
+    except (csv.Error, StopIteration):
+        return False
+
+
+@F.pandas_udf("boolean")
+def _has_header_udf(samples: pd.Series) -> pd.Series:
+    return pd.Series([has_header(s) for s in samples], dtype="object")
+
+
+def sniffed_header(sample: Column) -> Column:
+    return _has_header_udf(sample)

@@ -62,12 +62,12 @@ def profile_drift(spark, data_dir):
     """
     from pyspark.sql import Window
 
-    from tableprep.plans.uploads import _uploads, upload_profiles
+    from tableprep.plans.uploads import _staged, upload_profiles
     stored_all = cached_profiles(read_table(spark, data_dir, "saved_profiles"))
     stored = (stored_all.groupBy("file_id", "feature")
               .agg(F.min_by(F.struct("unique", "missing", "type"), "position").alias("s"),
                    F.max("samples").alias("ss"), F.bool_and("ok").alias("s_ok")))
-    fresh = (upload_profiles(_uploads(spark, data_dir))
+    fresh = (upload_profiles(_staged(spark, data_dir))
              .groupBy("file_id", "feature")
              .agg(F.min_by(F.struct("unique", "missing", "type"), "col_index").alias("f"),
                   F.max("samples").alias("fs")))

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tableprep.functions import cells as C
 from tableprep.operators.cell_profile import UPLOAD_PROFILE_COLUMNS, cell_profile, numeric_value
 from tableprep.operators.quantiles import grouped_exact_quantiles
-from tableprep.session import run_folder
+from tableprep.session import run_folder, scratch_folder
 from tableprep.sources.tables import read_table
 from tableprep.sources.uploads import HEADER, NO_HEADER, VOTE, Uploads, typed_records
 from tableprep.workspace import AUDIT_SCHEMA, Workspace
@@ -33,9 +33,9 @@ def _uploads(spark: SparkSession, data_dir: str, mode: str = VOTE) -> Uploads:
     return Uploads(_lines(spark, data_dir), mode)
 
 
-def _staged(spark: SparkSession, data_dir: str, ws: "Workspace") -> Uploads:
-    """Uploads parsed once into the job's workspace (for jobs with several actions)."""
-    return Uploads(_lines(spark, data_dir)).stage(f"{ws.root}/staging")
+def _staged(spark: SparkSession, data_dir: str) -> Uploads:
+    """Uploads parsed once into a scratch folder (for jobs with several actions)."""
+    return Uploads(_lines(spark, data_dir)).stage(scratch_folder(spark, "uploads"))
 
 
 # ----- reading uploads ----------------------------------------------------------------
@@ -54,6 +54,27 @@ def csv_header_vote(spark, data_dir):
     return _uploads(spark, data_dir).votes.select("file_id", "vote", "has_header")
 
 
+def sniffed_headers(lines: DataFrame) -> DataFrame:
+    """Per file: has_header by the standard sniffing heuristic on the file's
+    first lines (see :mod:`tableprep.functions.sniff`).
+
+    The row-number limit is applied per file before the shuffle, so even a
+    file holding most lines contributes only its first lines.
+    """
+    from tableprep.functions.sniff import SAMPLE_LINES, sniffed_header
+    from tableprep.sources.uploads import unique_lines
+    first = Window.partitionBy("file_id").orderBy("line_no")
+    head = (unique_lines(lines).withColumn("rn", F.row_number().over(first))
+            .where(F.col("rn") <= SAMPLE_LINES))
+    per_file = head.groupBy("file_id").agg(F.sort_array(F.collect_list(F.struct("line_no", "line"))).alias("l"))
+    sample = F.array_join(F.transform("l", lambda x: F.regexp_replace(x["line"], r"\r\z", "")), "\n")
+    return per_file.select("file_id", sniffed_header(sample).alias("has_header"))
+
+
+def csv_header_sniff(spark, data_dir):
+    return sniffed_headers(_lines(spark, data_dir))
+
+
 def csv_infer_types(spark, data_dir):
     """Per file and column: name after the header decision and inferred type."""
     return _uploads(spark, data_dir).columns().select("file_id", "col_index", "col_name", "type")
@@ -274,7 +295,7 @@ def _materialise(ws: Workspace, df: DataFrame, name: str) -> DataFrame:
 
 def register_working_table(spark, data_dir):
     ws = _fresh(spark, "register")
-    u = _staged(spark, data_dir, ws)
+    u = _staged(spark, data_dir)
     files = read_table(spark, data_dir, "csv_files")
     return register_uploads(ws, u, files)
 
@@ -282,7 +303,7 @@ def register_working_table(spark, data_dir):
 def profile_upload(spark, data_dir):
     """Header decision, typed working tables, and stored profiles of all files."""
     ws = _fresh(spark, "profile")
-    u = _staged(spark, data_dir, ws)
+    u = _staged(spark, data_dir)
     files = read_table(spark, data_dir, "csv_files")
     register_uploads(ws, u, files)
     prof = _materialise(ws, upload_profiles(u).select(*UPLOAD_PROFILE_COLUMNS), "profiles")
@@ -295,7 +316,7 @@ def freeze_profile(spark, data_dir):
     """Recompute each tagged file's profile and attach its latest usage tags;
     store it as the frozen profile beside the original one."""
     ws = _fresh(spark, "freeze")
-    u = _staged(spark, data_dir, ws)
+    u = _staged(spark, data_dir)
     tags = read_table(spark, data_dir, "usage_tags")
     files = read_table(spark, data_dir, "csv_files")
     prof = _materialise(ws, upload_profiles(u).select(*UPLOAD_PROFILE_COLUMNS), "profiles")
@@ -315,7 +336,7 @@ def list_datasets(spark, data_dir):
     housing table once: name, current version, rows."""
     from tableprep.plans import working_table as wt
     ws = _fresh(spark, "list")
-    u = _staged(spark, data_dir, ws)
+    u = _staged(spark, data_dir)
     files = read_table(spark, data_dir, "csv_files")
     register_uploads(ws, u, files)
     ws.create(wt.TABLE, read_table(spark, data_dir, wt.TABLE))
@@ -415,6 +436,6 @@ def prepare_uploads(ws: Workspace, u: Uploads, files: DataFrame) -> DataFrame:
 
 def prepare_upload_end_to_end(spark, data_dir):
     ws = _fresh(spark, "prepare")
-    u = _staged(spark, data_dir, ws)
+    u = _staged(spark, data_dir)
     files = read_table(spark, data_dir, "csv_files")
     return _materialise(ws, prepare_uploads(ws, u, files), "prepared")

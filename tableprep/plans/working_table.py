@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tableprep.functions.columns import OUTLIER_FLAG, data_columns, numeric_columns, q
 from tableprep.operators import features, outliers, profile, quality, rows
 from tableprep.operators.quantiles import approx_quantiles, exact_quantiles
-from tableprep.session import run_folder
+from tableprep.session import cut_lineage, run_folder
 from tableprep.sources.tables import read_table
 from tableprep.workspace import Workspace
 
@@ -250,7 +250,8 @@ def clean_then_profile(spark, data_dir):
     computed on the de-duplicated rows); types stay those of the table."""
     src = _table(spark, data_dir)
     types = {r["feature"]: r["type"] for r in profile.column_types(src).collect()}
-    deduped = quality.drop_duplicates(src)
+    # the de-duplicated rows are read by the quantile passes and the profile
+    deduped = cut_lineage(quality.drop_duplicates(src), "clean-then-profile")
     cleaned = outliers.drop_outliers(deduped)
     return profile.profile(cleaned, types=types)
 

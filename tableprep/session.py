@@ -68,6 +68,27 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     return sc.getCheckpointDir() or target
 
 
+def scratch_folder(spark: SparkSession, purpose: str) -> str:
+    """A fresh folder for lineage-cutting tables, under the cluster's
+    checkpoint folder (``spark.checkpoint.dir``; one is set under the
+    workspace only when the session names none, as in local runs)."""
+    base = ensure_checkpoint_dir(spark).rstrip("/")
+    return f"{base}/tableprep/{purpose}-{uuid.uuid4().hex[:12]}"
+
+
+def cut_lineage(df, purpose: str):
+    """Write ``df`` to a fresh scratch folder and read it back.
+
+    Used where a job reads the same intermediate result several times: the
+    written table is computed once and a lost executor re-reads files
+    instead of recomputing the whole plan.
+    """
+    spark = df.sparkSession
+    path = scratch_folder(spark, purpose)
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)
+
+
 def run_folder(spark: SparkSession, purpose: str) -> str:
     """A fresh folder name under the workspace root for one job run."""
     return f"{workspace_root(spark)}/runs/{purpose}-{uuid.uuid4().hex[:12]}"

@@ -45,29 +45,40 @@ def unique_lines(lines: DataFrame) -> DataFrame:
             .agg(F.min("received_at").alias("received_at")))
 
 
-def parse_lines(lines: DataFrame) -> DataFrame:
-    """Unique lines with their cleaned text, state and cells.
-
-    state is 'blank' (empty after removing one trailing carriage return),
-    'unclosed_quote' (odd number of double quotes) or 'ok'; cells is set for
-    'ok' lines only.
-    """
+def line_states(lines: DataFrame) -> DataFrame:
+    """Unique lines with their text (one trailing carriage return removed)
+    and state: 'blank', 'unclosed_quote' (odd number of double quotes) or
+    'ok'.  Cheap: no splitting yet."""
     text = C.strip_cr(F.col("line"))
     state = (F.when(text == "", F.lit("blank"))
              .when(C.has_unclosed_quote(text), F.lit("unclosed_quote"))
              .otherwise(F.lit("ok")))
-    return (unique_lines(lines)
-            .select("file_id", "line_no", "line", "received_at", state.alias("state"),
-                    F.when(state == "ok", C.split_cells(text)).alias("cells")))
+    return unique_lines(lines).select("file_id", "line_no", "line", "received_at", text.alias("text"),
+                                      state.alias("state"))
+
+
+def parse_lines(lines: DataFrame) -> DataFrame:
+    """:func:`line_states` plus the cells of 'ok' lines."""
+    states = line_states(lines)
+    return states.withColumn("cells", F.when(F.col("state") == "ok", C.split_cells(F.col("text"))))
+
+
+def _cells_of(df: DataFrame) -> Column:
+    """Cells of a line: stored ones when present, else split now."""
+    return F.col("cells") if "cells" in df.columns else C.split_cells(F.col("text"))
 
 
 def first_lines(parsed: DataFrame) -> DataFrame:
-    """Per file: the first usable line (number, cells) and column count k."""
+    """Per file: the first usable line (number, cells) and column count k.
+
+    Only the first lines are split here: the filter on the line number runs
+    before the split.
+    """
     ok = parsed.where(F.col("state") == "ok")
     first = ok.groupBy("file_id").agg(F.min("line_no").alias("first_no"))
-    return (ok.join(first, "file_id").where(F.col("line_no") == F.col("first_no"))
-            .select("file_id", "first_no", F.col("cells").alias("head_cells"),
-                    F.size("cells").alias("k")))
+    heads = ok.join(first, "file_id").where(F.col("line_no") == F.col("first_no"))
+    return (heads.select("file_id", "first_no", _cells_of(heads).alias("head_cells"))
+            .withColumn("k", F.size("head_cells")))
 
 
 def padded_cells(cells: Column, k: Column) -> Column:
@@ -78,12 +89,19 @@ def padded_cells(cells: Column, k: Column) -> Column:
 
 def all_cells(parsed: DataFrame, heads: DataFrame) -> DataFrame:
     """Every usable line split into k cells, with ``is_first`` marking the
-    file's first usable line: file_id, line_no, is_first, col_index, value."""
-    ok = parsed.where(F.col("state") == "ok").select("file_id", "line_no", "cells")
+    file's first usable line: file_id, line_no, is_first, col_index, value.
+
+    Raw cells are exploded first and cleaned afterwards, as ordinary
+    (code-generated) column expressions.
+    """
+    ok = parsed.where(F.col("state") == "ok")
     joined = ok.join(heads.select("file_id", "first_no", "k"), "file_id")
-    return (joined.select("file_id", "line_no", (F.col("line_no") == F.col("first_no")).alias("is_first"),
-                          F.posexplode(padded_cells(F.col("cells"), F.col("k"))).alias("col_index", "value"))
-            .select("file_id", "line_no", "is_first", F.col("col_index").cast("int"), "value"))
+    stored = "cells" in ok.columns
+    source = F.col("cells") if stored else C.raw_cells(F.col("text"))
+    exploded = joined.select("file_id", "line_no", (F.col("line_no") == F.col("first_no")).alias("is_first"),
+                             F.posexplode(padded_cells(source, F.col("k"))).alias("col_index", "raw"))
+    value = F.col("raw") if stored else C.clean_cell(F.col("raw"))
+    return exploded.select("file_id", "line_no", "is_first", F.col("col_index").cast("int"), value.alias("value"))
 
 
 # ----- type inference ---------------------------------------------------------------
@@ -169,7 +187,7 @@ class Uploads:
         if mode not in (VOTE, HEADER, NO_HEADER):
             raise ValueError(f"unknown header mode {mode!r}")
         self.mode = mode
-        self.parsed = parse_lines(lines) if parsed is None else parsed
+        self.parsed = line_states(lines) if parsed is None else parsed
         self._derive()
 
     def _derive(self) -> None:
@@ -193,6 +211,9 @@ class Uploads:
         cut the lineage, so a lost executor never re-parses everything).
         """
         spark = self.parsed.sparkSession
+        if "cells" not in self.parsed.columns:
+            self.parsed = self.parsed.withColumn(
+                "cells", F.when(F.col("state") == "ok", C.split_cells(F.col("text"))))
         self.parsed.write.mode("errorifexists").parquet(f"{folder}/parsed")
         self.parsed = spark.read.parquet(f"{folder}/parsed")
         self._derive()
@@ -249,11 +270,11 @@ class Uploads:
     def records(self) -> DataFrame:
         """Records as rows: file_id, line_no, cells (array of text cells)."""
         flags = self.header_flags().select("file_id", "has_header")
-        ok = self.parsed.where(F.col("state") == "ok").select("file_id", "line_no", "cells")
+        ok = self.parsed.where(F.col("state") == "ok")
         heads = self.heads.select("file_id", "first_no", "k")
         rec = (ok.join(heads, "file_id").join(flags, "file_id")
                .where(~(F.col("has_header") & (F.col("line_no") == F.col("first_no")))))
-        return rec.select("file_id", "line_no", padded_cells(F.col("cells"), F.col("k")).alias("cells"))
+        return rec.select("file_id", "line_no", padded_cells(_cells_of(ok), F.col("k")).alias("cells"))
 
     def shapes(self) -> DataFrame:
         """Per file: has_header, samples (records), attributes (k)."""
