@@ -258,3 +258,24 @@ def profile(df: DataFrame, types: dict[str, str] | None = None, unique_adjust: i
         (unique_raw + F.lit(unique_adjust)).cast("long").alias("unique"),
         percent_text(F.col("nulls"), F.col("rows")).alias("missing"),
         "count", "mean", "stddev", "min", "max", "median", F.lit("").alias("usage"))
+
+
+def annotate_usage(prof: DataFrame, usage: DataFrame) -> DataFrame:
+    """Attach usage tags (``feature, usage``) to profile rows by column name.
+
+    The tag table holds one row per column of one table, so it is small and
+    is broadcast; columns without a tag (or with a null tag) get ''.  Tags
+    naming no column are ignored.
+    """
+    tags = usage.select("feature", F.col("usage").alias("_tag")).dropDuplicates(["feature"])
+    return (prof.join(F.broadcast(tags), "feature", "left")
+            .withColumn("usage", F.coalesce(F.col("_tag"), F.lit("")))
+            .drop("_tag")
+            .select(*prof.columns))
+
+
+def freeze_profile(df: DataFrame, base_profile: DataFrame, usage: DataFrame) -> DataFrame:
+    """A frozen profile: statistics recomputed on the current table, the
+    logical types kept from the first profile, and the user's usage tags."""
+    types = {r["feature"]: r["type"] for r in base_profile.select("feature", "type").collect()}
+    return annotate_usage(profile(df, types=types), usage)

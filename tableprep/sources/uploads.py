@@ -22,6 +22,7 @@ the scans, the type inference, the profiles and the typed working tables.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -191,15 +192,21 @@ class Uploads:
         self._derive()
 
     def _derive(self) -> None:
-        self.heads = first_lines(self.parsed)
+        # heads, facts and votes are small (one row per file, or per file
+        # and column) and every output refers to them several times: they
+        # are kept in memory (spilling to disk) so that the lines are split
+        # and typed once per query, not once per reference
+        self.heads = first_lines(self.parsed).persist(StorageLevel.MEMORY_AND_DISK)
         self.cells_all = all_cells(self.parsed, self.heads)
         head_values = self.heads.select("file_id", F.posexplode("head_cells").alias("col_index", "head_value"))
         self.facts = column_facts(self.cells_all).join(
-            head_values.withColumn("col_index", F.col("col_index").cast("int")), ["file_id", "col_index"], "left")
+            head_values.withColumn("col_index", F.col("col_index").cast("int")), ["file_id", "col_index"],
+            "left").persist(StorageLevel.MEMORY_AND_DISK)
         self.file_ids = self.parsed.select("file_id").distinct()
         self.votes = (self.file_ids.join(header_votes(self.facts), "file_id", "left")
                       .select("file_id", F.coalesce(F.col("vote"), F.lit(0)).alias("vote"),
-                              F.coalesce(F.col("has_header"), F.lit(False)).alias("has_header")))
+                              F.coalesce(F.col("has_header"), F.lit(False)).alias("has_header"))
+                      .persist(StorageLevel.MEMORY_AND_DISK))
 
     def stage(self, folder: str) -> "Uploads":
         """Write the parsed lines and the per-file facts to ``folder`` and
