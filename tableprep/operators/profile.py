@@ -68,7 +68,7 @@ def _exact_unique(c: Column) -> Column:
     return F.count_distinct(c) + _null_flag(c)
 
 
-def unique_counts(df: DataFrame, method: str = "exact", rsd: float = 0.05) -> DataFrame:
+def unique_counts(df: DataFrame, method: str = "exact", rsd: float = 0.02) -> DataFrame:
     """Distinct values per column, a null counting as one value.
 
     ``method="exact"`` counts exactly (NaN counts as one value, strings
