@@ -11,10 +11,12 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# One cell of a line: runs of characters other than comma and quote, or
+# One cell of a line: it starts at the line start or right after a comma
+# (a lookbehind, so an empty first cell does not swallow the comma after
+# it) and is made of runs of characters other than comma and quote, or of
 # quoted segments (a doubled quote inside a quoted cell is two segments).
 # Possessive quantifiers keep the matcher linear on very long cells.
-CELL_RE = r'(?:^|,)((?:[^,"]++|"[^"]*+")*+)'
+CELL_RE = r'(?<=^|,)((?:[^,"]++|"[^"]*+")*+)'
 
 INT_RE = r"^[+-]?[0-9]+$"
 FLOAT_RE = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
