@@ -22,6 +22,9 @@ the scans, the type inference, the profiles and the typed working tables.
 
 from __future__ import annotations
 
+import hashlib
+import uuid
+
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -177,6 +180,18 @@ def header_names(heads: DataFrame) -> DataFrame:
     return named.select("file_id", F.col("col_index").cast("int"), name.alias("col_name"))
 
 
+def _source_key(df: DataFrame) -> str:
+    """A key naming the input's files: equal inputs share kept tables, and
+    an input folder that gained files gets new ones (never stale copies)."""
+    try:
+        files = sorted(df.inputFiles())
+    except Exception:
+        files = []
+    if not files:
+        return uuid.uuid4().hex
+    return hashlib.sha1("\n".join(files).encode("utf-8")).hexdigest()
+
+
 class Uploads:
     """The parsed view of all uploaded files, built lazily from raw lines.
 
@@ -188,25 +203,35 @@ class Uploads:
         if mode not in (VOTE, HEADER, NO_HEADER):
             raise ValueError(f"unknown header mode {mode!r}")
         self.mode = mode
+        source = lines if lines is not None else parsed
+        self.source_key = _source_key(source)
         self.parsed = line_states(lines) if parsed is None else parsed
         self._derive()
 
+    def _keep(self, df: DataFrame) -> DataFrame:
+        """Persist a small table under this input's key (see ``_source_key``)."""
+        kept = df.withColumn("_source", F.lit(self.source_key)).persist(StorageLevel.MEMORY_AND_DISK)
+        return kept.drop("_source")
+
+    def release(self) -> None:
+        """Drop the in-memory copies of the small per-file tables."""
+        for name in ("heads", "facts", "votes"):
+            getattr(self, name).unpersist()
+
     def _derive(self) -> None:
         # heads, facts and votes are small (one row per file, or per file
         # and column) and every output refers to them several times: they
         # are kept in memory (spilling to disk) so that the lines are split
         # and typed once per query, not once per reference
-        self.heads = first_lines(self.parsed).persist(StorageLevel.MEMORY_AND_DISK)
+        self.heads = self._keep(first_lines(self.parsed))
         self.cells_all = all_cells(self.parsed, self.heads)
         head_values = self.heads.select("file_id", F.posexplode("head_cells").alias("col_index", "head_value"))
-        self.facts = column_facts(self.cells_all).join(
-            head_values.withColumn("col_index", F.col("col_index").cast("int")), ["file_id", "col_index"],
-            "left").persist(StorageLevel.MEMORY_AND_DISK)
+        self.facts = self._keep(column_facts(self.cells_all).join(
+            head_values.withColumn("col_index", F.col("col_index").cast("int")), ["file_id", "col_index"], "left"))
         self.file_ids = self.parsed.select("file_id").distinct()
-        self.votes = (self.file_ids.join(header_votes(self.facts), "file_id", "left")
-                      .select("file_id", F.coalesce(F.col("vote"), F.lit(0)).alias("vote"),
-                              F.coalesce(F.col("has_header"), F.lit(False)).alias("has_header"))
-                      .persist(StorageLevel.MEMORY_AND_DISK))
+        self.votes = self._keep(self.file_ids.join(header_votes(self.facts), "file_id", "left")
+                                .select("file_id", F.coalesce(F.col("vote"), F.lit(0)).alias("vote"),
+                                        F.coalesce(F.col("has_header"), F.lit(False)).alias("has_header")))
 
     def stage(self, folder: str) -> "Uploads":
         """Write the parsed lines and the per-file facts to ``folder`` and
