@@ -89,3 +89,17 @@ def json_ready(df: DataFrame) -> DataFrame:
             c = F.regexp_replace(c.cast("string"), " ", "T")
         cols.append(c.alias(f.name))
     return df.select(*cols)
+
+
+# Largest side (in rows) that joins broadcast; larger sides shuffle.
+BROADCAST_MAX_ROWS = 1_000_000
+
+
+def join_small(big: DataFrame, small: DataFrame, on, how: str = "left",
+               max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """Join with ``small`` broadcast only when its row count is checked to be
+    at most ``max_rows``; otherwise a shuffle join (adaptive execution still
+    splits skewed partitions)."""
+    n = small.limit(max_rows + 1).count()
+    side = F.broadcast(small) if n <= max_rows else small
+    return big.join(side, on, how)

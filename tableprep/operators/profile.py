@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tableprep.functions.columns import (
-    as_value_double, data_columns, is_numeric, percent_text, q, text_number, type_name,
+    as_value_double, data_columns, is_numeric, join_small, percent_text, q, text_number, type_name,
 )
 from tableprep.operators.quantiles import exact_quantiles, approx_quantiles
 
@@ -263,12 +263,12 @@ def profile(df: DataFrame, types: dict[str, str] | None = None, unique_adjust: i
 def annotate_usage(prof: DataFrame, usage: DataFrame) -> DataFrame:
     """Attach usage tags (``feature, usage``) to profile rows by column name.
 
-    The tag table holds one row per column of one table, so it is small and
-    is broadcast; columns without a tag (or with a null tag) get ''.  Tags
-    naming no column are ignored.
+    The tag table holds about one row per column of one table; it is
+    broadcast after its size is checked.  Columns without a tag (or with a
+    null tag) get ''.  Tags naming no column are ignored.
     """
     tags = usage.select("feature", F.col("usage").alias("_tag")).dropDuplicates(["feature"])
-    return (prof.join(F.broadcast(tags), "feature", "left")
+    return (join_small(prof, tags, "feature", "left")
             .withColumn("usage", F.coalesce(F.col("_tag"), F.lit("")))
             .drop("_tag")
             .select(*prof.columns))

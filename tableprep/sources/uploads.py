@@ -246,7 +246,9 @@ class Uploads:
         if "cells" not in self.parsed.columns:
             self.parsed = self.parsed.withColumn(
                 "cells", F.when(F.col("state") == "ok", C.split_cells(F.col("text"))))
-        self.parsed.write.mode("errorifexists").parquet(f"{folder}/parsed")
+        # later steps read the split cells only, not the line texts
+        (self.parsed.select("file_id", "line_no", "state", "cells")
+         .write.mode("errorifexists").parquet(f"{folder}/parsed"))
         self.parsed = spark.read.parquet(f"{folder}/parsed")
         self._derive()
         for name in ("heads", "facts", "votes"):

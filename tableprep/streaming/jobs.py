@@ -167,7 +167,11 @@ def profile_uploads_stream(spark: SparkSession, source: str, folder: str) -> Non
         sess = batch.sparkSession
         fresh = batch.groupBy("file_id", "line_no", "line").agg(F.min("received_at").alias("received_at"))
         if path_exists(sess, raw):
-            known = sess.read.schema(CSV_LINES_SCHEMA).parquet(raw).select("file_id", "line_no")
+            # look the batch's keys up in the raw table: the batch is bounded
+            # by the trigger size, so it is the side that is broadcast
+            keys = fresh.select("file_id", "line_no")
+            known = (sess.read.schema(CSV_LINES_SCHEMA).parquet(raw).select("file_id", "line_no")
+                     .join(F.broadcast(keys), ["file_id", "line_no"], "left_semi"))
             fresh = fresh.join(known, ["file_id", "line_no"], "left_anti")
         staged = f"{folder}/staged/batch={batch_id}"
         fresh.write.mode("overwrite").parquet(staged)
