@@ -25,7 +25,8 @@ from tableprep.operators.quantiles import exact_quantiles, approx_quantiles
 # stored profiles and pages use it.
 CATEGORICAL = "categorial"
 MAX_CATEGORIES = 500
-MEDIAN_ACCURACY = 10000
+# Median rank error allowed: one in a thousand values.
+MEDIAN_ACCURACY = 1000
 PROFILE_SCHEMA = ("feature string, type string, unique bigint, missing string, count bigint, "
                   "mean double, stddev double, min string, max string, median double, usage string")
 
@@ -204,8 +205,7 @@ def _stat_aggs(f: T.StructField, i: int) -> list[Column]:
     none = F.lit(None).cast("double")
     if is_numeric(dt):
         d = c.cast("double")
-        aggs += [F.avg(d).alias(f"_m{i}"), F.stddev_samp(d).alias(f"_s{i}"),
-                 F.percentile_approx(as_value_double(c), 0.5, MEDIAN_ACCURACY).cast("double").alias(f"_md{i}")]
+        aggs += [F.avg(d).alias(f"_m{i}"), F.stddev_samp(d).alias(f"_s{i}"), none.alias(f"_md{i}")]
     elif isinstance(dt, T.StringType):
         num = text_number(c)
         aggs += [F.avg(num).alias(f"_m{i}"), F.stddev_samp(num).alias(f"_s{i}"), none.alias(f"_md{i}")]
@@ -218,11 +218,12 @@ def profile(df: DataFrame, types: dict[str, str] | None = None, unique_adjust: i
             max_categories: int = MAX_CATEGORIES) -> DataFrame:
     """Full profile: one row per column with the fields of ``PROFILE_SCHEMA``.
 
-    Two aggregations: one scan for counts, nulls, min/max, mean/stddev and
-    the median sketch, and the exact distinct counts (Spark's multi-distinct
-    rewrite).  Keeping the sketch out of the distinct aggregation matters:
-    inside it a sketch would be built per distinct value.  The two one-row
-    results are unpivoted and joined on the column name.
+    Three aggregations: one scan for counts, nulls, min/max and
+    mean/stddev; the exact distinct counts (Spark's multi-distinct rewrite);
+    and the medians from KLL sketches merged as a tree (see
+    :func:`quantiles.sketch_table`).  Keeping sketches out of the distinct
+    aggregation matters: inside it a sketch would be built per distinct
+    value.  The results are joined on the column name.
 
     ``types`` keeps given logical types (a frozen profile keeps the types of
     the first profile); ``unique_adjust`` is added to every distinct count
@@ -244,7 +245,11 @@ def profile(df: DataFrame, types: dict[str, str] | None = None, unique_adjust: i
     distinct = _long(df.agg(*[F.count_distinct(q(f.name)).alias(f"_d{i}") for i, f in enumerate(fields)]),
                      [F.struct(F.lit(i).alias("pos"), F.col(f"_d{i}").alias("distinct"))
                       for i in range(len(fields))])
-    joined = stats.join(distinct, "pos")
+    numeric = [f.name for f in fields if is_numeric(f.dataType)]
+    med = (approx_quantiles(df, numeric, (0.5,), MEDIAN_ACCURACY)
+           .select("feature", F.col("value").alias("_median")))
+    joined = (stats.join(distinct, "pos").join(med, "feature", "left")
+              .withColumn("median", F.coalesce(F.col("median"), F.col("_median"))).drop("_median"))
     unique_raw = F.col("distinct") + F.when(F.col("nulls") > 0, 1).otherwise(0)
     logical = F.lit(None).cast("string")
     for i, f in enumerate(fields):

@@ -24,13 +24,18 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tableprep.functions.columns import as_value_double, numeric_columns, q
 
-SKETCH_ACCURACY = 10000
+# KLL sketch size for proposing brackets, and the margin around each rank
+# (well above the sketch's rank error; every bracket is verified anyway).
+BRACKET_SKETCH_K = 2000
+BRACKET_MARGIN = 0.01
+# Number of partial sketches merged per column in the last step of the tree.
+TREE_FAN_IN = 512
 BUCKETS = 4096
 FINAL_ROWS = 2_000_000
 MAX_PASSES = 12
@@ -55,6 +60,38 @@ def long_values(df: DataFrame, cols: list[str]) -> DataFrame:
     return df.select(F.inline(pairs)).where(F.col("x").isNotNull())
 
 
+def kll_k(accuracy: int) -> int:
+    """KLL sketch size for a rank error well below 1/accuracy.
+
+    A KLL sketch's normalized rank error is roughly 3/k at high confidence,
+    so k = 10 * accuracy keeps it about three times below the allowance
+    (and the sketch is exact while a column has at most k values).
+    """
+    return int(min(65535, max(200, 10 * accuracy)))
+
+
+def sketch_table(values: DataFrame, keys: list[str], k: int, fan_in: int = TREE_FAN_IN) -> DataFrame:
+    """Per key: n, min, max and a KLL quantile sketch of ``x``.
+
+    Sketches are merged as a two-level tree: every input partition builds
+    one partial sketch, partials are first merged within ``fan_in`` groups
+    of partitions and the group sketches then per key, so no single task
+    ever merges one sketch per input partition.
+    """
+    level1 = (values.withColumn("_part", F.spark_partition_id() % fan_in)
+              .groupBy(*keys, "_part")
+              .agg(F.count("x").alias("n"), F.min("x").alias("mn"), F.max("x").alias("mx"),
+                   F.kll_sketch_agg_double("x", k).alias("s")))
+    return (level1.groupBy(*keys)
+            .agg(F.sum("n").alias("n"), F.min("mn").alias("mn"), F.max("mx").alias("mx"),
+                 F.kll_merge_agg_double("s").alias("s")))
+
+
+def sketch_quantiles(sketch: Column, n: Column, probs: list[float]) -> Column:
+    """array of lower quantiles (rank ceil(p*n)) from a sketch; null when empty."""
+    return F.when(n > 0, F.kll_sketch_get_quantile_double(sketch, F.array(*[F.lit(float(p)) for p in probs])))
+
+
 def _k_of(prob: float, n: int) -> int:
     return max(1, math.ceil(prob * n - 1e-9))
 
@@ -117,11 +154,10 @@ def grouped_exact_quantiles(values: DataFrame, probs: tuple[float, ...] = (0.5,)
 def _select_quantiles(values: DataFrame, probs: tuple[float, ...], final_rows: int,
                       buckets: int) -> tuple[dict, dict]:
     """Exact k-th values per (feature, prob) of a long (feature, x) frame."""
-    delta = 3.0 / SKETCH_ACCURACY
+    delta = BRACKET_MARGIN
     sketch_probs = sorted({min(1.0, max(0.0, p + s * delta)) for p in probs for s in (-1, 1)})
-    first = (values.groupBy("feature")
-             .agg(F.count("*").alias("n"), F.min("x").alias("mn"), F.max("x").alias("mx"),
-                  F.percentile_approx("x", sketch_probs, SKETCH_ACCURACY).alias("qs"))
+    first = (sketch_table(values, ["feature"], BRACKET_SKETCH_K)
+             .select("feature", "n", "mn", "mx", sketch_quantiles(F.col("s"), F.col("n"), sketch_probs).alias("qs"))
              .collect())
     stats = {r["feature"]: r for r in first}
     ns = {c: int(r["n"]) for c, r in stats.items()}
@@ -236,11 +272,10 @@ def _select_in_brackets(values: DataFrame, brackets: list[tuple]) -> dict:
 
 def approx_quantiles(df: DataFrame, cols: list[str] | None = None,
                      probs: tuple[float, ...] = (0.5,),
-                     accuracy: int = SKETCH_ACCURACY) -> DataFrame:
-    """Approximate quantiles in one aggregation; rank error at most n/accuracy.
-
-    Returns one row per (feature, prob) with value and n, like
-    :func:`exact_quantiles`.
+                     accuracy: int = 1000) -> DataFrame:
+    """Approximate lower quantiles: actual values whose rank is within about
+    n/accuracy of ceil(p*n) (KLL sketches merged as a tree, see
+    :func:`sketch_table`).  One row per (feature, prob) with value and n.
     """
     spark = df.sparkSession
     cols = numeric_columns(df) if cols is None else cols
@@ -248,18 +283,13 @@ def approx_quantiles(df: DataFrame, cols: list[str] | None = None,
     if not cols:
         return spark.createDataFrame([], out_schema)
     probs = [float(p) for p in probs]
-    per_col = df.agg(*[
-        F.struct(F.count(as_value_double(q(c))).alias("n"),
-                 F.percentile_approx(as_value_double(q(c)), probs, accuracy).alias("qs"))
-        .alias(f"_{i}") for i, c in enumerate(cols)
-    ])
-    rows = F.array(*[
-        F.struct(F.lit(c).alias("feature"), F.lit(p).alias("prob"),
-                 F.col(f"_{i}.qs")[j].cast("double").alias("value"),
-                 F.col(f"_{i}.n").alias("n"))
-        for i, c in enumerate(cols) for j, p in enumerate(probs)
-    ])
-    return per_col.select(F.inline(rows))
+    table = sketch_table(long_values(df, cols), ["feature"], kll_k(accuracy))
+    per_feature = table.select("feature", "n", sketch_quantiles(F.col("s"), F.col("n"), probs).alias("qs"))
+    got = per_feature.select("feature", "n", F.posexplode("qs").alias("i", "value"))
+    wanted = spark.createDataFrame([(c, i, p) for c in cols for i, p in enumerate(probs)],
+                                   "feature string, i int, prob double")
+    return (wanted.join(got, ["feature", "i"], "left")
+            .select("feature", "prob", "value", F.coalesce(F.col("n"), F.lit(0)).cast("long").alias("n")))
 
 
 def quantile_table(qdf: DataFrame, names: dict[float, str]) -> DataFrame:
