@@ -25,8 +25,6 @@ DATE_RE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 TIMESTAMP_RE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
 TIME_RE = r"^[0-9]{2}:[0-9]{2}:[0-9]{2}$"
 
-# Inferred types in the order they are tried (narrowest first).
-TYPE_ORDER = ("int", "bigint", "decimal", "double", "boolean", "date", "timestamp", "string")
 NUMERIC_TYPES = ("int", "bigint", "decimal", "double")
 MAX_DECIMAL_DIGITS = 38
 # Date part given to cells that hold a bare time of day.

@@ -38,9 +38,6 @@ def numeric_columns(df: DataFrame) -> list[str]:
             if is_numeric(f.dataType) and f.name != OUTLIER_FLAG]
 
 
-def string_columns(df: DataFrame) -> list[str]:
-    return [f.name for f in df.schema.fields if isinstance(f.dataType, T.StringType)]
-
 
 def as_value_double(c: Column) -> Column:
     """A numeric value as double, with NaN turned into null (for ranks)."""
@@ -71,10 +68,6 @@ def percent_text(part: Column, whole: Column) -> Column:
     return F.when(whole > 0, text)
 
 
-def value_text(c: Column) -> Column:
-    """A value as text, the way Spark's summary shows it."""
-    return c.cast("string")
-
 
 def json_ready(df: DataFrame) -> DataFrame:
     """Replace timestamps by ISO text ('T' separator, fraction only if set).

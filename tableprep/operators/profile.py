@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tableprep.functions.columns import (
-    as_value_double, data_columns, is_numeric, join_small, percent_text, q, text_number, type_name,
+    data_columns, is_numeric, join_small, percent_text, q, text_number, type_name,
 )
 from tableprep.operators.quantiles import exact_quantiles, approx_quantiles
 

@@ -290,9 +290,3 @@ def approx_quantiles(df: DataFrame, cols: list[str] | None = None,
                                    "feature string, i int, prob double")
     return (wanted.join(got, ["feature", "i"], "left")
             .select("feature", "prob", "value", F.coalesce(F.col("n"), F.lit(0)).cast("long").alias("n")))
-
-
-def quantile_table(qdf: DataFrame, names: dict[float, str]) -> DataFrame:
-    """Pivot (feature, prob, value, n) rows into one row per feature."""
-    aggs = [F.max(F.when(F.col("prob") == p, F.col("value"))).alias(name) for p, name in names.items()]
-    return qdf.groupBy("feature").agg(*aggs, F.max("n").alias("n"))

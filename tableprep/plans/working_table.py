@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 
 from tableprep.functions.columns import OUTLIER_FLAG, data_columns, numeric_columns, q
 from tableprep.operators import features, outliers, profile, quality, rows
-from tableprep.operators.quantiles import approx_quantiles, exact_quantiles
 from tableprep.session import cut_lineage, run_folder
 from tableprep.sources.tables import read_table
 from tableprep.workspace import Workspace
@@ -254,9 +253,3 @@ def clean_then_profile(spark, data_dir):
     deduped = cut_lineage(quality.drop_duplicates(src), "clean-then-profile")
     cleaned = outliers.drop_outliers(deduped)
     return profile.profile(cleaned, types=types)
-
-
-def quantiles_of(df: DataFrame, probs, exact: bool = True) -> DataFrame:
-    """Quantiles of every numeric column (helper for ad hoc use)."""
-    cols = numeric_columns(df)
-    return exact_quantiles(df, cols, probs) if exact else approx_quantiles(df, cols, probs)

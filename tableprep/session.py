@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import uuid
 
 from pyspark.sql import SparkSession
@@ -94,13 +93,6 @@ def run_folder(spark: SparkSession, purpose: str) -> str:
     return f"{workspace_root(spark)}/runs/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
-def local_path(path: str) -> str:
-    """Path usable by Python file APIs for ``file:`` URIs (local runs only)."""
-    path = _strip_scheme(path)
-    if path.startswith("file://"):
-        path = path[len("file://"):]
-    return os.path.abspath(path)
-
 
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a path exists on the session's file systems (any Hadoop FS)."""

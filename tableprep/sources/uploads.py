@@ -28,7 +28,6 @@ import uuid
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from tableprep.functions import cells as C
 
