@@ -39,6 +39,8 @@ def _split(line):
 
 
 def _random_lines(seed, n_files=6):
+    # made up for the test: random files with short and long rows, copies,
+    # carriage returns and deliberately broken lines (an unclosed quote)
     rnd = random.Random(seed)
     words = ["a", "b c", "Zürich", "x,y", 'say "hi"', "", "  pad  ", "1", "-2", "3.5", "NaN", "true"]
     files = {}

@@ -14,6 +14,7 @@ def test_reads_stored_profile():
 
 
 def test_cut_short_and_code_are_not_read():
+    # made up for the test: a stored text cut short on purpose
     assert parse_profile_text("[{'feature': 'age', 'type'")["ok"] is False
     # made up for the test: an expression that would run code if evaluated
     assert parse_profile_text("__import__('os').getcwd()")["ok"] is False

@@ -16,6 +16,8 @@ def _lines(spark, files):
     return spark.createDataFrame(rows, CSV_LINES_SCHEMA)
 
 
+# made up for the test: small files with quoted cells, a blank line and a
+# deliberately broken last line (a quote that never closes)
 FILES = {
     1: ["id,name,amount,when,ok", '1, "Smith, J" ,2.5,2024-01-02,TRUE', '2,"say ""hi""",,2024-01-03,false\r',
         "", "3,x,NaN,2024-01-04 10:11:12,true", "bad,\"open"],
