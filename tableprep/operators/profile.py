@@ -1,10 +1,10 @@
 """Column profiling of a wide table: shape, nulls, distinct values, types,
 summary statistics and medians.
 
-Every report is computed in one aggregation over the table (one scan, with
-partial aggregation on the map side) and then turned into one row per column
-with ``inline``; the number of Spark jobs does not grow with the number of
-columns.  Exact distinct counts use Spark's multi-distinct rewrite (one
+Each report is one aggregation over the table (one scan, with partial
+aggregation on the map side; the full profile is three) turned into one row
+per column with ``inline``; the number of Spark jobs does not grow with the
+number of columns.  Exact distinct counts use Spark's multi-distinct rewrite (one
 shuffle of (column, value) pairs after map-side de-duplication); the
 approximate variants use HyperLogLog++ sketches and need no shuffle of
 values at all.
@@ -205,12 +205,12 @@ def _stat_aggs(f: T.StructField, i: int) -> list[Column]:
     none = F.lit(None).cast("double")
     if is_numeric(dt):
         d = c.cast("double")
-        aggs += [F.avg(d).alias(f"_m{i}"), F.stddev_samp(d).alias(f"_s{i}"), none.alias(f"_md{i}")]
+        aggs += [F.avg(d).alias(f"_m{i}"), F.stddev_samp(d).alias(f"_s{i}")]
     elif isinstance(dt, T.StringType):
         num = text_number(c)
-        aggs += [F.avg(num).alias(f"_m{i}"), F.stddev_samp(num).alias(f"_s{i}"), none.alias(f"_md{i}")]
+        aggs += [F.avg(num).alias(f"_m{i}"), F.stddev_samp(num).alias(f"_s{i}")]
     else:
-        aggs += [none.alias(f"_m{i}"), none.alias(f"_s{i}"), none.alias(f"_md{i}")]
+        aggs += [none.alias(f"_m{i}"), none.alias(f"_s{i}")]
     return aggs
 
 
@@ -240,7 +240,7 @@ def profile(df: DataFrame, types: dict[str, str] | None = None, unique_adjust: i
         F.col(f"_z{i}").alias("nulls"), F.col("_rows").alias("rows"),
         F.col(f"_c{i}").alias("count"), F.col(f"_m{i}").alias("mean"),
         F.col(f"_s{i}").alias("stddev"), F.col(f"_lo{i}").alias("min"),
-        F.col(f"_hi{i}").alias("max"), F.col(f"_md{i}").alias("median"))
+        F.col(f"_hi{i}").alias("max"))
         for i, f in enumerate(fields)])
     distinct = _long(df.agg(*[F.count_distinct(q(f.name)).alias(f"_d{i}") for i, f in enumerate(fields)]),
                      [F.struct(F.lit(i).alias("pos"), F.col(f"_d{i}").alias("distinct"))
@@ -249,7 +249,7 @@ def profile(df: DataFrame, types: dict[str, str] | None = None, unique_adjust: i
     med = (approx_quantiles(df, numeric, (0.5,), MEDIAN_ACCURACY)
            .select("feature", F.col("value").alias("_median")))
     joined = (stats.join(distinct, "pos").join(med, "feature", "left")
-              .withColumn("median", F.coalesce(F.col("median"), F.col("_median"))).drop("_median"))
+              .withColumnRenamed("_median", "median"))
     unique_raw = F.col("distinct") + F.when(F.col("nulls") > 0, 1).otherwise(0)
     logical = F.lit(None).cast("string")
     for i, f in enumerate(fields):
