@@ -66,7 +66,10 @@ def missing_report(df: DataFrame) -> DataFrame:
 
 
 def _exact_unique(c: Column) -> Column:
-    return F.count_distinct(c) + _null_flag(c)
+    """Distinct values with a null counting as one value: wrapping the value
+    in a struct makes the null a value of its own, so no extra aggregate
+    (and no extra group in Spark's multi-distinct rewrite) is needed."""
+    return F.count_distinct(F.struct(c))
 
 
 def unique_counts(df: DataFrame, method: str = "exact", rsd: float = 0.02) -> DataFrame:
@@ -242,7 +245,7 @@ def profile(df: DataFrame, types: dict[str, str] | None = None, unique_adjust: i
         F.col(f"_s{i}").alias("stddev"), F.col(f"_lo{i}").alias("min"),
         F.col(f"_hi{i}").alias("max"))
         for i, f in enumerate(fields)])
-    distinct = _long(df.agg(*[F.count_distinct(q(f.name)).alias(f"_d{i}") for i, f in enumerate(fields)]),
+    distinct = _long(df.agg(*[_exact_unique(q(f.name)).alias(f"_d{i}") for i, f in enumerate(fields)]),
                      [F.struct(F.lit(i).alias("pos"), F.col(f"_d{i}").alias("distinct"))
                       for i in range(len(fields))])
     numeric = [f.name for f in fields if is_numeric(f.dataType)]
@@ -250,7 +253,7 @@ def profile(df: DataFrame, types: dict[str, str] | None = None, unique_adjust: i
            .select("feature", F.col("value").alias("_median")))
     joined = (stats.join(distinct, "pos").join(med, "feature", "left")
               .withColumnRenamed("_median", "median"))
-    unique_raw = F.col("distinct") + F.when(F.col("nulls") > 0, 1).otherwise(0)
+    unique_raw = F.col("distinct")
     logical = F.lit(None).cast("string")
     for i, f in enumerate(fields):
         if types and f.name in types:
