@@ -58,3 +58,22 @@ def test_hash_and_scale(spark):
         want = np.where(std > 0, r["features"].toArray() / np.where(std > 0, std, 1), 0.0)
         assert np.allclose(r["scaled"].toArray(), want)
     assert math.isclose(model.std.toArray().max(), std.max())
+
+
+def test_stream_profile_equals_batch_after_restart(spark, tmp_path):
+    from tableprep.plans.uploads import upload_profiles
+    from tableprep.sources.uploads import Uploads
+    from tests.compare import normalise
+    source, folder = str(tmp_path / "source"), str(tmp_path / "run")
+    lines = [(1, 1, "a,b,c", T0), (1, 2, "1,x,2.5", T0), (1, 3, "2,y,", T0), (2, 1, "7,8", T0),
+             (2, 2, "9,10", T0), (1, 4, "3,x,1.5", T0), (2, 3, "11,12", T0)]
+    _chunk(spark, lines[:4], source, "c1")
+    jobs.profile_uploads_stream(spark, f"{source}/*", folder)
+    # a re-delivered chunk and a line arriving days late, after a restart
+    late = (1, 5, "4,z,9.5", T0 + dt.timedelta(days=2))
+    _chunk(spark, lines[2:] + [late], source, "c2")
+    jobs.profile_uploads_stream(spark, f"{source}/*", folder)
+    got = jobs.latest_snapshot(spark, f"{folder}/profiles")
+    everything = spark.createDataFrame(lines + [late], CSV_LINES_SCHEMA)
+    want = upload_profiles(Uploads(everything)).select(*got.columns)
+    assert normalise(got.collect()) == normalise(want.collect())
