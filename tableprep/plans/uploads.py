@@ -182,11 +182,9 @@ def _json_value(typed: Column, type_name: Column) -> Column:
 def upload_json(u: Uploads) -> DataFrame:
     """Every record of every file as a JSON object text with typed values."""
     rec = typed_records(u).join(u.file_schema(), "file_id")
-    pairs = F.transform(
-        F.col("cells"),
-        lambda x, i: F.when(_json_value(x, F.get(F.col("types"), i)).isNotNull(),
-                            F.concat(_json_literal(F.get(F.col("names"), i)), F.lit(":"),
-                                     _json_value(x, F.get(F.col("types"), i)))))
+    values = F.transform(F.col("cells"), lambda x, i: _json_value(x, F.get(F.col("types"), i)))
+    pairs = F.transform(values, lambda v, i: F.when(
+        v.isNotNull(), F.concat(_json_literal(F.get(F.col("names"), i)), F.lit(":"), v)))
     body = F.array_join(F.filter(pairs, lambda p: p.isNotNull()), ",")
     return rec.select("file_id", "line_no", F.concat(F.lit("{"), body, F.lit("}")).alias("json"))
 
@@ -195,13 +193,9 @@ def upload_table_preview(spark, data_dir):
     return upload_json(_uploads(spark, data_dir))
 
 
-def _typed_cells(u: Uploads) -> DataFrame:
-    return u.typed_cells()
-
-
 def upload_profiles(u: Uploads) -> DataFrame:
     """Profile rows of every file and column (see :mod:`cell_profile`)."""
-    return cell_profile(_typed_cells(u), _shapes_all(u))
+    return cell_profile(u.typed_cells(), _shapes_all(u))
 
 
 def unique_count_headerless(spark, data_dir):
