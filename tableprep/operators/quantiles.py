@@ -117,8 +117,8 @@ def grouped_exact_quantiles(values: DataFrame, probs: tuple[float, ...] = (0.5,)
     """Exact lower quantiles of a long (feature, x) frame, per feature.
 
     Features with at most ``final_rows`` values (nearly all of them) are
-    resolved in one distributed job: distinct values are counted and a
-    window per (feature) ordered by value finds the wanted ranks.  Only the
+    resolved in one aggregation with ``percentile_disc``, whose per-feature
+    value->count map is bounded by that limit.  Only the
     names of larger features reach the driver; those go through the bracket
     narrowing of :func:`_select_quantiles`.  Returns feature, prob, value, n.
     """
@@ -131,17 +131,16 @@ def grouped_exact_quantiles(values: DataFrame, probs: tuple[float, ...] = (0.5,)
     if large:
         big = spark.createDataFrame([(f,) for f in large], "feature string")
         small_values = values.join(F.broadcast(big), "feature", "left_anti")
-    counted = small_values.groupBy("feature", "x").agg(F.count(F.lit(1)).alias("cnt"))
-    part = Window.partitionBy("feature")
-    run = part.orderBy("x").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    ranked = (counted.withColumn("cum", F.sum("cnt").over(run))
-              .withColumn("n", F.sum("cnt").over(part)))
-    per_prob = F.array(*[F.struct(F.lit(p).alias("prob"),
-                                  F.greatest(F.lit(1), F.ceil(F.lit(p) * F.col("n") - F.lit(1e-9))).alias("k"))
-                         for p in probs])
-    small = (ranked.select("feature", "x", "cnt", "cum", "n", F.inline(per_prob))
-             .where((F.col("cum") >= F.col("k")) & (F.col("cum") - F.col("cnt") < F.col("k")))
-             .select("feature", "prob", F.col("x").alias("value"), F.col("n").cast("long")))
+    # every remaining feature holds at most final_rows values, so the
+    # value->count map percentile_disc keeps per feature is bounded
+    small = (small_values.groupBy("feature")
+             .agg(F.count(F.lit(1)).alias("n"),
+                  *[F.expr(f"percentile_disc({p!r}) within group (order by x)").alias(f"_q{i}")
+                    for i, p in enumerate(probs)])
+             .select("feature", "n", F.inline(F.array(*[
+                 F.struct(F.lit(p).alias("prob"), F.col(f"_q{i}").cast("double").alias("value"))
+                 for i, p in enumerate(probs)])))
+             .select("feature", "prob", "value", F.col("n").cast("long")))
     if not large:
         return small
     big_values = values.join(F.broadcast(spark.createDataFrame([(f,) for f in large], "feature string")), "feature")

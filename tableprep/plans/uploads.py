@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tableprep.functions import cells as C
 from tableprep.operators.cell_profile import UPLOAD_PROFILE_COLUMNS, cell_profile, numeric_value
 from tableprep.operators.quantiles import grouped_exact_quantiles
-from tableprep.session import run_folder, scratch_folder
+from tableprep.session import cut_lineage, run_folder, scratch_folder
 from tableprep.sources.tables import read_table
 from tableprep.sources.uploads import HEADER, NO_HEADER, VOTE, Uploads, typed_records
 from tableprep.workspace import Workspace
@@ -194,8 +194,13 @@ def upload_table_preview(spark, data_dir):
 
 
 def upload_profiles(u: Uploads) -> DataFrame:
-    """Profile rows of every file and column (see :mod:`cell_profile`)."""
-    return cell_profile(u.typed_cells(), _shapes_all(u))
+    """Profile rows of every file and column (see :mod:`cell_profile`).
+
+    The profile reads the typed cells in several passes (statistics,
+    distinct values, medians), so they are written once first.
+    """
+    typed = cut_lineage(u.typed_cells(), "typed-cells")
+    return cell_profile(typed, _shapes_all(u))
 
 
 def unique_count_headerless(spark, data_dir):
