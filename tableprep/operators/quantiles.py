@@ -15,6 +15,10 @@ exact selection narrows a bracket around the wanted rank instead:
    are counted and a window ordered by value, partitioned by (column, rank),
    picks the exact value.
 
+Columns with at most ``final_rows`` values skip the brackets: one
+``percentile_disc`` aggregation (bounded per column by that size) answers
+them all.
+
 Only per-column bracket figures ever reach the driver; the data stays on
 the executors.  A bracket that fails verification is reset to the column's
 full range, so the result is exact whatever the sketch does.
