@@ -117,20 +117,25 @@ def exact_quantiles(df: DataFrame, cols: list[str] | None = None,
 
 
 def grouped_exact_quantiles(values: DataFrame, probs: tuple[float, ...] = (0.5,),
-                            final_rows: int = FINAL_ROWS, buckets: int = BUCKETS) -> DataFrame:
+                            final_rows: int = FINAL_ROWS, buckets: int = BUCKETS,
+                            large: list[str] | None = None) -> DataFrame:
     """Exact lower quantiles of a long (feature, x) frame, per feature.
 
     Features with at most ``final_rows`` values (nearly all of them) are
     resolved in one aggregation with ``percentile_disc``, whose per-feature
     value->count map is bounded by that limit.  Only the
     names of larger features reach the driver; those go through the bracket
-    narrowing of :func:`_select_quantiles`.  Returns feature, prob, value, n.
+    narrowing of :func:`_select_quantiles`.  A caller that already knows
+    which features may hold more than ``final_rows`` values passes them as
+    ``large`` (an over-estimate is fine) and saves the counting pass.
+    Returns feature, prob, value, n.
     """
     spark = values.sparkSession
     probs = tuple(float(p) for p in probs)
     out_schema = "feature string, prob double, value double, n bigint"
-    sizes = values.groupBy("feature").agg(F.count(F.lit(1)).alias("n"))
-    large = [r["feature"] for r in sizes.where(F.col("n") > final_rows).select("feature").collect()]
+    if large is None:
+        sizes = values.groupBy("feature").agg(F.count(F.lit(1)).alias("n"))
+        large = [r["feature"] for r in sizes.where(F.col("n") > final_rows).select("feature").collect()]
     small_values = values
     if large:
         big = spark.createDataFrame([(f,) for f in large], "feature string")
