@@ -25,6 +25,8 @@ from tableprep.session import path_exists, run_folder, stream_source
 from tableprep.sources.tables import CSV_LINES_SCHEMA, table_path
 
 MAX_FILES_PER_TRIGGER = 4
+# Partitions of the raw line table kept by the running profile (by file id).
+RAW_BUCKETS = 256
 
 
 def _stream(spark: SparkSession, path: str, schema) -> DataFrame:
@@ -154,7 +156,9 @@ def profile_uploads_stream(spark: SparkSession, source: str, folder: str) -> Non
     Each micro-batch appends its new lines (copies dropped against the raw
     table) and recomputes the profiles of the files it touched from all of
     their lines; the profile table is replaced by a new snapshot holding the
-    untouched files' rows and the recomputed ones.
+    untouched files' rows and the recomputed ones.  The raw table is
+    partitioned by a bucket of the file id, so a batch reads only the
+    buckets of the files it touched.
     """
     from tableprep.plans.uploads import upload_profiles
     from tableprep.sources.uploads import Uploads
@@ -162,22 +166,29 @@ def profile_uploads_stream(spark: SparkSession, source: str, folder: str) -> Non
     raw = f"{folder}/raw_lines"
     target = f"{folder}/profiles"
     state = {"last": None}
+    bucket = F.pmod(F.col("file_id"), F.lit(RAW_BUCKETS)).cast("int")
+
+    def raw_lines(sess, buckets: list[int]) -> DataFrame:
+        # the raw table is partitioned by file bucket: only touched buckets are read
+        return (sess.read.parquet(raw).where(F.col("bucket").isin(buckets))
+                .select(*CSV_LINES_SCHEMA.fieldNames()))
 
     def write(batch: DataFrame, batch_id: int) -> None:
         sess = batch.sparkSession
         fresh = batch.groupBy("file_id", "line_no", "line").agg(F.min("received_at").alias("received_at"))
+        buckets = [r[0] for r in batch.select(bucket).distinct().collect()]
         if path_exists(sess, raw):
             # look the batch's keys up in the raw table: the batch is bounded
             # by the trigger size, so it is the side that is broadcast
             keys = fresh.select("file_id", "line_no")
-            known = (sess.read.schema(CSV_LINES_SCHEMA).parquet(raw).select("file_id", "line_no")
+            known = (raw_lines(sess, buckets).select("file_id", "line_no")
                      .join(F.broadcast(keys), ["file_id", "line_no"], "left_semi"))
             fresh = fresh.join(known, ["file_id", "line_no"], "left_anti")
         staged = f"{folder}/staged/batch={batch_id}"
-        fresh.write.mode("overwrite").parquet(staged)
-        sess.read.parquet(staged).write.mode("append").parquet(raw)
+        fresh.withColumn("bucket", bucket).write.mode("overwrite").parquet(staged)
+        sess.read.parquet(staged).write.mode("append").partitionBy("bucket").parquet(raw)
         touched = batch.select("file_id").distinct()
-        all_lines = sess.read.schema(CSV_LINES_SCHEMA).parquet(raw).join(touched, "file_id", "left_semi")
+        all_lines = raw_lines(sess, buckets).join(touched, "file_id", "left_semi")
         prof = upload_profiles(Uploads(all_lines))
         previous = state["last"]
         if previous is not None:
