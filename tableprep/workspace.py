@@ -128,7 +128,9 @@ class Workspace:
 
     @staticmethod
     def _now() -> _dt.datetime:
-        return _dt.datetime.now()
+        # an instant (aware, UTC), comparable with Spark's current_timestamp()
+        # whatever the time zones of the driver and the session
+        return _dt.datetime.now(_dt.timezone.utc)
 
     # ----- catalog -----------------------------------------------------------
     def catalog(self) -> DataFrame:
