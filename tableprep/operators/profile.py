@@ -181,6 +181,15 @@ def summary_strings(df: DataFrame) -> DataFrame:
     return _long(agg, [F.col(f"_s{i}") for i in range(len(fields))])
 
 
+def summary_stats(df: DataFrame) -> DataFrame:
+    """count, mean, stddev, min, max of numeric and text columns in one
+    table (min and max as text), like Spark's own summary of a table."""
+    num = summary_numeric(df).select("feature", "count", "mean", "stddev",
+                                     F.col("min").cast("string").alias("min"),
+                                     F.col("max").cast("string").alias("max"))
+    return num.unionByName(summary_strings(df))
+
+
 def medians(df: DataFrame, method: str = "exact", accuracy: int = MEDIAN_ACCURACY) -> DataFrame:
     """Lower median of each numeric column (an actual value, no interpolation).
 

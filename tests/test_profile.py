@@ -94,3 +94,10 @@ def test_profile_fields(spark):
     assert p["i"]["usage"] == ""
     kept = _by_feature(profile.profile(df, types={"s": "string"}, unique_adjust=-1))
     assert kept["s"]["type"] == "string" and kept["s"]["unique"] == 3
+
+
+def test_summary_stats_covers_numbers_and_text(spark):
+    df = spark.createDataFrame(ROWS, SCHEMA)
+    got = _by_feature(profile.summary_stats(df))
+    assert set(got) == {"i", "d", "s", "empty"}
+    assert got["i"]["min"] == "1.0" and got["s"]["max"] == "x"
