@@ -13,11 +13,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 PIECE = 4096
+LEVEL = 6
 RESULT = "lang string, score double, sure boolean"
 
 
-def learn_languages(docs: DataFrame, text: str = "text", lang: str = "lang", samples: int = 64,
-                    sample_chars: int = 1500) -> dict[str, bytes]:
+def learn_languages(docs: DataFrame, text: str = "text", lang: str = "lang", samples: int = 256,
+                    sample_chars: int = 400) -> dict[str, bytes]:
     """Raw dictionary content for each language of ``docs``.
 
     Each language gives at most ``samples`` documents, chosen by a hash of
@@ -54,7 +55,7 @@ def identify_language(text: Column, languages: dict[str, bytes], margin: float =
         packers = []
         for _, content in known:
             shared = zstandard.ZstdCompressionDict(content, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
-            shared.precompute_compress(level=3)
+            shared.precompute_compress(level=LEVEL)
             packers.append(zstandard.ZstdCompressor(dict_data=shared, write_content_size=False).compress)
 
         def one(text: str | None) -> tuple[str, float, bool]:
