@@ -15,10 +15,12 @@ half-written file behind.
 from __future__ import annotations
 
 import hashlib
+import os
 import re
+from array import array
 from collections.abc import Iterator
+from functools import lru_cache
 
-import numpy as np
 import pyarrow as pa
 import zstandard
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -26,41 +28,72 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 BLOCK_BYTES = 4 << 20
-KNOWN_UNITS = 200_000
+KNOWN_PIECES = 400_000
 INDEX = "array<struct<doc_id:bigint,offset:bigint,length:bigint,n_tokens:bigint,start:bigint>>"
 BLOCKS = f"block int, dictionary_hash string, n_tokens bigint, index {INDEX}, frames binary"
 
 
 class Encoder:
-    """Encodes texts with a byte-level tokenizer, remembering frequent words.
-
-    Byte-level tokenizers begin a new word at every single blank between two
-    characters that are not white space, so a text's ids are those of the
-    pieces cut there, one after the other.  Pieces seen before are looked up;
-    the memory is emptied when it reaches ``KNOWN_UNITS`` pieces.
+    """Encodes texts with a byte-level tokenizer, remembering words.
+
+    Such a tokenizer first splits a text into words, numbers, signs and white
+    space, and then encodes each piece for itself.  Texts of Latin-1
+    characters are split by the same pattern here, others where a single blank
+    stands between two characters, which always begins a new piece.  Pieces
+    seen before are looked up.  At most ``2 * KNOWN_PIECES`` are remembered;
+    those unused for longest are forgotten first.  Other kinds of tokenizers
+    get whole texts.
     """
 
-    cut = re.compile(r"(?<=\S)(?= \S)")
+    letters, numbers, space = "A-Za-zªµºÀ-ÖØ-öø-ÿ", "0-9²³¹¼½¾", "\\t-\\r \\x85\\xa0"
+    words = re.compile(rf"'s|'t|'re|'ve|'m|'ll|'d| ?[{letters}]+| ?[{numbers}]+| ?[^{space}{letters}{numbers}]+"
+                       rf"|[{space}]+(?![^{space}])|[{space}]+")
+    blanks = re.compile(r"(?<=\S)(?= \S)")
 
-    def __init__(self, tokenizer: str, end_id: int | None):
+    def __init__(self, tokenizer: str):
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task on every core already
         self.tokenizer = Tokenizer.from_str(tokenizer)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        self.end = b"" if end_id is None else np.array([end_id], "<u4").tobytes()
+        splitter = str(self.tokenizer.pre_tokenizer)
+        self.splits = (splitter.startswith("ByteLevel(add_prefix_space=False") and "use_regex=True" in splitter
+                       and self.tokenizer.normalizer is None)
+        self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.known: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
+
+    def pieces(self, text: str) -> list[str]:
+        if not self.splits or any(s in text for s in self.special):
+            return [text]
+        try:
+            text.encode("latin-1")
+        except UnicodeEncodeError:
+            return self.blanks.split(text)
+        return self.words.findall(text)
 
     def __call__(self, text: str | None) -> bytes:
-        pieces = self.cut.split(text) if text else []
-        known = self.known
-        new = list({p for p in pieces if p not in known})
-        if len(known) + len(new) > KNOWN_UNITS:
-            known.clear()
-            new = list(set(pieces))
-        for at in range(0, len(new), 10_000):
-            some = new[at:at + 10_000]
-            for piece, found in zip(some, self.tokenizer.encode_batch(some, add_special_tokens=False)):
-                known[piece] = np.array(found.ids, "<u4").tobytes()
-        return b"".join([known[p] for p in pieces]) + self.end
+        """The ids of a text as little-endian unsigned 32-bit integers."""
+        pieces = self.pieces(text) if text else []
+        if len(self.known) > KNOWN_PIECES:
+            self.known, self.older = {}, self.known
+        known, older = self.known, self.older
+        new = []
+        for piece in set(pieces).difference(known):
+            if piece in older:
+                known[piece] = older[piece]
+            else:
+                new.append(piece)
+        for at in range(0, len(new), 1000):
+            some = new[at:at + 1000]
+            for piece, found in zip(some, self.tokenizer.encode_batch_fast(some, add_special_tokens=False)):
+                known[piece] = array("I", found.ids).tobytes()
+        return b"".join(map(known.__getitem__, pieces))
+
+
+@lru_cache(maxsize=1)
+def _encoder(tokenizer: str) -> Encoder:
+    """One encoder for all tasks of a worker process."""
+    return Encoder(tokenizer)
 
 
 def train_dictionary(samples: list[bytes], size: int) -> bytes:
@@ -90,7 +123,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int |
     share = sample_docs / max(rows.count(), 1)
     sample = (rows.where(F.abs(F.xxhash64("doc_id") % 1_000_000) < int(1_000_000 * share) + 1)
               .select(F.substring("text", 1, sample_chars)).limit(2 * sample_docs).collect())
-    encode = Encoder(tokenizer, None)
+    encode = Encoder(tokenizer)
     dictionary = train_dictionary([b for row in sample if (b := encode(row[0]))], dictionary_bytes)
     name = hashlib.sha256(dictionary).hexdigest()
     spark.createDataFrame([(name, bytearray(dictionary))], "dictionary_hash string, content binary").coalesce(1) \
@@ -99,7 +132,8 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int |
     shared = spark.sparkContext.broadcast((tokenizer, dictionary))
 
     def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = Encoder(shared.value[0], end_id)
+        encode = _encoder(shared.value[0])
+        end = b"" if end_id is None else array("I", [end_id]).tobytes()
         pack = _compressor(shared.value[1])
         index, frames, size, start, first, number = [], [], 0, 0, 0, 0
 
@@ -110,7 +144,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int |
 
         for batch in batches:
             for doc_id, body in zip(batch.column(0), batch.column(1)):
-                ids = encode(body.as_py())
+                ids = encode(body.as_py()) + end
                 frame = pack(ids)
                 index.append({"doc_id": doc_id.as_py(), "offset": size, "length": len(frame),
                               "n_tokens": len(ids) // 4, "start": start})
