@@ -33,22 +33,52 @@ INDEX = "array<struct<doc_id:bigint,offset:bigint,length:bigint,n_tokens:bigint,
 BLOCKS = f"block int, dictionary_hash string, n_tokens bigint, index {INDEX}, frames binary"
 
 
+def _byte_signs() -> dict[int, int]:
+    """How byte-level vocabularies write bytes: printable ones as themselves,
+    the others as the characters from 256 on."""
+    printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    others = [b for b in range(256) if b not in printable]
+    return {b: 256 + i for i, b in enumerate(others)}
+
+
+class Pieces(dict):
+    """Encoded pieces of text; a new one is encoded when it is asked for.
+
+    At most ``2 * KNOWN_PIECES`` are remembered, and those unused for longest
+    are forgotten first.
+    """
+
+    signs = _byte_signs()
+
+    def __init__(self, model):
+        self.tokenize = model.tokenize
+        self.older: dict[str, bytes] = {}
+
+    def __missing__(self, piece: str) -> bytes:
+        ids = self.older.get(piece)
+        if ids is None:
+            written = piece.encode().decode("latin-1").translate(self.signs)
+            ids = array("I", [token.id for token in self.tokenize(written)]).tobytes()
+        if len(self) >= KNOWN_PIECES:
+            self.older = dict(self)
+            self.clear()
+        self[piece] = ids
+        return ids
+
+
 class Encoder:
-    """Encodes texts with a byte-level tokenizer, remembering words.
-
-    Such a tokenizer first splits a text into words, numbers, signs and white
-    space, and then encodes each piece for itself.  Texts of Latin-1
-    characters are split by the same pattern here, others where a single blank
-    stands between two characters, which always begins a new piece.  Pieces
-    seen before are looked up.  At most ``2 * KNOWN_PIECES`` are remembered;
-    those unused for longest are forgotten first.  Other kinds of tokenizers
-    get whole texts.
+    """Encodes texts with a tokenizer, remembering words.
+
+    A byte-level tokenizer first splits a text into words, numbers, signs and
+    white space, and then encodes each piece for itself.  Texts of Latin-1
+    characters are split by the same pattern here, and pieces seen before are
+    looked up.  Other texts, texts with special tokens and other kinds of
+    tokenizers are encoded in one go.
     """
 
     letters, numbers, space = "A-Za-zªµºÀ-ÖØ-öø-ÿ", "0-9²³¹¼½¾", "\\t-\\r \\x85\\xa0"
     words = re.compile(rf"'s|'t|'re|'ve|'m|'ll|'d| ?[{letters}]+| ?[{numbers}]+| ?[^{space}{letters}{numbers}]+"
                        rf"|[{space}]+(?![^{space}])|[{space}]+")
-    blanks = re.compile(r"(?<=\S)(?= \S)")
 
     def __init__(self, tokenizer: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task on every core already
@@ -59,35 +89,23 @@ class Encoder:
         self.splits = (splitter.startswith("ByteLevel(add_prefix_space=False") and "use_regex=True" in splitter
                        and self.tokenizer.normalizer is None)
         self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
-        self.known: dict[str, bytes] = {}
-        self.older: dict[str, bytes] = {}
-
-    def pieces(self, text: str) -> list[str]:
-        if not self.splits or any(s in text for s in self.special):
-            return [text]
-        try:
-            text.encode("latin-1")
-        except UnicodeEncodeError:
-            return self.blanks.split(text)
-        return self.words.findall(text)
+        self.known = Pieces(self.tokenizer.model)
 
     def __call__(self, text: str | None) -> bytes:
         """The ids of a text as little-endian unsigned 32-bit integers."""
-        pieces = self.pieces(text) if text else []
-        if len(self.known) > KNOWN_PIECES:
-            self.known, self.older = {}, self.known
-        known, older = self.known, self.older
-        new = []
-        for piece in set(pieces).difference(known):
-            if piece in older:
-                known[piece] = older[piece]
-            else:
-                new.append(piece)
-        for at in range(0, len(new), 1000):
-            some = new[at:at + 1000]
-            for piece, found in zip(some, self.tokenizer.encode_batch_fast(some, add_special_tokens=False)):
-                known[piece] = array("I", found.ids).tobytes()
-        return b"".join(map(known.__getitem__, pieces))
+        if not text:
+            return b""
+        if self.splits and _is_latin(text) and not any(s in text for s in self.special):
+            return b"".join(map(self.known.__getitem__, self.words.findall(text)))
+        return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
+
+
+def _is_latin(text: str) -> bool:
+    try:
+        text.encode("latin-1")
+    except UnicodeEncodeError:
+        return False
+    return True
 
 
 @lru_cache(maxsize=1)
