@@ -18,8 +18,12 @@ from pyspark.sql import functions as F
 
 from tableprep.session import cut_lineage, scratch_folder, stream_source
 
-ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-PROVIDER = "spark.sql.streaming.stateStore.providerClass"
+# State on disk; no space is set aside in advance for each of many partitions.
+STATE_STORE = {
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
+}
 PLACE = ["file", "row"]
 
 
@@ -51,8 +55,9 @@ def update_state(spark: SparkSession, source: str, state: str, key: str = "doc_i
     ``state`` is a folder in shared storage: ``progress`` holds the stream's
     checkpoint with its state, ``changes`` what each batch changed.
     """
-    before = spark.conf.get(PROVIDER, None)
-    spark.conf.set(PROVIDER, ROCKSDB)
+    before = {name: spark.conf.get(name, None) for name in STATE_STORE}
+    for name, value in STATE_STORE.items():
+        spark.conf.set(name, value)
     try:
         schema = spark.read.parquet(source).schema
         rows = (spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
@@ -65,7 +70,8 @@ def update_state(spark: SparkSession, source: str, state: str, key: str = "doc_i
                  .trigger(availableNow=True).start())
         query.awaitTermination()
     finally:
-        spark.conf.set(PROVIDER, before) if before else spark.conf.unset(PROVIDER)
+        for name, value in before.items():
+            spark.conf.unset(name) if value is None else spark.conf.set(name, value)
 
 
 def find_copies(spark: SparkSession, source: str, state: str | None = None, key: str = "doc_id",
