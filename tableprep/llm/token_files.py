@@ -18,7 +18,7 @@ import hashlib
 import os
 import re
 from array import array
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import pyarrow as pa
@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 BLOCK_BYTES = 4 << 20
-KNOWN_PIECES = 400_000
+REMEMBERED = 250_000
 INDEX = "array<struct<doc_id:bigint,offset:bigint,length:bigint,n_tokens:bigint,start:bigint>>"
 BLOCKS = f"block int, dictionary_hash string, n_tokens bigint, index {INDEX}, frames binary"
 
@@ -41,28 +41,25 @@ def _byte_signs() -> dict[int, int]:
     return {b: 256 + i for i, b in enumerate(others)}
 
 
-class Pieces(dict):
-    """Encoded pieces of text; a new one is encoded when it is asked for.
+class Remembered(dict):
+    """Texts with their ids, which are made when a text is first asked for.
 
-    At most ``2 * KNOWN_PIECES`` are remembered, and those unused for longest
-    are forgotten first.
+    At most ``2 * REMEMBERED`` are kept, and those unused for longest are
+    forgotten first.
     """
 
-    signs = _byte_signs()
-
-    def __init__(self, model):
-        self.tokenize = model.tokenize
+    def __init__(self, encode: Callable[[str], bytes]):
+        self.encode = encode
         self.older: dict[str, bytes] = {}
 
-    def __missing__(self, piece: str) -> bytes:
-        ids = self.older.get(piece)
+    def __missing__(self, text: str) -> bytes:
+        ids = self.older.get(text)
         if ids is None:
-            written = piece.encode().decode("latin-1").translate(self.signs)
-            ids = array("I", [token.id for token in self.tokenize(written)]).tobytes()
-        if len(self) >= KNOWN_PIECES:
+            ids = self.encode(text)
+        if len(self) >= REMEMBERED:
             self.older = dict(self)
             self.clear()
-        self[piece] = ids
+        self[text] = ids
         return ids
 
 
@@ -70,15 +67,18 @@ class Encoder:
     """Encodes texts with a tokenizer, remembering words.
 
     A byte-level tokenizer first splits a text into words, numbers, signs and
-    white space, and then encodes each piece for itself.  Texts of Latin-1
-    characters are split by the same pattern here, and pieces seen before are
-    looked up.  Other texts, texts with special tokens and other kinds of
+    white space, and then encodes each piece for itself.  A single blank
+    between other characters always begins a piece.  So texts of Latin-1
+    characters are cut at blanks, and what stands between them is looked up;
+    what is new is split by the tokenizer's pattern, and its pieces are looked
+    up in turn.  Other texts, texts with special tokens and other kinds of
     tokenizers are encoded in one go.
     """
 
+    signs = _byte_signs()
     letters, numbers, space = "A-Za-zªµºÀ-ÖØ-öø-ÿ", "0-9²³¹¼½¾", "\\t-\\r \\x85\\xa0"
-    words = re.compile(rf"'s|'t|'re|'ve|'m|'ll|'d| ?[{letters}]+| ?[{numbers}]+| ?[^{space}{letters}{numbers}]+"
-                       rf"|[{space}]+(?![^{space}])|[{space}]+")
+    pattern = re.compile(rf"'s|'t|'re|'ve|'m|'ll|'d| ?[{letters}]+| ?[{numbers}]+| ?[^{space}{letters}{numbers}]+"
+                         rf"|[{space}]+(?![^{space}])|[{space}]+")
 
     def __init__(self, tokenizer: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task on every core already
@@ -89,15 +89,35 @@ class Encoder:
         self.splits = (splitter.startswith("ByteLevel(add_prefix_space=False") and "use_regex=True" in splitter
                        and self.tokenizer.normalizer is None)
         self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
-        self.known = Pieces(self.tokenizer.model)
+        self.model = self.tokenizer.model
+        self.pieces = Remembered(self._piece)
+        self.after_blank = Remembered(self._after_blank)
 
     def __call__(self, text: str | None) -> bytes:
         """The ids of a text as little-endian unsigned 32-bit integers."""
         if not text:
             return b""
-        if self.splits and _is_latin(text) and not any(s in text for s in self.special):
-            return b"".join(map(self.known.__getitem__, self.words.findall(text)))
-        return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
+        if not self.splits or not _is_latin(text) or any(s in text for s in self.special):
+            return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
+        first, *others = text.split(" ")
+        try:
+            if first and not first[-1].isspace():
+                return self._split(first) + b"".join(map(self.after_blank.__getitem__, others))
+        except LookupError:  # white space beside a blank
+            pass
+        return self._split(text)
+
+    def _split(self, text: str) -> bytes:
+        return b"".join(map(self.pieces.__getitem__, self.pattern.findall(text)))
+
+    def _after_blank(self, text: str) -> bytes:
+        if not text or text[0].isspace() or text[-1].isspace():
+            raise LookupError(text)
+        return self._split(" " + text)
+
+    def _piece(self, text: str) -> bytes:
+        written = text.encode().decode("latin-1").translate(self.signs)
+        return array("I", [token.id for token in self.model.tokenize(written)]).tobytes()
 
 
 def _is_latin(text: str) -> bool:
