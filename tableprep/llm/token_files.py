@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 BLOCK_BYTES = 4 << 20
-REMEMBERED = 250_000
+REMEMBERED = 400_000
 INDEX = "array<struct<doc_id:bigint,offset:bigint,length:bigint,n_tokens:bigint,start:bigint>>"
 BLOCKS = f"block int, dictionary_hash string, n_tokens bigint, index {INDEX}, frames binary"
 
@@ -67,17 +67,15 @@ class Encoder:
     """Encodes texts with a tokenizer, remembering words.
 
     A byte-level tokenizer first splits a text into words, numbers, signs and
-    white space, and then encodes each piece for itself.  A single blank
-    between other characters always begins a piece.  So texts of Latin-1
-    characters are cut at blanks, and what stands between them is looked up;
-    what is new is split by the tokenizer's pattern, and its pieces are looked
-    up in turn.  Other texts, texts with special tokens and other kinds of
+    white space, and then encodes each piece for itself.  Texts of Latin-1
+    characters are split by the same pattern here, and pieces seen before are
+    looked up.  Other texts, texts with special tokens and other kinds of
     tokenizers are encoded in one go.
     """
 
     signs = _byte_signs()
     letters, numbers, space = "A-Za-zªµºÀ-ÖØ-öø-ÿ", "0-9²³¹¼½¾", "\\t-\\r \\x85\\xa0"
-    pattern = re.compile(rf"'s|'t|'re|'ve|'m|'ll|'d| ?[{letters}]+| ?[{numbers}]+| ?[^{space}{letters}{numbers}]+"
+    pattern = re.compile(rf" ?[{letters}]+| ?[{numbers}]+|'(?:[stmd]|re|ve|ll)| ?[^{space}{letters}{numbers}]+"
                          rf"|[{space}]+(?![^{space}])|[{space}]+")
 
     def __init__(self, tokenizer: str):
@@ -91,7 +89,6 @@ class Encoder:
         self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.model = self.tokenizer.model
         self.pieces = Remembered(self._piece)
-        self.after_blank = Remembered(self._after_blank)
 
     def __call__(self, text: str | None) -> bytes:
         """The ids of a text as little-endian unsigned 32-bit integers."""
@@ -99,22 +96,8 @@ class Encoder:
             return b""
         if not self.splits or not _is_latin(text) or any(s in text for s in self.special):
             return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
-        first, *others = text.split(" ")
-        try:
-            if first and not first[-1].isspace():
-                return self._split(first) + b"".join(map(self.after_blank.__getitem__, others))
-        except LookupError:  # white space beside a blank
-            pass
-        return self._split(text)
-
-    def _split(self, text: str) -> bytes:
         return b"".join(map(self.pieces.__getitem__, self.pattern.findall(text)))
 
-    def _after_blank(self, text: str) -> bytes:
-        if not text or text[0].isspace() or text[-1].isspace():
-            raise LookupError(text)
-        return self._split(" " + text)
-
     def _piece(self, text: str) -> bytes:
         written = text.encode().decode("latin-1").translate(self.signs)
         return array("I", [token.id for token in self.model.tokenize(written)]).tobytes()
