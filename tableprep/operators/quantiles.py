@@ -1,56 +1,24 @@
 """Exact and approximate quantiles of numeric columns, computed as Spark jobs.
 
 Exact quantiles are the lower order statistics ``v_ceil(p*n)`` over the
-non-null, non-NaN values of a column (no interpolation).  A single sorted
-window over a whole column would put every value into one task, so the
-exact selection narrows a bracket around the wanted rank instead:
-
-1. one aggregation gives, per column, ``n``, min, max and approximate
-   quantiles slightly below and above each wanted rank (a first bracket);
-2. each further pass counts the values below the bracket and builds an
-   equal-width histogram inside it (bounded output: columns x ranks x
-   buckets), verifies that the wanted rank lies inside, and shrinks the
-   bracket to the one bucket that holds it;
-3. once a bracket holds at most ``final_rows`` values, its distinct values
-   are counted and a window ordered by value, partitioned by (column, rank),
-   picks the exact value.
-
-Columns with at most ``final_rows`` values skip the brackets: one
-``percentile_disc`` aggregation (bounded per column by that size) answers
-them all.
-
-Only per-column bracket figures ever reach the driver; the data stays on
-the executors.  A bracket that fails verification is reset to the column's
-full range, so the result is exact whatever the sketch does.
+non-null, non-NaN values of a column (no interpolation).  Distinct values are
+counted, range-partitioned by column and value, and written.  Totals of the
+ranges show which range holds a wanted rank; only there are the values gone
+through one by one.  Copies of a value are combined before the shuffle, a
+column's values spread over as many ranges as they need, and nothing but the
+plan runs on the driver.
 """
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from tableprep.functions.columns import as_value_double, numeric_columns, q
+from tableprep.session import cut_lineage
 
-# KLL sketch size for proposing brackets, and the margin around each rank
-# (well above the sketch's rank error; every bracket is verified anyway).
-BRACKET_SKETCH_K = 2000
-BRACKET_MARGIN = 0.01
 # Number of partial sketches merged per column in the last step of the tree.
 TREE_FAN_IN = 512
-BUCKETS = 4096
-FINAL_ROWS = 2_000_000
-MAX_PASSES = 12
-
-_BRACKET_SCHEMA = T.StructType([
-    T.StructField("feature", T.StringType()),
-    T.StructField("prob", T.DoubleType()),
-    T.StructField("k", T.LongType()),
-    T.StructField("lo", T.DoubleType()),
-    T.StructField("hi", T.DoubleType()),
-])
 
 
 def long_values(df: DataFrame, cols: list[str]) -> DataFrame:
@@ -96,186 +64,41 @@ def sketch_quantiles(sketch: Column, n: Column, probs: list[float]) -> Column:
     return F.when(n > 0, F.kll_sketch_get_quantile_double(sketch, F.array(*[F.lit(float(p)) for p in probs])))
 
 
-def _k_of(prob: float, n: int) -> int:
-    return max(1, math.ceil(prob * n - 1e-9))
-
-
 def exact_quantiles(df: DataFrame, cols: list[str] | None = None,
-                    probs: tuple[float, ...] = (0.5,),
-                    final_rows: int = FINAL_ROWS,
-                    buckets: int = BUCKETS) -> DataFrame:
+                    probs: tuple[float, ...] = (0.5,)) -> DataFrame:
     """Exact lower quantiles: one row per (feature, prob) with value and n."""
     spark = df.sparkSession
     cols = numeric_columns(df) if cols is None else cols
-    out_schema = "feature string, prob double, value double, n bigint"
     if not cols:
-        return spark.createDataFrame([], out_schema)
-    got = grouped_exact_quantiles(long_values(df, cols), probs, final_rows, buckets)
+        return spark.createDataFrame([], "feature string, prob double, value double, n bigint")
+    got = grouped_exact_quantiles(long_values(df, cols), probs)
     wanted = spark.createDataFrame([(c, float(p)) for c in cols for p in probs], "feature string, prob double")
     return (wanted.join(got, ["feature", "prob"], "left")
             .select("feature", "prob", "value", F.coalesce(F.col("n"), F.lit(0)).cast("long").alias("n")))
 
 
-def grouped_exact_quantiles(values: DataFrame, probs: tuple[float, ...] = (0.5,),
-                            final_rows: int = FINAL_ROWS, buckets: int = BUCKETS,
-                            large: list[str] | None = None) -> DataFrame:
+def grouped_exact_quantiles(values: DataFrame, probs: tuple[float, ...] = (0.5,)) -> DataFrame:
     """Exact lower quantiles of a long (feature, x) frame, per feature.
 
-    Features with at most ``final_rows`` values (nearly all of them) are
-    resolved in one aggregation with ``percentile_disc``, whose per-feature
-    value->count map is bounded by that limit.  Only the
-    names of larger features reach the driver; those go through the bracket
-    narrowing of :func:`_select_quantiles`.  A caller that already knows
-    which features may hold more than ``final_rows`` values passes them as
-    ``large`` (an over-estimate is fine) and saves the counting pass.
     Returns feature, prob, value, n.
     """
-    spark = values.sparkSession
-    probs = tuple(float(p) for p in probs)
-    out_schema = "feature string, prob double, value double, n bigint"
-    if large is None:
-        sizes = values.groupBy("feature").agg(F.count(F.lit(1)).alias("n"))
-        large = [r["feature"] for r in sizes.where(F.col("n") > final_rows).select("feature").collect()]
-    small_values = values
-    if large:
-        big = spark.createDataFrame([(f,) for f in large], "feature string")
-        small_values = values.join(F.broadcast(big), "feature", "left_anti")
-    # every remaining feature holds at most final_rows values, so the
-    # value->count map percentile_disc keeps per feature is bounded
-    small = (small_values.groupBy("feature")
-             .agg(F.count(F.lit(1)).alias("n"),
-                  *[F.expr(f"percentile_disc({p!r}) within group (order by x)").alias(f"_q{i}")
-                    for i, p in enumerate(probs)])
-             .select("feature", "n", F.inline(F.array(*[
-                 F.struct(F.lit(p).alias("prob"), F.col(f"_q{i}").cast("double").alias("value"))
-                 for i, p in enumerate(probs)])))
-             .select("feature", "prob", "value", F.col("n").cast("long")))
-    if not large:
-        return small
-    big_values = values.join(F.broadcast(spark.createDataFrame([(f,) for f in large], "feature string")), "feature")
-    answers, ns = _select_quantiles(big_values, probs, final_rows, buckets)
-    big_rows = spark.createDataFrame([(f, p, answers.get((f, p)), ns.get(f, 0)) for f in large for p in probs],
-                                     out_schema)
-    return small.unionByName(big_rows)
-
-
-def _select_quantiles(values: DataFrame, probs: tuple[float, ...], final_rows: int,
-                      buckets: int) -> tuple[dict, dict]:
-    """Exact k-th values per (feature, prob) of a long (feature, x) frame."""
-    delta = BRACKET_MARGIN
-    sketch_probs = sorted({min(1.0, max(0.0, p + s * delta)) for p in probs for s in (-1, 1)})
-    first = (sketch_table(values, ["feature"], BRACKET_SKETCH_K)
-             .select("feature", "n", "mn", "mx", sketch_quantiles(F.col("s"), F.col("n"), sketch_probs).alias("qs"))
-             .collect())
-    stats = {r["feature"]: r for r in first}
-    ns = {c: int(r["n"]) for c, r in stats.items()}
-    answers: dict[tuple[str, float], float | None] = {}
-    to_final: list[tuple] = []
-    to_hist: list[tuple] = []
-
-    def full_range(c, p, k):
-        r = stats[c]
-        b = (c, p, k, float(r["mn"]), float(r["mx"]))
-        (to_final if ns[c] <= final_rows else to_hist).append(b)
-
-    for c, r in stats.items():
-        for p in probs:
-            k = _k_of(p, ns[c])
-            if ns[c] <= final_rows:
-                full_range(c, p, k)
-                continue
-            qs = dict(zip(sketch_probs, r["qs"]))
-            b = (c, p, k, float(qs[min(1.0, max(0.0, p - delta))]),
-                 float(qs[min(1.0, max(0.0, p + delta))]))
-            (to_final if 2 * delta * ns[c] <= final_rows else to_hist).append(b)
-
-    for _ in range(MAX_PASSES):
-        if not to_final and not to_hist:
-            break
-        hist_now, to_hist = to_hist, []
-        if hist_now:
-            for verdict, b in _histogram_pass(values, hist_now, buckets, final_rows):
-                if verdict == "final":
-                    to_final.append(b)
-                elif verdict == "narrow":
-                    to_hist.append(b)
-                else:
-                    full_range(b[0], b[1], b[2])
-        final_now, to_final = to_final, []
-        if final_now:
-            picked = _select_in_brackets(values, final_now)
-            for c, p, k, lo, hi in final_now:
-                got = picked.get((c, p))
-                if got is not None and got[1] < k <= got[1] + got[2]:
-                    answers[(c, p)] = got[0]
-                elif (lo, hi) != (float(stats[c]["mn"]), float(stats[c]["mx"])):
-                    full_range(c, p, k)
-                else:
-                    raise RuntimeError(f"quantile selection failed for {c!r} at {p}")
-    return answers, ns
-
-
-def _histogram_pass(values: DataFrame, brackets: list[tuple], buckets: int, final_rows: int):
-    """Count values below each bracket and per equal-width bucket inside it."""
-    spark = values.sparkSession
-    bdf = spark.createDataFrame(brackets, _BRACKET_SCHEMA)
-    joined = values.join(F.broadcast(bdf), "feature").where(F.col("x") <= F.col("hi"))
-    width = (F.col("hi") - F.col("lo")) / F.lit(buckets)
-    bucket = F.least(F.lit(buckets - 1), F.floor((F.col("x") - F.col("lo")) / width).cast("int"))
-    hist = (joined
-            .withColumn("b", F.when(F.col("x") < F.col("lo"), F.lit(-1))
-                        .when(F.col("hi") == F.col("lo"), F.lit(0)).otherwise(bucket))
-            .groupBy("feature", "prob", "b")
-            .agg(F.count("*").alias("cnt"), F.min("x").alias("bmin"), F.max("x").alias("bmax"))
-            .collect())
-    by_key: dict[tuple[str, float], list] = {}
-    for h in hist:
-        by_key.setdefault((h["feature"], h["prob"]), []).append(h)
-    out = []
-    for c, p, k, lo, hi in brackets:
-        rows = sorted(by_key.get((c, p), []), key=lambda h: h["b"])
-        below = sum(h["cnt"] for h in rows if h["b"] < 0)
-        inside = [h for h in rows if h["b"] >= 0]
-        total_in = sum(h["cnt"] for h in inside)
-        if not (below < k <= below + total_in):
-            out.append(("reset", (c, p, k, lo, hi)))
-            continue
-        if total_in <= final_rows or lo == hi:
-            out.append(("final", (c, p, k, lo, hi)))
-            continue
-        run = below
-        for h in inside:
-            if run + h["cnt"] >= k:
-                nb = (c, p, k, float(h["bmin"]), float(h["bmax"]))
-                out.append(("final" if h["cnt"] <= final_rows or h["bmin"] == h["bmax"] else "narrow", nb))
-                break
-            run += h["cnt"]
-    return out
-
-
-def _select_in_brackets(values: DataFrame, brackets: list[tuple]) -> dict:
-    """Pick the k-th value inside each bracket (bracket sizes are bounded).
-
-    Returns {(feature, prob): (value, below, inside)} so the caller can
-    verify that the k-th value really lies in the bracket.
-    """
-    spark = values.sparkSession
-    bdf = spark.createDataFrame(brackets, _BRACKET_SCHEMA)
-    joined = values.join(F.broadcast(bdf), "feature").where(F.col("x") <= F.col("hi"))
-    key = F.when(F.col("x") >= F.col("lo"), F.col("x"))
-    counts = joined.groupBy("feature", "prob", "k", key.alias("v")).agg(F.count("*").alias("cnt"))
-    part = Window.partitionBy("feature", "prob")
-    w = part.orderBy(F.col("v").asc_nulls_first()).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    ranked = (counts
-              .withColumn("cum", F.sum("cnt").over(w))
-              .withColumn("below", F.sum(F.when(F.col("v").isNull(), F.col("cnt")).otherwise(0)).over(part))
-              .withColumn("total", F.sum("cnt").over(part)))
-    picked = (ranked.groupBy("feature", "prob")
-              .agg(F.min(F.when(F.col("v").isNotNull() & (F.col("cum") >= F.col("k")), F.col("v"))).alias("value"),
-                   F.max("below").alias("below"), F.max("total").alias("total"))
-              .collect())
-    return {(r["feature"], r["prob"]): (r["value"], r["below"] or 0, (r["total"] or 0) - (r["below"] or 0))
-            for r in picked}
+    counted = cut_lineage(values.groupBy("feature", "x").agg(F.count(F.lit(1)).alias("copies"))
+                          .repartitionByRange("feature", "x").withColumn("range", F.spark_partition_id()),
+                          "value-counts")
+    by_feature = Window.partitionBy("feature")
+    earlier = by_feature.orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
+    ranges = (counted.groupBy("feature", "range").agg(F.sum("copies").alias("size"))
+              .withColumn("before", F.coalesce(F.sum("size").over(earlier), F.lit(0)))
+              .withColumn("n", F.sum("size").over(by_feature)))
+    rank = F.greatest(F.lit(1), F.ceil(F.col("prob") * F.col("n") - F.lit(1e-9)))
+    wanted = (ranges.withColumn("prob", F.explode(F.array(*[F.lit(float(p)) for p in probs])))
+              .withColumn("rank", rank - F.col("before")).where(F.col("rank").between(F.lit(1), F.col("size")))
+              .select("feature", "range", "prob", "rank", "n"))
+    upto = Window.partitionBy("feature", "range").orderBy("x").rowsBetween(Window.unboundedPreceding, 0)
+    needed = counted.join(wanted.select("feature", "range").distinct(), ["feature", "range"], "left_semi")
+    return (needed.withColumn("upto", F.sum("copies").over(upto)).join(wanted, ["feature", "range"])
+            .where((F.col("rank") <= F.col("upto")) & (F.col("rank") > F.col("upto") - F.col("copies")))
+            .select("feature", "prob", F.col("x").cast("double").alias("value"), F.col("n").cast("long")))
 
 
 def approx_quantiles(df: DataFrame, cols: list[str] | None = None,
