@@ -16,7 +16,8 @@ def _explode_parsed(df: DataFrame, keep: list[str]) -> DataFrame:
     """One row per parsed entry (position 0-based), or one row with ok false."""
     with_pos = df.select(*keep, F.col("p.ok").alias("ok"),
                          F.when(F.col("p.ok"), F.col("p.entries")).alias("entries"))
-    return with_pos.select(*keep, "ok", F.posexplode_outer("entries").alias("position", "e"))
+    rows = with_pos.select(*keep, "ok", F.posexplode_outer("entries").alias("position", "e"))
+    return rows.where(~F.col("ok") | F.col("position").isNotNull())  # an empty list has no rows
 
 
 def stored_profile_parse(spark, data_dir):

@@ -54,27 +54,6 @@ def csv_header_vote(spark, data_dir):
     return _uploads(spark, data_dir).votes.select("file_id", "vote", "has_header")
 
 
-def sniffed_headers(lines: DataFrame) -> DataFrame:
-    """Per file: has_header by the standard sniffing heuristic on the file's
-    first lines (see :mod:`tableprep.functions.sniff`).
-
-    The row-number limit is applied per file before the shuffle, so even a
-    file holding most lines contributes only its first lines.
-    """
-    from tableprep.functions.sniff import SAMPLE_LINES, sniffed_header
-    from tableprep.sources.uploads import unique_lines
-    first = Window.partitionBy("file_id").orderBy("line_no")
-    head = (unique_lines(lines).withColumn("rn", F.row_number().over(first))
-            .where(F.col("rn") <= SAMPLE_LINES))
-    per_file = head.groupBy("file_id").agg(F.sort_array(F.collect_list(F.struct("line_no", "line"))).alias("l"))
-    sample = F.array_join(F.transform("l", lambda x: F.regexp_replace(x["line"], r"\r\z", "")), "\n")
-    return per_file.select("file_id", sniffed_header(sample).alias("has_header"))
-
-
-def csv_header_sniff(spark, data_dir):
-    return sniffed_headers(_lines(spark, data_dir))
-
-
 def csv_infer_types(spark, data_dir):
     """Per file and column: name after the header decision and inferred type."""
     return _uploads(spark, data_dir).columns().select("file_id", "col_index", "col_name", "type")
@@ -153,10 +132,13 @@ def malformed_lines(lines: DataFrame) -> DataFrame:
 
 
 def quarantine_malformed_lines(spark, data_dir):
-    """Set malformed lines aside in their own table and return them."""
-    bad = malformed_lines(_lines(spark, data_dir))
+    """Set malformed lines aside in their own table and return them; the good
+    ones are kept for loading in another."""
+    lines = _lines(spark, data_dir)
     folder = run_folder(spark, "quarantine")
-    bad.write.mode("errorifexists").parquet(f"{folder}/quarantined_lines")
+    malformed_lines(lines).write.mode("errorifexists").parquet(f"{folder}/quarantined_lines")
+    bad = spark.read.parquet(f"{folder}/quarantined_lines").select("file_id", "line_no")
+    lines.join(bad, ["file_id", "line_no"], "left_anti").write.mode("errorifexists").parquet(f"{folder}/good_lines")
     return spark.read.parquet(f"{folder}/quarantined_lines")
 
 
@@ -268,7 +250,7 @@ def register_uploads(ws: Workspace, u: Uploads, files: DataFrame) -> DataFrame:
             .select("file_id", "working_name", F.col("samples").alias("rows"),
                     F.col("attributes").cast("int").alias("columns"),
                     F.col("_old").isNull().alias("created")))
-    plan = _materialise(ws, plan, f"register-{uuid.uuid4().hex[:8]}")
+    plan = _materialise(ws, plan, "register")
     fresh = plan.where(F.col("created"))
     fresh_ids = fresh.select("file_id")
     records = typed_records(u).join(fresh_ids, "file_id", "left_semi")
@@ -281,13 +263,13 @@ def register_uploads(ws: Workspace, u: Uploads, files: DataFrame) -> DataFrame:
 
 
 def _fresh(spark: SparkSession, purpose: str) -> Workspace:
-    return Workspace(spark, run_folder(spark, purpose))
+    return Workspace(spark, run_folder(spark, purpose, lasting=True))
 
 
 def _materialise(ws: Workspace, df: DataFrame, name: str) -> DataFrame:
     """Write a job's result next to its tables and read it back, so later
     reads see the state right after the job (not a recomputation)."""
-    path = f"{ws.root}/results/{name}"
+    path = f"{ws.root}/results/{name}-{uuid.uuid4().hex[:8]}"
     df.write.mode("errorifexists").parquet(path)
     return ws.spark.read.parquet(path)
 
@@ -353,10 +335,6 @@ def _pending(ws: Workspace, done_version: int, next_version: int) -> DataFrame:
             .select("file_id", "dataset", "columns", F.col("rows").alias("rows_before")))
 
 
-def _stored_schemas(ws: Workspace) -> DataFrame:
-    return ws.spark.read.parquet(f"{ws.root}/_upload_schemas").dropDuplicates(["file_id", "col_index"])
-
-
 def _numeric_cells(records: DataFrame, schemas: DataFrame) -> DataFrame:
     """(file_id, line_no, feature, x): numeric cells, non-null and non-NaN,
     with feature naming the (file, column) pair."""
@@ -409,7 +387,7 @@ def prepare_uploads(ws: Workspace, u: Uploads, files: DataFrame) -> DataFrame:
     ws.write_upload_version(1, v1, todo1, action="dropduplicate",
                             detail="repeated records removed (all cells compared)")
     todo2 = _pending(ws, 1, 2)
-    schemas = _stored_schemas(ws)
+    schemas = ws.upload_schemas()
     v1r = ws.upload_records(1).join(todo2.select("file_id"), "file_id", "left_semi")
     ws.write_upload_version(2, drop_outlier_records(v1r, schemas), todo2, action="dropOutliers",
                             detail="records outside exact interquartile fences removed")

@@ -7,6 +7,7 @@ import uuid
 from pyspark.sql import SparkSession
 
 WORKSPACE_CONF = "tableprep.workspace.dir"
+RUN_CONF = "tableprep.run.name"
 
 
 def local_session(cores: int | str = "*", shuffle_partitions: int = 8,
@@ -88,10 +89,15 @@ def cut_lineage(df, purpose: str):
     return spark.read.parquet(path)
 
 
-def run_folder(spark: SparkSession, purpose: str) -> str:
-    """A fresh folder name under the workspace root for one job run."""
-    return f"{workspace_root(spark)}/runs/{purpose}-{uuid.uuid4().hex[:12]}"
+def run_folder(spark: SparkSession, purpose: str, lasting: bool = False) -> str:
+    """A folder name under the workspace root for one job run.
 
+    It is a fresh one, unless the job can resume (``lasting``) and the session
+    names its runs in ``tableprep.run.name``: a job started again under the
+    same name then goes on where it stopped.
+    """
+    name = spark.conf.get(RUN_CONF, None) if lasting else None
+    return f"{workspace_root(spark)}/runs/{purpose}-{name or uuid.uuid4().hex[:12]}"
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:

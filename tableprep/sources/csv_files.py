@@ -25,11 +25,11 @@ def header_vote(spark: SparkSession, path: str, sep: str = ",") -> int:
     cols = raw.columns
     if not cols:
         return 0
-    ordered = raw.withColumn("_pos", F.monotonically_increasing_id())
-    first_pos = ordered.agg(F.min("_pos")).collect()[0][0]
-    if first_pos is None:
-        return 0
-    is_first = F.col("_pos") == F.lit(first_pos)
+    # every file of a folder begins with its own first line
+    ordered = raw.select("*", F.monotonically_increasing_id().alias("_pos"), F.col("_metadata.file_path").alias("_file"))
+    firsts = ordered.groupBy("_file").agg(F.min("_pos").alias("_first"))
+    ordered = ordered.join(firsts, "_file")
+    is_first = F.col("_pos") == F.col("_first")
     aggs = []
     for i, c in enumerate(cols):
         v = F.trim(F.col(c))
@@ -39,7 +39,7 @@ def header_vote(spark: SparkSession, path: str, sep: str = ",") -> int:
         aggs.append(F.count_if(keep).alias(f"n{i}"))
         aggs += [F.coalesce(F.bool_and(F.when(keep, flags[t])), F.lit(False)).alias(f"{t}{i}") for t in _FLAGS]
         aggs.append(F.max(F.when(keep & flags["decimal"], C.digits(v))).alias(f"digits{i}"))
-        aggs += [F.max(F.when(is_first, flags[t])).alias(f"h{t}{i}") for t in _FLAGS]
+        aggs += [F.min(F.when(is_first & v.isNotNull(), flags[t])).alias(f"h{t}{i}") for t in _FLAGS]
         aggs.append(F.max(F.when(is_first & v.isNotNull(), C.digits(v))).alias(f"hdigits{i}"))
         aggs.append(F.max(F.when(is_first, v.isNotNull())).alias(f"hset{i}"))
     row = ordered.agg(*aggs).collect()[0]

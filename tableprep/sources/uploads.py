@@ -22,18 +22,17 @@ the scans, the type inference, the profiles and the typed working tables.
 
 from __future__ import annotations
 
-import hashlib
-import uuid
-
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tableprep.functions import cells as C
+from tableprep.session import cut_lineage
 
 HEADER = "header"
 NO_HEADER = "noheader"
 VOTE = "vote"
+# Parts into which the lines of one file are dealt when they meet its facts.
+SPREAD = 64
 
 
 # ----- lines ------------------------------------------------------------------
@@ -60,17 +59,31 @@ def line_states(lines: DataFrame) -> DataFrame:
                                       state.alias("state"))
 
 
-def parse_lines(lines: DataFrame) -> DataFrame:
-    """:func:`line_states` plus the cells of 'ok' lines."""
-    states = line_states(lines)
-    return states.withColumn("cells", F.when(F.col("state") == "ok", C.split_cells(F.col("text"))))
-
-
 def _cells_of(df: DataFrame) -> Column:
     """Cells of a line: stored ones when present, else split now."""
     return F.col("cells") if "cells" in df.columns else C.split_cells(F.col("text"))
 
 
+def with_file_facts(lines: DataFrame, facts: DataFrame) -> DataFrame:
+    """``lines`` joined to ``facts``, which has one row per file.
+
+    Lines are also keyed by their number modulo ``SPREAD``, and a file's facts
+    are repeated for each remainder.  A file that holds a large share of all
+    lines is thus dealt to many tasks, and what is aggregated per file
+    afterwards is combined in each of them before its own shuffle.
+    """
+    spread = facts.withColumn("_spread", F.explode(F.sequence(F.lit(0), F.lit(SPREAD - 1))))
+    return (lines.withColumn("_spread", F.pmod("line_no", F.lit(SPREAD)).cast("int"))
+            .join(spread, ["file_id", "_spread"]).drop("_spread"))
+
+
+def with_column_facts(cells: DataFrame, facts: DataFrame) -> DataFrame:
+    """The same for ``facts`` with one row per file and column."""
+    spread = facts.withColumn("_spread", F.explode(F.sequence(F.lit(0), F.lit(SPREAD - 1))))
+    return (cells.withColumn("_spread", F.pmod("line_no", F.lit(SPREAD)).cast("int"))
+            .join(spread, ["file_id", "col_index", "_spread"]).drop("_spread"))
+
+
 def first_lines(parsed: DataFrame) -> DataFrame:
     """Per file: the first usable line (number, cells) and column count k.
 
@@ -79,7 +92,7 @@ def first_lines(parsed: DataFrame) -> DataFrame:
     """
     ok = parsed.where(F.col("state") == "ok")
     first = ok.groupBy("file_id").agg(F.min("line_no").alias("first_no"))
-    heads = ok.join(first, "file_id").where(F.col("line_no") == F.col("first_no"))
+    heads = with_file_facts(ok, first).where(F.col("line_no") == F.col("first_no"))
     return (heads.select("file_id", "first_no", _cells_of(heads).alias("head_cells"))
             .withColumn("k", F.size("head_cells")))
 
@@ -98,7 +111,7 @@ def all_cells(parsed: DataFrame, heads: DataFrame) -> DataFrame:
     (code-generated) column expressions.
     """
     ok = parsed.where(F.col("state") == "ok")
-    joined = ok.join(heads.select("file_id", "first_no", "k"), "file_id")
+    joined = with_file_facts(ok, heads.select("file_id", "first_no", "k"))
     stored = "cells" in ok.columns
     source = F.col("cells") if stored else C.raw_cells(F.col("text"))
     exploded = joined.select("file_id", "line_no", (F.col("line_no") == F.col("first_no")).alias("is_first"),
@@ -179,18 +192,6 @@ def header_names(heads: DataFrame) -> DataFrame:
     return named.select("file_id", F.col("col_index").cast("int"), name.alias("col_name"))
 
 
-def _source_key(df: DataFrame) -> str:
-    """A key naming the input's files: equal inputs share kept tables, and
-    an input folder that gained files gets new ones (never stale copies)."""
-    try:
-        files = sorted(df.inputFiles())
-    except Exception:
-        files = []
-    if not files:
-        return uuid.uuid4().hex
-    return hashlib.sha1("\n".join(files).encode("utf-8")).hexdigest()
-
-
 class Uploads:
     """The parsed view of all uploaded files, built lazily from raw lines.
 
@@ -202,35 +203,24 @@ class Uploads:
         if mode not in (VOTE, HEADER, NO_HEADER):
             raise ValueError(f"unknown header mode {mode!r}")
         self.mode = mode
-        source = lines if lines is not None else parsed
-        self.source_key = _source_key(source)
         self.parsed = line_states(lines) if parsed is None else parsed
         self._derive()
 
-    def _keep(self, df: DataFrame) -> DataFrame:
-        """Persist a small table under this input's key (see ``_source_key``)."""
-        kept = df.withColumn("_source", F.lit(self.source_key)).persist(StorageLevel.MEMORY_AND_DISK)
-        return kept.drop("_source")
-
-    def release(self) -> None:
-        """Drop the in-memory copies of the small per-file tables."""
-        for name in ("heads", "facts", "votes"):
-            getattr(self, name).unpersist()
-
     def _derive(self) -> None:
         # heads, facts and votes are small (one row per file, or per file
-        # and column) and every output refers to them several times: they
-        # are kept in memory (spilling to disk) so that the lines are split
-        # and typed once per query, not once per reference
-        self.heads = self._keep(first_lines(self.parsed))
+        # and column) and every output refers to them several times: each run
+        # writes them once, so that the lines are split and typed once per
+        # query, not once per reference, and always from the current lines
+        self.heads = cut_lineage(first_lines(self.parsed), "first-lines")
         self.cells_all = all_cells(self.parsed, self.heads)
         head_values = self.heads.select("file_id", F.posexplode("head_cells").alias("col_index", "head_value"))
-        self.facts = self._keep(column_facts(self.cells_all).join(
-            head_values.withColumn("col_index", F.col("col_index").cast("int")), ["file_id", "col_index"], "left"))
+        self.facts = cut_lineage(column_facts(self.cells_all).join(
+            head_values.withColumn("col_index", F.col("col_index").cast("int")), ["file_id", "col_index"], "left"), "column-facts")
         self.file_ids = self.parsed.select("file_id").distinct()
-        self.votes = self._keep(self.file_ids.join(header_votes(self.facts), "file_id", "left")
+        self.votes = cut_lineage(self.file_ids.join(header_votes(self.facts), "file_id", "left")
                                 .select("file_id", F.coalesce(F.col("vote"), F.lit(0)).alias("vote"),
-                                        F.coalesce(F.col("has_header"), F.lit(False)).alias("has_header")))
+                                        F.coalesce(F.col("has_header"), F.lit(False)).alias("has_header")),
+                                 "header-votes")
 
     def stage(self, folder: str) -> "Uploads":
         """Write the parsed lines and the per-file facts to ``folder`` and
@@ -250,11 +240,7 @@ class Uploads:
          .write.mode("errorifexists").parquet(f"{folder}/parsed"))
         self.parsed = spark.read.parquet(f"{folder}/parsed")
         self._derive()
-        for name in ("heads", "facts", "votes"):
-            getattr(self, name).write.mode("errorifexists").parquet(f"{folder}/{name}")
-            setattr(self, name, spark.read.parquet(f"{folder}/{name}"))
         self.file_ids = self.votes.select("file_id")
-        self.cells_all = all_cells(self.parsed, self.heads)
         return self
 
     def header_flags(self) -> DataFrame:
@@ -276,20 +262,20 @@ class Uploads:
     def cells(self) -> DataFrame:
         """One row per record and column: file_id, line_no, col_index, value."""
         flags = self.header_flags().select("file_id", "has_header")
-        return (self.cells_all.join(flags, "file_id")
+        return (with_file_facts(self.cells_all, flags)
                 .where(~(F.col("has_header") & F.col("is_first")))
                 .select("file_id", "line_no", "col_index", "value"))
 
     def named_cells(self) -> DataFrame:
         """cells() with col_name: the scan output."""
         names = self.columns().select("file_id", "col_index", "col_name")
-        return (self.cells().join(names, ["file_id", "col_index"])
+        return (with_column_facts(self.cells(), names)
                 .select("file_id", "line_no", "col_index", "col_name", "value"))
 
     def typed_cells(self) -> DataFrame:
         """cells() with the column's name and type and the typed value."""
         cols = self.columns()
-        return (self.cells().join(cols, ["file_id", "col_index"])
+        return (with_column_facts(self.cells(), cols)
                 .select("file_id", "line_no", "col_index", "col_name", "type",
                         "value", C.typed_cell(F.col("value"), F.col("type")).alias("typed")))
 
@@ -305,7 +291,7 @@ class Uploads:
         flags = self.header_flags().select("file_id", "has_header")
         ok = self.parsed.where(F.col("state") == "ok")
         heads = self.heads.select("file_id", "first_no", "k")
-        rec = (ok.join(heads, "file_id").join(flags, "file_id")
+        rec = (with_file_facts(ok, heads.join(flags, "file_id"))
                .where(~(F.col("has_header") & (F.col("line_no") == F.col("first_no")))))
         return rec.select("file_id", "line_no", padded_cells(_cells_of(ok), F.col("k")).alias("cells"))
 
@@ -340,19 +326,18 @@ def typed_records(uploads: "Uploads") -> DataFrame:
     """Typed records as rows: file_id, line_no, cells (array of typed structs
     in column order).  Each record is cast with its file's type list, joined
     by file; no regrouping of cells."""
-    rec = uploads.records().join(uploads.file_schema(), "file_id")
+    rec = with_file_facts(uploads.records(), uploads.file_schema())
     return rec.select("file_id", "line_no",
                       F.transform("cells", lambda x, i: C.typed_cell(x, F.get(F.col("types"), i))).alias("cells"))
 
 
-def typed_table_of_file(spark: SparkSession, rows_path: str, schemas_path: str, file_id: int) -> DataFrame:
+def typed_table_of_file(spark: SparkSession, rows_path: str, schemas: DataFrame, file_id: int) -> DataFrame:
     """The wide typed working table of one uploaded file.
 
     Reads only that file's partition of the shared typed store and projects
     each cell to its column with the stored name and type.
     """
-    schema = (spark.read.parquet(schemas_path).where(F.col("file_id") == file_id)
-              .orderBy("col_index").collect())
+    schema = schemas.where(F.col("file_id") == file_id).orderBy("col_index").collect()
     rows = spark.read.parquet(rows_path).where(F.col("file_id") == file_id)
     cols = [F.col("cells")[r["col_index"]][typed_field(r["type"])].cast(spark_type(r["type"])).alias(r["col_name"])
             for r in schema]

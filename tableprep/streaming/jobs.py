@@ -5,8 +5,8 @@ Every job reads its table folder as a file stream with an explicit schema,
 keeps progress in a checkpoint folder (a restart resumes where it stopped,
 counting nothing twice) and writes to a table on shared storage:
 
-* raw line ingest: streaming de-duplication on (file_id, line_no) with
-  keys in the state store, appended through the exactly-once file sink;
+* raw line ingest: every arrival is appended once through the exactly-once
+  file sink; copies of a line are reduced to the earliest when it is read;
 * running counts: streaming aggregations in complete mode whose every
   snapshot replaces the result table (``foreachBatch``, idempotent per
   batch id);
@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from tableprep.session import path_exists, run_folder, stream_source
 from tableprep.sources.tables import CSV_LINES_SCHEMA, table_path
+from tableprep.sources.uploads import unique_lines
 
 MAX_FILES_PER_TRIGGER = 4
 # Partitions of the raw line table kept by the running profile (by file id).
@@ -53,48 +54,70 @@ def _snapshot_writer(target: str):
 
 
 
-def latest_snapshot(spark: SparkSession, target: str) -> DataFrame:
-    """The result table as of the last completed batch."""
+def latest_snapshot(spark: SparkSession, target: str, before: int | None = None) -> DataFrame | None:
+    """The result table as of the last completed batch, or of the last one
+    with a number below ``before``; None if there is none."""
     every = spark.read.option("basePath", target).parquet(target)
+    if before is not None:
+        every = every.where(F.col("batch") < before)
     last = every.agg(F.max("batch")).collect()[0][0]
-    return spark.read.parquet(f"{target}/batch={last}")
+    return None if last is None else spark.read.parquet(f"{target}/batch={last}")
 
 
 # ----- raw line ingest -------------------------------------------------------------------
 def ingest_lines(spark: SparkSession, source: str, raw: str, checkpoint: str) -> None:
-    """Append each (file_id, line_no) once to the raw table at ``raw``."""
-    lines = _stream(spark, source, CSV_LINES_SCHEMA)
-    unique = lines.dropDuplicates(["file_id", "line_no"])
-    query = (unique.writeStream.format("parquet").option("path", raw)
+    """Append every arrival once to the raw table at ``raw``.
+
+    No state is kept, however many lines have been seen; :func:`raw_lines`
+    reads each line once.
+    """
+    query = (_stream(spark, source, CSV_LINES_SCHEMA).writeStream.format("parquet").option("path", raw)
              .option("checkpointLocation", checkpoint).outputMode("append")
              .trigger(availableNow=True).start())
     _run(query)
 
 
+def raw_lines(spark: SparkSession, raw: str) -> DataFrame:
+    """Each (file_id, line_no) once, with the earliest arrival of its copies,
+    whatever order they came in."""
+    return unique_lines(spark.read.schema(CSV_LINES_SCHEMA).parquet(raw)).select(*CSV_LINES_SCHEMA.fieldNames())
+
+
 def stream_ingest_csv_lines(spark, data_dir):
-    folder = run_folder(spark, "ingest")
+    folder = run_folder(spark, "ingest", lasting=True)
     ingest_lines(spark, table_path(data_dir, "csv_lines"), f"{folder}/raw_lines", f"{folder}/_checkpoint")
-    return spark.read.schema(CSV_LINES_SCHEMA).parquet(f"{folder}/raw_lines")
+    return raw_lines(spark, f"{folder}/raw_lines")
 
 
 # ----- running counts ----------------------------------------------------------------------
 def line_counts(spark: SparkSession, source: str, target: str, checkpoint: str) -> None:
-    """Per file: distinct lines, blank lines, first and last arrival."""
-    lines = _stream(spark, source, CSV_LINES_SCHEMA).dropDuplicates(["file_id", "line_no"])
+    """Per file: distinct lines, blank lines, first and last arrival.
+
+    Lines are counted without their copies, while arrival times are taken
+    over all copies; each has a stream of its own.
+    """
     blank = F.regexp_replace(F.col("line"), r"\r\z", "") == ""
-    counts = (lines.groupBy("file_id")
-              .agg(F.count(F.lit(1)).alias("lines"), F.count_if(blank).alias("blank_lines"),
-                   F.min("received_at").alias("first_received"), F.max("received_at").alias("last_received")))
-    query = (counts.writeStream.outputMode("complete").foreachBatch(_snapshot_writer(target))
-             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
-    _run(query)
+    lines = _stream(spark, source, CSV_LINES_SCHEMA)
+    running = {
+        "counts": lines.dropDuplicates(["file_id", "line_no"]).groupBy("file_id")
+        .agg(F.count(F.lit(1)).alias("lines"), F.count_if(blank).alias("blank_lines")),
+        "times": lines.groupBy("file_id")
+        .agg(F.min("received_at").alias("first_received"), F.max("received_at").alias("last_received")),
+    }
+    for name, table in running.items():
+        _run(table.writeStream.outputMode("complete").foreachBatch(_snapshot_writer(f"{target}/{name}"))
+             .option("checkpointLocation", f"{checkpoint}/{name}").trigger(availableNow=True).start())
+
+
+def latest_line_counts(spark: SparkSession, target: str) -> DataFrame:
+    """The line counts as of the last completed batch."""
+    return latest_snapshot(spark, f"{target}/counts").join(latest_snapshot(spark, f"{target}/times"), "file_id")
 
 
 def stream_line_counts(spark, data_dir):
-    folder = run_folder(spark, "line-counts")
+    folder = run_folder(spark, "line-counts", lasting=True)
     line_counts(spark, table_path(data_dir, "csv_lines"), f"{folder}/result", f"{folder}/_checkpoint")
-    return latest_snapshot(spark, f"{folder}/result").select(
-        "file_id", "lines", "blank_lines", "first_received", "last_received")
+    return latest_line_counts(spark, f"{folder}/result")
 
 
 def null_counts_stream(spark: SparkSession, source: str, target: str, checkpoint: str) -> None:
@@ -117,7 +140,7 @@ def null_counts_stream(spark: SparkSession, source: str, target: str, checkpoint
 
 
 def stream_null_counts(spark, data_dir):
-    folder = run_folder(spark, "null-counts")
+    folder = run_folder(spark, "null-counts", lasting=True)
     null_counts_stream(spark, table_path(data_dir, "housing_blocks"), f"{folder}/result", f"{folder}/_checkpoint")
     return latest_snapshot(spark, f"{folder}/result").select("feature", "nulls", "rows")
 
@@ -144,7 +167,7 @@ def audit_action_counts(spark: SparkSession, source: str, target: str, checkpoin
 
 
 def stream_audit_action_counts(spark, data_dir):
-    folder = run_folder(spark, "audit-counts")
+    folder = run_folder(spark, "audit-counts", lasting=True)
     audit_action_counts(spark, table_path(data_dir, "audit_log"), f"{folder}/result", f"{folder}/_checkpoint")
     return latest_snapshot(spark, f"{folder}/result").select("action", "n", "files")
 
@@ -165,10 +188,9 @@ def profile_uploads_stream(spark: SparkSession, source: str, folder: str) -> Non
 
     raw = f"{folder}/raw_lines"
     target = f"{folder}/profiles"
-    state = {"last": None}
     bucket = F.pmod(F.col("file_id"), F.lit(RAW_BUCKETS)).cast("int")
 
-    def raw_lines(sess, buckets: list[int]) -> DataFrame:
+    def lines_of(sess, buckets: list[int]) -> DataFrame:
         # the raw table is partitioned by file bucket: only touched buckets are read
         return (sess.read.parquet(raw).where(F.col("bucket").isin(buckets))
                 .select(*CSV_LINES_SCHEMA.fieldNames()))
@@ -181,27 +203,23 @@ def profile_uploads_stream(spark: SparkSession, source: str, folder: str) -> Non
             # look the batch's keys up in the raw table: the batch is bounded
             # by the trigger size, so it is the side that is broadcast
             keys = fresh.select("file_id", "line_no")
-            known = (raw_lines(sess, buckets).select("file_id", "line_no")
+            known = (lines_of(sess, buckets).select("file_id", "line_no")
                      .join(F.broadcast(keys), ["file_id", "line_no"], "left_semi"))
             fresh = fresh.join(known, ["file_id", "line_no"], "left_anti")
         staged = f"{folder}/staged/batch={batch_id}"
         fresh.withColumn("bucket", bucket).write.mode("overwrite").parquet(staged)
         sess.read.parquet(staged).write.mode("append").partitionBy("bucket").parquet(raw)
         touched = batch.select("file_id").distinct()
-        all_lines = raw_lines(sess, buckets).join(touched, "file_id", "left_semi")
+        all_lines = lines_of(sess, buckets).join(touched, "file_id", "left_semi")
         prof = upload_profiles(Uploads(all_lines))
-        previous = state["last"]
+        # a batch repeated after a stop must not read what it is about to replace
+        previous = latest_snapshot(sess, target, before=batch_id) if path_exists(sess, target) else None
         if previous is not None:
-            kept = sess.read.parquet(previous).join(touched, "file_id", "left_anti")
+            kept = previous.join(touched, "file_id", "left_anti")
             prof = kept.unionByName(prof)
         out = f"{target}/batch={batch_id}"
         prof.write.mode("overwrite").parquet(out)
-        state["last"] = out
 
-    if path_exists(spark, target):
-        every = spark.read.option("basePath", target).parquet(target)
-        last = every.agg(F.max("batch")).collect()[0][0]
-        state["last"] = f"{target}/batch={last}"
     lines = _stream(spark, source, CSV_LINES_SCHEMA)
     query = (lines.writeStream.foreachBatch(write).option("checkpointLocation", f"{folder}/_checkpoint")
              .trigger(availableNow=True).start())
@@ -210,6 +228,6 @@ def profile_uploads_stream(spark: SparkSession, source: str, folder: str) -> Non
 
 def stream_profile_upload(spark, data_dir):
     from tableprep.operators.cell_profile import UPLOAD_PROFILE_COLUMNS
-    folder = run_folder(spark, "stream-profile")
+    folder = run_folder(spark, "stream-profile", lasting=True)
     profile_uploads_stream(spark, table_path(data_dir, "csv_lines"), folder)
     return latest_snapshot(spark, f"{folder}/profiles").select(*UPLOAD_PROFILE_COLUMNS)

@@ -177,7 +177,7 @@ class Workspace:
         if e["layout"] == "table":
             return self.spark.read.parquet(e["path"])
         from tableprep.sources.uploads import typed_table_of_file
-        return typed_table_of_file(self.spark, e["path"], self._path("_upload_schemas"), e["file_id"])
+        return typed_table_of_file(self.spark, e["path"], self.upload_schemas(), e["file_id"])
 
     def _write_version(self, dataset: str, df: DataFrame, version: int) -> str:
         path = self._path(f"data/{dataset_key(dataset)}/v{version}-{uuid.uuid4().hex[:8]}")
@@ -223,10 +223,12 @@ class Workspace:
         version = current + 1
         path = self._write_version(dataset, aligned, version)
         rows_after = self._count(path)
+        # the audit record comes first: a stop in between leaves no change without one
+        if action and not (self._recorded().where((F.col("dataset") == dataset) & (F.col("version_out") == version)
+                                                  & (F.col("action") == action)).take(1)):
+            self.audit(dataset, current, version, action, detail, before["rows"], rows_after)
         self._append_meta("_versions", [(dataset, version, "table", path, None, rows_after,
                                           len(ordered), self._now())], VERSIONS_SCHEMA)
-        if action:
-            self.audit(dataset, current, version, action, detail, before["rows"], rows_after)
         return version
 
     def drop(self, dataset: str) -> tuple[int, bool]:
@@ -280,9 +282,9 @@ class Workspace:
          .write.mode("errorifexists").parquet(ent_path))
         ent = self.spark.read.parquet(ent_path)
         if schemas is not None:
-            schemas.write.mode("append").parquet(self._path("_upload_schemas"))
+            schemas.withColumn("batch", F.lit(batch)).write.mode("append").parquet(self._path("_upload_schemas"))
         if action is not None:
-            known = self.history().select("dataset", "version_out", "action")
+            known = self._recorded().select("dataset", "version_out", "action")
             audit = ent.select(F.current_timestamp().alias("ts"), "dataset",
                                F.lit(version - 1).cast("int").alias("version_in"),
                                F.lit(version).cast("int").alias("version_out"),
@@ -297,6 +299,22 @@ class Workspace:
         self._append_meta("_versions", cat, VERSIONS_SCHEMA)
         return ent
 
+    def upload_schemas(self) -> DataFrame:
+        """Column schemas of the live uploaded files: those stored with each
+        file's version 0, not those of loads that stopped or were dropped."""
+        loads = self._live().where((F.col("layout") == "cells") & (F.col("version") == 0)).select(
+            "file_id", F.substring_index(F.col("path"), "/", -1).alias("batch"))
+        return (self.spark.read.parquet(self._path("_upload_schemas"))
+                .join(loads, ["file_id", "batch"], "left_semi").drop("batch"))
+
+    def _recorded(self) -> DataFrame:
+        """Audit records of the datasets as they now live: after a drop, a
+        reloaded dataset's steps are recorded anew."""
+        drops = (self.catalog().where(F.col("layout") == "dropped").groupBy("dataset")
+                 .agg(F.max("committed_at").alias("dropped_at")))
+        return (self.history().join(drops, "dataset", "left")
+                .where(F.col("dropped_at").isNull() | (F.col("ts") > F.col("dropped_at"))).drop("dropped_at"))
+
     def upload_records(self, version: int) -> DataFrame:
         """Typed records of every uploaded file at ``version`` (live entries)."""
         live = self._live().where((F.col("layout") == "cells") & (F.col("version") == version))

@@ -40,3 +40,12 @@ def test_freeze_keeps_types_and_tags(spark):
     frozen = {r["feature"]: r for r in profile.freeze_profile(df.limit(1), base, usage).collect()}
     assert frozen["s"]["usage"] == "label" and frozen["n"]["usage"] == ""
     assert frozen["s"]["type"] == "categorial" and set(frozen) == {"s", "n"}
+
+
+def test_folder_of_files_with_one_header_each(spark, tmp_path):
+    folder = tmp_path / "many"
+    folder.mkdir()
+    (folder / "a.csv").write_text("x,y\n1,p\n2,q\n")
+    (folder / "b.csv").write_text("x,y\n3,r\n")
+    df = read_csv(spark, str(folder), header="auto")
+    assert df.columns == ["x", "y"] and df.count() == 3

@@ -33,13 +33,12 @@ def test_exact_matches_sorting(spark):
             assert got[(name, p)] == _lower([r[j] for r in rows], p)
 
 
-def test_bracket_path_is_exact(spark):
-    # tiny limits force the sketch brackets and histogram narrowing
-    rows = _data(seed=11, n=5000)
+def test_exact_with_heavy_tails_ties_and_infinities(spark):
+    rows = _data(seed=11, n=5000) + [(math.inf, -math.inf, 7.0)] * 40
     df = spark.createDataFrame(rows, "a double, b double, c double")
     probs = (0.25, 0.75)
     got = {(r["feature"], r["prob"]): r["value"]
-           for r in exact_quantiles(df, ["a", "b", "c"], probs, final_rows=50, buckets=8).collect()}
+           for r in exact_quantiles(df.repartition(9), ["a", "b", "c"], probs).collect()}
     for j, name in enumerate("abc"):
         for p in probs:
             assert got[(name, p)] == _lower([r[j] for r in rows], p)
@@ -49,7 +48,7 @@ def test_grouped_many_features(spark):
     rnd = random.Random(3)
     rows = [(f"g{rnd.randint(0, 40)}", float(rnd.randint(0, 20))) for _ in range(4000)]
     values = spark.createDataFrame(rows, "feature string, x double")
-    got = grouped_exact_quantiles(values, (0.5,), final_rows=60, buckets=4).collect()
+    got = grouped_exact_quantiles(values, (0.5,)).collect()
     by = {r["feature"]: r["value"] for r in got}
     for g in {f for f, _ in rows}:
         assert by[g] == _lower([x for f, x in rows if f == g], 0.5)

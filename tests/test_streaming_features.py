@@ -21,13 +21,15 @@ def test_ingest_survives_restart_and_drops_copies(spark, tmp_path):
     first = [(1, i, f"a{i}", T0) for i in range(1, 6)]
     _chunk(spark, first, source, "part1")
     jobs.ingest_lines(spark, f"{source}/*", raw, ckpt)
-    assert spark.read.parquet(raw).count() == 5
+    assert jobs.raw_lines(spark, raw).count() == 5
     # a chunk delivered again, a late line and new lines arrive after a restart
-    again = first[:3] + [(1, 9, "late", T0 + dt.timedelta(days=3)), (2, 1, "b", T0)]
+    early = (1, 4, "a4", T0 - dt.timedelta(hours=5))  # an earlier copy that comes last
+    again = first[:3] + [early] + [(1, 9, "late", T0 + dt.timedelta(days=3)), (2, 1, "b", T0)]
     _chunk(spark, again, source, "part2")
     jobs.ingest_lines(spark, f"{source}/*", raw, ckpt)
-    got = spark.read.parquet(raw)
+    got = jobs.raw_lines(spark, raw)
     assert got.count() == 7
+    assert got.where("file_id = 1 and line_no = 4").first()["received_at"] == early[3]
     assert got.groupBy("file_id", "line_no").count().where("count > 1").count() == 0
 
 
@@ -37,7 +39,10 @@ def test_running_line_counts(spark, tmp_path):
     _chunk(spark, [(1, 3, "b", T0 + dt.timedelta(hours=5))], source, "p2")
     target, ckpt = str(tmp_path / "res"), str(tmp_path / "ckpt")
     jobs.line_counts(spark, f"{source}/*", target, ckpt)
-    r = jobs.latest_snapshot(spark, target).collect()[0]
+    _chunk(spark, [(1, 1, "a", T0 - dt.timedelta(hours=1))], source, "p3")
+    jobs.line_counts(spark, f"{source}/*", target, ckpt)
+    r = jobs.latest_line_counts(spark, target).collect()[0]
+    assert r["first_received"] == T0 - dt.timedelta(hours=1)
     assert (r["lines"], r["blank_lines"]) == (3, 1)
     assert r["last_received"] == T0 + dt.timedelta(hours=5)
 
