@@ -154,21 +154,22 @@ def drop_near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text
                          max_bits: int = 4) -> DataFrame:
     """``docs`` with one row of each component, the one with the smallest key
     (null last); of repeated rows one stays."""
-    same = F.col("doc_id").eqNullSafe(F.col("__key")) & (F.col("text_hash") == F.col("__hash"))
+    identity, other = ["__key", "__hash"], ["__other_key", "__other_hash"]
+    same = F.col("__key").eqNullSafe(F.col("__other_key")) & (F.col("__hash") == F.col("__other_hash"))
     rows = cut_lineage(_grouped(docs, key, text, shingle_words, max_bits)
-                       .groupBy("component", "doc_id", "text_hash").count(), "grouped-documents")
-    first = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "text_hash")
-    firsts = rows.groupBy("component").agg(F.min(first).alias("first")).select("first.doc_id", "first.text_hash")
-    gone = cut_lineage(rows.join(firsts.toDF("__key", "__hash"), same, "left_anti").select("doc_id", "text_hash"),
-                       "near-duplicates")
-    repeated = cut_lineage(rows.where("count > 1").join(firsts.toDF("__key", "__hash"), same, "left_semi")
-                           .select("doc_id", "text_hash"), "repeated-rows")
-    marked = docs.withColumns({"__key": F.col(key), "__hash": _text_hash(text)})
-    kept = marked.join(gone, same, "left_anti")
+                       .groupBy("component", F.col("doc_id").alias("__key"), F.col("text_hash").alias("__hash")).count(),
+                       "grouped-documents")
+    first = F.struct(F.col("__key").isNull().alias("no_key"), "__key", "__hash")
+    firsts = (rows.groupBy("component").agg(F.min(first).alias("first"))
+              .select("first.__key", "first.__hash").toDF(*other))
+    gone = cut_lineage(rows.join(firsts, same, "left_anti").select(*identity).toDF(*other), "near-duplicates")
+    repeated = cut_lineage(rows.where("count > 1").join(firsts, same, "left_semi").select(*identity).toDF(*other),
+                           "repeated-rows")
+    kept = docs.withColumns({"__key": F.col(key), "__hash": _text_hash(text)}).join(gone, same, "left_anti")
     if repeated.take(1):
         kept = kept.join(repeated, same, "left_anti").unionByName(
-            kept.join(repeated, same, "left_semi").dropDuplicates(["__key", "__hash"]))
-    return kept.drop("__key", "__hash")
+            kept.join(repeated, same, "left_semi").dropDuplicates(identity))
+    return kept.drop(*identity)
 
 
 def _text_hash(text: str) -> Column:
