@@ -1,18 +1,23 @@
 """Feature vectors: hashing every column of a row, then per-slot scaling.
 
-Both steps are Spark ML stages that run inside the JVM: ``FeatureHasher``
-(MurmurHash3 x86 32-bit, seed 42, non-negative modulo the vector size) and
-``StandardScaler`` fitted with a tree aggregation whose buffers are bounded
-by the vector size, not by the number of rows.
+Rows are hashed by ``FeatureHasher`` (MurmurHash3 x86 32-bit, seed 42,
+non-negative modulo the vector size).  The spread of each slot is an ordinary
+aggregation over the few entries that rows hold, so no task merges a
+full-width buffer for every input partition.
 """
 
 from __future__ import annotations
 
-from pyspark.ml.feature import FeatureHasher, StandardScaler, StandardScalerModel
+from dataclasses import dataclass
+
+import numpy as np
+from pyspark.ml.feature import ElementwiseProduct, FeatureHasher
+from pyspark.ml.linalg import DenseVector
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tableprep.functions.columns import OUTLIER_FLAG, data_columns
+from tableprep.functions.columns import OUTLIER_FLAG, data_columns, q
 
 NUM_FEATURES = 1 << 18
 
@@ -35,27 +40,71 @@ def hash_features(df: DataFrame, cols: list[str] | None = None,
 
     Numeric value v of column c adds v at slot h(c); text or boolean value v
     adds 1.0 at slot h(c + '=' + v); nulls add nothing; colliding terms add up.
+    The hasher reads a dot in a name as a struct's field, so such names raise
+    an error; hash them under another name.
     """
     cols = hashable_columns(df) if cols is None else cols
+    dotted = [c for c in cols if "." in c]
+    if dotted:
+        raise ValueError(f"rename columns with a dot before hashing them: {dotted}")
     hasher = FeatureHasher(inputCols=cols, outputCol=output_col, numFeatures=num_features)
     out = hasher.transform(df)
     source = data_columns(df)
     return out.select(*source, output_col)
 
 
-def fit_scaler(df: DataFrame, input_col: str = "features", output_col: str = "scaled") -> StandardScalerModel:
-    """Fit per-slot sample standard deviations (no centring)."""
-    scaler = StandardScaler(inputCol=input_col, outputCol=output_col, withStd=True, withMean=False)
-    return scaler.fit(df)
+@dataclass(frozen=True)
+class SlotScale:
+    """Fitted per-slot sample standard deviations, to be applied to any rows."""
+
+    std: DenseVector
+    input_col: str = "features"
+    output_col: str = "scaled"
+
+    def stage(self) -> ElementwiseProduct:
+        """The Spark ML stage that scales rows; save it to scale later ones."""
+        factors = [0.0 if s == 0 else 1.0 / s for s in self.std]
+        return ElementwiseProduct(scalingVec=DenseVector(factors), inputCol=self.input_col, outputCol=self.output_col)
+
+    def transform(self, df: DataFrame) -> DataFrame:
+        return self.stage().transform(df)
+
+
+def slot_deviations(df: DataFrame, input_col: str = "features") -> DataFrame:
+    """``(slot, std)`` for every slot of sparse vectors that some row fills.
+
+    Only the entries that rows hold are aggregated, keyed by slot and combined
+    in each task; the absent ones are then counted in as zeros.
+    """
+    # a sparse vector reads "(size,[slots],[values])"
+    parts = F.split(F.regexp_extract(q(input_col).cast("string"), r"^\(\d+,\[(.*)\]\)$", 1), r"\],\[")
+    entries = df.select(F.explode(F.arrays_zip(F.split(parts[0], ",").alias("slot"),
+                                               F.split(F.get(parts, 1), ",").alias("value"))).alias("e")) \
+        .where("e.slot <> ''").select(F.col("e.slot").cast("int").alias("slot"), F.col("e.value").cast("double").alias("x"))
+    rows = df.count()
+    held, mean = F.count("x"), F.avg("x")
+    squares = F.var_pop("x") * held + mean * mean * held * (rows - held) / F.lit(max(rows, 1))
+    return entries.groupBy("slot").agg(F.sqrt(squares / F.lit(max(rows - 1, 1))).alias("std"))
+
+
+def fit_scaler(df: DataFrame, input_col: str = "features", output_col: str = "scaled") -> SlotScale:
+    """Fit per-slot sample standard deviations (no centring).
+
+    One number for each slot reaches the driver, however many rows there are.
+    """
+    first = df.select(input_col).where(q(input_col).isNotNull()).take(1)
+    std = np.zeros(first[0][0].size if first else NUM_FEATURES)
+    for slot, deviation in slot_deviations(df, input_col).toLocalIterator():
+        std[slot] = deviation
+    return SlotScale(DenseVector(std), input_col, output_col)
 
 
-def scale_features(df: DataFrame, model: StandardScalerModel | None = None,
-                   input_col: str = "features", output_col: str = "scaled"
-                   ) -> tuple[DataFrame, StandardScalerModel]:
+def scale_features(df: DataFrame, model: SlotScale | None = None,
+                   input_col: str = "features", output_col: str = "scaled") -> tuple[DataFrame, SlotScale]:
     """Divide each slot by its fitted sample stddev (0.0 where it is 0).
 
-    Returns the scaled rows and the fitted model, which can be saved and
-    applied unchanged to rows that arrive later.
+    Returns the scaled rows and the fitted scale, which can be applied
+    unchanged to rows that arrive later.
     """
     model = model or fit_scaler(df, input_col, output_col)
     return model.transform(df), model

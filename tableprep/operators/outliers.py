@@ -10,6 +10,7 @@ shuffle, however large the table.
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -77,7 +78,8 @@ def _flag(c: str, fence: Fence, k: float) -> Column:
     if lo is None or hi is None:
         return F.lit(False)
     d = q(c).cast("double")
-    outside = (d < F.lit(lo)) | (d > F.lit(hi))
+    # a fence between infinities is no number; Spark would sort it above all values
+    outside = F.lit(False) if math.isnan(lo) else (d < F.lit(lo)) | (d > F.lit(hi))
     return F.when(d.isNull() | F.isnan(d), F.lit(False)).otherwise(outside)
 
 
@@ -138,8 +140,8 @@ def outlier_share(df: DataFrame, cols: list[str] | None = None, method: str = "e
         any_flag = any_flag | flag
         d = q(f.feature).cast("double")
         lo, hi = f.lower(k), f.upper(k)
-        below = F.lit(False) if lo is None else (d < F.lit(lo)) & ~F.isnan(d)
-        above = F.lit(False) if hi is None else (d > F.lit(hi)) & ~F.isnan(d)
+        below = F.lit(False) if lo is None or math.isnan(lo) else (d < F.lit(lo)) & ~F.isnan(d)
+        above = F.lit(False) if hi is None or math.isnan(hi) else (d > F.lit(hi)) & ~F.isnan(d)
         aggs += [F.count_if(flag).alias(f"_f{i}"),
                  F.count_if(F.coalesce(below, F.lit(False))).alias(f"_b{i}"),
                  F.count_if(F.coalesce(above, F.lit(False))).alias(f"_a{i}")]

@@ -14,11 +14,12 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tableprep.functions import cells as C
-from tableprep.operators.cell_profile import UPLOAD_PROFILE_COLUMNS, cell_profile, numeric_value
+from tableprep.functions.columns import OUTLIER_FLAG
+from tableprep.operators.cell_profile import UPLOAD_PROFILE_COLUMNS, cell_profile, logical_types, numeric_value
 from tableprep.operators.quantiles import grouped_exact_quantiles
 from tableprep.session import cut_lineage, run_folder, scratch_folder
 from tableprep.sources.tables import read_table
-from tableprep.sources.uploads import HEADER, NO_HEADER, VOTE, Uploads, typed_records
+from tableprep.sources.uploads import HEADER, NO_HEADER, VOTE, Uploads, typed_records, with_column_facts
 from tableprep.workspace import Workspace
 
 # Suffix of a working table's name, spelled as the service has always stored it.
@@ -336,34 +337,72 @@ def _pending(ws: Workspace, done_version: int, next_version: int) -> DataFrame:
 
 
 def _numeric_cells(records: DataFrame, schemas: DataFrame) -> DataFrame:
-    """(file_id, line_no, feature, x): numeric cells, non-null and non-NaN,
-    with feature naming the (file, column) pair."""
+    """(file_id, line_no, col_index, feature, x): numeric cells, non-null and
+    non-NaN, with feature naming the (file, column) pair."""
     numeric = schemas.where(F.col("type").isin(*C.NUMERIC_TYPES) | F.col("type").startswith("decimal"))
     cells = records.select("file_id", "line_no", F.posexplode("cells").alias("col_index", "typed"))
     x = numeric_value(F.col("typed"))
     return (cells.join(numeric.select("file_id", "col_index"), ["file_id", "col_index"], "left_semi")
-            .select("file_id", "line_no",
+            .select("file_id", "line_no", "col_index",
                     F.concat_ws(":", F.col("file_id").cast("string"), F.col("col_index").cast("string")).alias("feature"),
                     x.alias("x"))
             .where(F.col("x").isNotNull() & ~F.isnan(F.col("x"))))
 
 
-def drop_outlier_records(records: DataFrame, schemas: DataFrame, k: float = 1.5) -> DataFrame:
-    """Records of many files without those holding a value outside its
-    column's exact interquartile fences (computed per file and column)."""
+def outside_values(records: DataFrame, schemas: DataFrame, k: float = 1.5) -> DataFrame:
+    """Every numeric value of many files that lies outside its column's exact
+    interquartile fences: file_id, line_no, col_index, value, q1, q3, lower,
+    upper.  Fences that are no number (between infinities) leave nothing outside.
+    """
     values = _numeric_cells(records, schemas)
     qs = grouped_exact_quantiles(values.select("feature", "x"), (0.25, 0.75))
+    spread = F.lit(k) * (F.col("q3") - F.col("q1"))
     fences = (qs.groupBy("feature")
               .agg(F.max(F.when(F.col("prob") == 0.25, F.col("value"))).alias("q1"),
                    F.max(F.when(F.col("prob") == 0.75, F.col("value"))).alias("q3"))
-              .select("feature", (F.col("q1") - F.lit(k) * (F.col("q3") - F.col("q1"))).alias("lower"),
-                      (F.col("q3") + F.lit(k) * (F.col("q3") - F.col("q1"))).alias("upper")))
-    flagged = (values.join(fences, "feature")
-               .where((F.col("x") < F.col("lower")) | (F.col("x") > F.col("upper")))
-               .select("file_id", "line_no").distinct())
+              .select("feature", "q1", "q3", (F.col("q1") - spread).alias("lower"), (F.col("q3") + spread).alias("upper"))
+              .where(~F.isnan("lower") & ~F.isnan("upper"))
+              .select(F.split("feature", ":")[0].cast("long").alias("file_id"),
+                      F.split("feature", ":")[1].cast("int").alias("col_index"), "q1", "q3", "lower", "upper"))
+    return (with_column_facts(values.drop("feature"), fences)
+            .where((F.col("x") < F.col("lower")) | (F.col("x") > F.col("upper")))
+            .select("file_id", "line_no", "col_index", F.col("x").alias("value"), "q1", "q3", "lower", "upper"))
+
+
+def drop_outlier_records(records: DataFrame, schemas: DataFrame, k: float = 1.5) -> DataFrame:
+    """Records of many files without those holding a value outside its
+    column's exact interquartile fences (computed per file and column)."""
+    flagged = outside_values(records, schemas, k).select("file_id", "line_no").distinct()
     return records.join(flagged, ["file_id", "line_no"], "left_anti")
 
 
+def report_outliers(ws: Workspace, u: Uploads, files: DataFrame) -> DataFrame:
+    """The values outside their column's fences, for every uploaded file.
+
+    Each file's working table gets a next version in which ``is_outlier``
+    tells for every record whether it holds such a value; no record is
+    dropped.  Tables that have that version already keep it.
+    """
+    register_uploads(ws, u, files)
+    records, schemas = ws.upload_records(0), ws.upload_schemas()
+    found = _materialise(ws, outside_values(records, schemas), "outside-values")
+    flags = found.select("file_id", "line_no").distinct().withColumn(OUTLIER_FLAG, F.lit(True))
+    todo = _pending(ws, 0, 1)
+    flagged = (records.join(todo.select("file_id"), "file_id", "left_semi")
+               .join(flags, ["file_id", "line_no"], "left")
+               .withColumn(OUTLIER_FLAG, F.coalesce(OUTLIER_FLAG, F.lit(False))))
+    ws.write_upload_version(1, flagged, todo)
+    names = schemas.select("file_id", F.col("col_index").cast("int"), F.col("col_name").alias("feature"))
+    return found.join(names, ["file_id", "col_index"]).select(
+        "file_id", "line_no", "col_index", "feature", "value", "q1", "q3", "lower", "upper")
+
+
+def outlier_report_upload(spark, data_dir):
+    """Outlier page of every uploaded file; its row flag is stored."""
+    return report_outliers(_fresh(spark, "outlier-report"), _staged(spark, data_dir),
+                           read_table(spark, data_dir, "csv_files"))
+
+
 def _typed_cells_of(records: DataFrame, schemas: DataFrame) -> DataFrame:
     cells = records.select("file_id", "line_no", F.posexplode("cells").alias("col_index", "typed"))
     return cells.join(schemas.select("file_id", "col_index", "col_name", "type"), ["file_id", "col_index"])
@@ -416,3 +455,34 @@ def prepare_upload_end_to_end(spark, data_dir):
     u = _staged(spark, data_dir)
     files = read_table(spark, data_dir, "csv_files")
     return _materialise(ws, prepare_uploads(ws, u, files), "prepared")
+
+
+def freeze_cleaned(ws: Workspace, u: Uploads, files: DataFrame, tags: DataFrame) -> DataFrame:
+    """The profile of each tagged file as its cleaned working table stands,
+    with the latest usage tags, stored as the frozen one.
+
+    Cleaning can lower a column's distinct values; its logical type stays that
+    of the file as it was loaded.
+    """
+    prepare_uploads(ws, u, files)
+    tagged = tags.select("file_id").distinct()
+    live = ws.live_datasets().where(F.col("file_id").isNotNull()).join(tagged, "file_id", "left_semi")
+    current = live.where(F.col("version") == 2).select("file_id", "dataset", "rows", "columns")
+    schemas = ws.upload_schemas()
+    shapes = (current.join(u.votes.select("file_id", "has_header"), "file_id")
+              .select("file_id", "has_header", F.col("rows").alias("samples"), F.col("columns").alias("attributes")))
+    clean = cut_lineage(_typed_cells_of(ws.upload_records(2).join(tagged, "file_id", "left_semi"), schemas),
+                        "clean-cells")
+    loaded = _typed_cells_of(ws.upload_records(0).join(tagged, "file_id", "left_semi"), schemas)
+    prof = (cell_profile(clean, shapes).drop("type", "usage")
+            .join(logical_types(loaded), ["file_id", "col_index"])
+            .join(usage_by_column(tags, u.columns()).select("file_id", "col_index", "usage"), ["file_id", "col_index"]))
+    frozen = _materialise(ws, prof.select(*UPLOAD_PROFILE_COLUMNS), "frozen")
+    ws.save_profiles(frozen.join(current.select("file_id", "dataset"), "file_id"), frozen=True)
+    return frozen
+
+
+def freeze_cleaned_upload(spark, data_dir):
+    """Frozen profiles of all tagged uploads after cleaning."""
+    return freeze_cleaned(_fresh(spark, "freeze-cleaned"), _staged(spark, data_dir),
+                          read_table(spark, data_dir, "csv_files"), read_table(spark, data_dir, "usage_tags"))

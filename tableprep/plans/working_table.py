@@ -176,7 +176,7 @@ def hash_and_scale_features(spark, data_dir):
     current = ws.load(TABLE)
     hashed = features.hash_features(current)
     scaled, model = features.scale_features(hashed)
-    model.write().overwrite().save(f"{ws.root}/models/{TABLE}-scaler")
+    model.stage().write().overwrite().save(f"{ws.root}/models/{TABLE}-scaler")
     return scaled
 
 

@@ -26,6 +26,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tableprep.functions import cells as C
+from tableprep.functions.columns import OUTLIER_FLAG
 from tableprep.session import cut_lineage
 
 HEADER = "header"
@@ -341,4 +342,4 @@ def typed_table_of_file(spark: SparkSession, rows_path: str, schemas: DataFrame,
     rows = spark.read.parquet(rows_path).where(F.col("file_id") == file_id)
     cols = [F.col("cells")[r["col_index"]][typed_field(r["type"])].cast(spark_type(r["type"])).alias(r["col_name"])
             for r in schema]
-    return rows.select(*cols)
+    return rows.select(*cols, *[c for c in rows.columns if c == OUTLIER_FLAG])

@@ -33,7 +33,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tableprep.functions.columns import q
+from tableprep.functions.columns import OUTLIER_FLAG, q
 
 VERSIONS_SCHEMA = T.StructType([
     T.StructField("dataset", T.StringType()),
@@ -258,7 +258,8 @@ class Workspace:
                              detail: str = "") -> DataFrame:
         """Write version ``version`` of many uploaded files in one job.
 
-        ``records``: file_id, line_no, cells (typed structs).  ``entries``:
+        ``records``: file_id, line_no, cells (typed structs) and, if they are
+        flagged, ``is_outlier``, which the loaded table then has too.  ``entries``:
         file_id, dataset, columns and, with ``action``, rows_before (one row
         per file).  Records are range-partitioned by (file_id, line_no), so a
         file holding a large share of all records is spread over many tasks
@@ -272,7 +273,8 @@ class Workspace:
         batch = f"v{version}-{uuid.uuid4().hex[:8]}"
         path = self._path(f"uploads/{batch}")
         self._written.add(path)
-        (records.select("file_id", "line_no", "cells", F.lit(batch).alias("batch"))
+        flag = [c for c in records.columns if c == OUTLIER_FLAG]
+        (records.select("file_id", "line_no", "cells", *flag, F.lit(batch).alias("batch"))
          .repartitionByRange("file_id", "line_no").sortWithinPartitions("file_id", "line_no")
          .write.mode("errorifexists").parquet(path))
         counts = self.spark.read.parquet(path).groupBy("file_id").agg(F.count(F.lit(1)).alias("rows"))

@@ -2,7 +2,9 @@ import datetime as dt
 import math
 
 import numpy as np
-from pyspark.ml.linalg import SparseVector
+import pytest
+from pyspark.ml.feature import StandardScaler
+from pyspark.ml.linalg import SparseVector, Vectors
 
 from tableprep.operators import features
 from tableprep.sources.tables import CSV_LINES_SCHEMA
@@ -65,6 +67,22 @@ def test_hash_and_scale(spark):
     assert math.isclose(model.std.toArray().max(), std.max())
 
 
+def test_scaling_equals_standard_scaler(spark):
+    vectors = [Vectors.sparse(8, {0: 1.5, 3: 1e9}), Vectors.sparse(8, {3: 1e9 + 1, 5: float("nan")}),
+               Vectors.sparse(8, {0: -2.0, 3: 1e9 + 2}), Vectors.sparse(8, {}), Vectors.sparse(8, {6: 0.0})]
+    for rows in (vectors, vectors[:3], vectors[:1], vectors[3:4]):
+        df = spark.createDataFrame([(i, v) for i, v in enumerate(rows)], ["i", "features"])
+        scaled, _ = features.scale_features(df)
+        want = StandardScaler(inputCol="features", outputCol="scaled").fit(df).transform(df)
+        for a, b in zip(scaled.orderBy("i").collect(), want.orderBy("i").collect()):
+            assert np.allclose(a["scaled"].toArray(), b["scaled"].toArray(), rtol=1e-6, equal_nan=True)
+
+
+def test_names_with_a_dot_are_refused(spark):
+    with pytest.raises(ValueError, match="a.b"):
+        features.hash_features(spark.createDataFrame([(1,)], "`a.b` int"))
+
+
 def test_stream_profile_equals_batch_after_restart(spark, tmp_path):
     from tableprep.plans.uploads import upload_profiles
     from tableprep.sources.uploads import Uploads

@@ -2,8 +2,8 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from tableprep.operators import profile
-from tableprep.plans.uploads import prepare_uploads, register_uploads
+from tableprep.operators import outliers, profile
+from tableprep.plans.uploads import freeze_cleaned, prepare_uploads, register_uploads, report_outliers
 from tableprep.sources.tables import CSV_FILES_SCHEMA, CSV_LINES_SCHEMA
 from tableprep.sources.uploads import Uploads
 from tests.compare import normalise
@@ -51,6 +51,36 @@ def test_prepare_versions_and_rerun(spark, workspace):
     assert workspace.load("My Scores_7_1_prerocessing", 0).count() == 6
 
 
+def test_outlier_report_lists_values_and_flags_records(spark, workspace):
+    u, files = _inputs(spark)
+    found = report_outliers(workspace, u, files).collect()
+    assert [tuple(r) for r in found] == [(7, 5, 2, "score", 1000.0, 2.0, 3.0, 0.5, 4.5)]
+    table = workspace.load("My Scores_7_1_prerocessing")
+    assert table.columns == ["id", "name", "score", "day", "is_outlier"]
+    assert {(r["id"], r["is_outlier"]) for r in table.collect()} == {
+        (1, False), (2, False), (3, True), (4, False), (5, False)}
+    assert table.count() == 6 and workspace.load("pairs_8_1_prerocessing").where("is_outlier").count() == 0
+
+
+def test_infinite_quartiles_leave_nothing_outside(spark):
+    df = spark.createDataFrame([(float("inf"),)] * 5 + [(1.0,)], "x double")
+    assert outliers.outlier_rows(df).count() == 0
+    assert outliers.outlier_share(df).where("feature = 'x'").first()["flagged"] == 0
+
+
+def test_frozen_profile_of_the_cleaned_table(spark, workspace):
+    u, files = _inputs(spark)
+    tags = spark.createDataFrame([(1, 1, 7, "score", "label", T0), (2, 2, 7, "id", "id", T0 + dt.timedelta(days=1))],
+                                 "tag_id bigint, session_id bigint, file_id bigint, feature string, usage string, "
+                                 "tagged_at timestamp_ntz")
+    frozen = {r["feature"]: r for r in freeze_cleaned(workspace, u, files, tags).collect()}
+    assert {f: (r["unique"], r["count"], r["usage"], r["samples"]) for f, r in frozen.items()} == {
+        "id": (4, 4, "id", 4), "name": (4, 4, "", 4), "score": (4, 3, "", 4), "day": (4, 4, "", 4)}
+    assert (frozen["score"]["median"], frozen["score"]["max"], frozen["score"]["missing"]) == (2.5, "3.0", "25.0000")
+    stored = workspace.profile_of("My Scores_7_1_prerocessing")
+    assert {r["feature"]: r["usage"] for r in stored.collect()}["id"] == "id"
+
+
 def test_freeze_of_untouched_table_equals_profile_but_usage(spark):
     df = spark.createDataFrame([(1, "a", 2.0), (2, None, float("nan")), (2, "b", 1.0)], "i int, s string, d double")
     base = profile.profile(df)
