@@ -17,6 +17,7 @@ from tableprep.functions import cells as C
 from tableprep.functions.columns import OUTLIER_FLAG
 from tableprep.operators.cell_profile import UPLOAD_PROFILE_COLUMNS, cell_profile, logical_types, numeric_value
 from tableprep.operators.quantiles import grouped_exact_quantiles
+from tableprep.plans.records import file_id_of
 from tableprep.session import cut_lineage, run_folder, scratch_folder
 from tableprep.sources.tables import read_table
 from tableprep.sources.uploads import HEADER, NO_HEADER, VOTE, Uploads, typed_records, with_column_facts
@@ -486,3 +487,41 @@ def freeze_cleaned_upload(spark, data_dir):
     """Frozen profiles of all tagged uploads after cleaning."""
     return freeze_cleaned(_fresh(spark, "freeze-cleaned"), _staged(spark, data_dir),
                           read_table(spark, data_dir, "csv_files"), read_table(spark, data_dir, "usage_tags"))
+
+
+def replay_actions(ws: Workspace, u: Uploads, files: DataFrame, log: DataFrame) -> DataFrame:
+    """Rebuild cleaned working tables by repeating the logged actions.
+
+    ``log(monitor_id, file_id, action)`` holds each file's actions in the order
+    of ``monitor_id``; action n leads to version n of the file's table.  The
+    same step of all files runs as one job, over the files that get that far.
+    Unknown actions change nothing.  Returns monitor_id, file_id, step, action,
+    rows_before and rows_after; the audit trail gets no new records.
+    """
+    register_uploads(ws, u, files)
+    loaded = ws.live_datasets().where("version = 0 and file_id is not null").select("file_id")
+    order = Window.partitionBy("file_id").orderBy("monitor_id", "action")
+    steps = _materialise(ws, log.join(loaded, "file_id", "left_semi").select(
+        "monitor_id", "file_id", F.row_number().over(order).alias("step"), "action"), "steps")
+    schemas = ws.upload_schemas()
+    for step in range(1, (steps.agg(F.max("step")).first()[0] or 0) + 1):
+        actions = steps.where(F.col("step") == step).select("file_id", F.coalesce("action", F.lit("")).alias("action"))
+        todo = _materialise(ws, _pending(ws, step - 1, step).join(actions, "file_id"), f"step-{step}")
+        before = ws.upload_records(step - 1)
+        repeated, fenced, other = (
+            before.join(todo.where(which).select("file_id"), "file_id", "left_semi")
+            for which in ("action = 'dropduplicate'", "action = 'dropOutliers'",
+                          "action not in ('dropduplicate', 'dropOutliers')"))
+        after = (repeated.groupBy("file_id", "cells").agg(F.min("line_no").alias("line_no"))
+                 .unionByName(drop_outlier_records(fenced, schemas)).unionByName(other))
+        ws.write_upload_version(step, after, todo)
+    rows = ws.live_datasets().where("file_id is not null").select("file_id", F.col("version").alias("step"), "rows")
+    before = rows.select("file_id", (F.col("step") + 1).alias("step"), F.col("rows").alias("rows_before"))
+    return (steps.join(before, ["file_id", "step"]).join(rows.withColumnRenamed("rows", "rows_after"), ["file_id", "step"])
+            .select("monitor_id", "file_id", "step", "action", "rows_before", "rows_after"))
+
+
+def replay_audit_log(spark, data_dir):
+    """Every upload's cleaning repeated from its raw lines, as the audit log tells."""
+    log = read_table(spark, data_dir, "audit_log").withColumn("file_id", file_id_of(F.col("csvfileid")))
+    return replay_actions(_fresh(spark, "replay"), _staged(spark, data_dir), read_table(spark, data_dir, "csv_files"), log)

@@ -92,6 +92,7 @@ class Workspace:
         self.spark = spark
         self.root = root.rstrip("/")
         self._written: set[str] = set()
+        self._named: set[str] = set()
 
     # ----- storage helpers -------------------------------------------------
     def _path(self, name: str) -> str:
@@ -179,6 +180,17 @@ class Workspace:
         from tableprep.sources.uploads import typed_table_of_file
         return typed_table_of_file(self.spark, e["path"], self.upload_schemas(), e["file_id"])
 
+    def name_in_sql(self, dataset: str) -> None:
+        """Let this session's SQL read the dataset's current version under its
+        name, written in backticks when it holds spaces or dots.  The name
+        follows later commits and ends with a drop through this object.  SQL
+        ignores the case of names, so of two that differ in case only one can
+        be used."""
+        if any(n != dataset and n.lower() == dataset.lower() for n in self._named):
+            raise ValueError(f"a table whose name differs from {dataset!r} only in case is already named")
+        self.load(dataset).createOrReplaceTempView("`" + dataset.replace("`", "``") + "`")
+        self._named.add(dataset)
+
     def _write_version(self, dataset: str, df: DataFrame, version: int) -> str:
         path = self._path(f"data/{dataset_key(dataset)}/v{version}-{uuid.uuid4().hex[:8]}")
         self._written.add(path)
@@ -229,6 +241,8 @@ class Workspace:
             self.audit(dataset, current, version, action, detail, before["rows"], rows_after)
         self._append_meta("_versions", [(dataset, version, "table", path, None, rows_after,
                                           len(ordered), self._now())], VERSIONS_SCHEMA)
+        if dataset in self._named:
+            self.name_in_sql(dataset)
         return version
 
     def drop(self, dataset: str) -> tuple[int, bool]:
@@ -243,6 +257,9 @@ class Workspace:
             return 0, False
         self._append_meta("_versions", [(dataset, -1, "dropped", None, None, None, None, self._now())],
                           VERSIONS_SCHEMA)
+        if dataset in self._named:
+            self.spark.catalog.dropTempView(dataset)
+            self._named.discard(dataset)
         for r in live:
             if r["layout"] == "table":
                 self._delete_own(r["path"])

@@ -1,9 +1,10 @@
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
 from tableprep.operators import outliers, profile
-from tableprep.plans.uploads import freeze_cleaned, prepare_uploads, register_uploads, report_outliers
+from tableprep.plans.uploads import freeze_cleaned, prepare_uploads, register_uploads, replay_actions, report_outliers
 from tableprep.sources.tables import CSV_FILES_SCHEMA, CSV_LINES_SCHEMA
 from tableprep.sources.uploads import Uploads
 from tests.compare import normalise
@@ -88,3 +89,28 @@ def test_freeze_of_untouched_table_equals_profile_but_usage(spark):
     frozen = profile.freeze_profile(df, base, tags)
     strip = [c for c in base.columns if c != "usage"]
     assert normalise(frozen.select(*strip).collect()) == normalise(base.select(*strip).collect())
+
+
+def test_replayed_actions_give_row_counts(spark, workspace):
+    u, files = _inputs(spark)
+    log = spark.createDataFrame([(5, 7, "dropOutliers"), (2, 7, "dropduplicate"), (9, 7, "dropduplicate"), (3, 8, "other"),
+                                 (4, 99, "dropduplicate")], "monitor_id bigint, file_id bigint, action string")
+    assert {tuple(r) for r in replay_actions(workspace, u, files, log).collect()} == {
+        (2, 7, 1, "dropduplicate", 6, 5), (5, 7, 2, "dropOutliers", 5, 4), (9, 7, 3, "dropduplicate", 4, 4),
+        (3, 8, 1, "other", 2, 2)}
+    assert workspace.load("My Scores_7_1_prerocessing").count() == 4 and workspace.history().count() == 0
+
+
+def test_names_in_sql_follow_the_current_version(spark, workspace):
+    name = "My table v1.2"
+    workspace.create(name, spark.range(5))
+    workspace.name_in_sql(name)
+    assert spark.table(f"`{name}`").count() == 5
+    workspace.commit(name, spark.range(3))
+    assert spark.sql(f"select count(*) from `{name}`").first()[0] == 3
+    assert name.lower() in [t.name.lower() for t in spark.catalog.listTables()]
+    workspace.create(name.upper(), spark.range(2))
+    with pytest.raises(ValueError, match="case"):
+        workspace.name_in_sql(name.upper())
+    workspace.drop(name)
+    assert name.lower() not in [t.name.lower() for t in spark.catalog.listTables()]
