@@ -11,9 +11,9 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.ml.feature import ElementwiseProduct, FeatureHasher
-from pyspark.ml.linalg import DenseVector
-from pyspark.sql import DataFrame
+from pyspark.ml.feature import ElementwiseProduct, FeatureHasher, HashingTF
+from pyspark.ml.linalg import DenseVector, VectorUDT
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -76,15 +76,23 @@ def slot_deviations(df: DataFrame, input_col: str = "features") -> DataFrame:
     Only the entries that rows hold are aggregated, keyed by slot and combined
     in each task; the absent ones are then counted in as zeros.
     """
-    # a sparse vector reads "(size,[slots],[values])"
-    parts = F.split(F.regexp_extract(q(input_col).cast("string"), r"^\(\d+,\[(.*)\]\)$", 1), r"\],\[")
+    parts = _slots_and_values(q(input_col))
     entries = df.select(F.explode(F.arrays_zip(F.split(parts[0], ",").alias("slot"),
                                                F.split(F.get(parts, 1), ",").alias("value"))).alias("e")) \
         .where("e.slot <> ''").select(F.col("e.slot").cast("int").alias("slot"), F.col("e.value").cast("double").alias("x"))
-    rows = df.count()
+    return entries.groupBy("slot").agg(_deviation(F.lit(df.count())).alias("std"))
+
+
+def _slots_and_values(vector: Column) -> Column:
+    """A sparse vector reads "(size,[slots],[values])"."""
+    return F.split(F.regexp_extract(vector.cast("string"), r"^\(\d+,\[(.*)\]\)$", 1), r"\],\[")
+
+
+def _deviation(rows: Column) -> Column:
+    """Sample standard deviation of ``x`` over ``rows`` rows, absent ones as zeros."""
     held, mean = F.count("x"), F.avg("x")
-    squares = F.var_pop("x") * held + mean * mean * held * (rows - held) / F.lit(max(rows, 1))
-    return entries.groupBy("slot").agg(F.sqrt(squares / F.lit(max(rows - 1, 1))).alias("std"))
+    squares = F.var_pop("x") * held + mean * mean * held * (rows - held) / F.greatest(rows, F.lit(1))
+    return F.sqrt(squares / F.greatest(rows - 1, F.lit(1)))
 
 
 def fit_scaler(df: DataFrame, input_col: str = "features", output_col: str = "scaled") -> SlotScale:
@@ -108,3 +116,50 @@ def scale_features(df: DataFrame, model: SlotScale | None = None,
     """
     model = model or fit_scaler(df, input_col, output_col)
     return model.transform(df), model
+
+
+# ----- many files at once -----------------------------------------------------------
+def hash_cells(cells: DataFrame, num_features: int = NUM_FEATURES) -> DataFrame:
+    """The entries of every record's feature vector, for many files at once.
+
+    ``cells(file_id, line_no, col_name, number, text)`` has one row per record
+    and column: ``number`` is set for numeric cells, ``text`` for text and
+    boolean ones, neither for a cell that adds nothing.  Slots are those of
+    :func:`hash_features`, whatever the columns are called.  Returns file_id,
+    line_no, slot, x; cells that add nothing leave one row with a null slot, so
+    that no record is lost.
+    """
+    term = F.when(F.col("number").isNotNull(), F.col("col_name")).otherwise(F.concat("col_name", F.lit("="), "text"))
+    terms = cells.withColumn("terms", F.array_compact(F.array(term)))
+    hashed = HashingTF(inputCol="terms", outputCol="hashed", numFeatures=num_features).transform(terms)
+    return (hashed.select("file_id", "line_no", _slots_and_values(F.col("hashed"))[0].try_cast("int").alias("slot"),
+                          F.coalesce("number", F.lit(1.0)).alias("x"))
+            .groupBy("file_id", "line_no", "slot").agg(F.sum("x").alias("x")))
+
+
+def file_scales(entries: DataFrame, rows: DataFrame) -> DataFrame:
+    """``(file_id, slot, std)``: each file's own spread in the slots that it
+    fills; ``rows(file_id, samples)`` tells how many records a file has."""
+    held = entries.where("slot is not null").join(rows.select("file_id", "samples"), "file_id")
+    return held.groupBy("file_id", "slot").agg(_deviation(F.first("samples")).alias("std"))
+
+
+def file_vectors(entries: DataFrame, scales: DataFrame, num_features: int = NUM_FEATURES) -> DataFrame:
+    """Entries put together as ``(file_id, line_no, features, scaled)``.
+
+    A slot without spread, or without a fitted one, scales to 0.0.
+    """
+    scaled = F.when(F.coalesce("std", F.lit(0.0)) == 0, 0.0).otherwise(F.col("x") / F.col("std"))
+    entry = F.when(F.col("slot").isNotNull(), F.struct("slot", "x", scaled.alias("scaled")))
+    records = (entries.join(scales, ["file_id", "slot"], "left").groupBy("file_id", "line_no")
+               .agg(F.sort_array(F.collect_list(entry)).alias("e")))
+    return records.select("file_id", "line_no", _sparse(num_features, F.col("e.slot"), F.col("e.x")).alias("features"),
+                          _sparse(num_features, F.col("e.slot"), F.col("e.scaled")).alias("scaled"))
+
+
+def _sparse(size: int, slots: Column, values: Column) -> Column:
+    """A sparse vector; Spark makes one out of columns only by reading its fields."""
+    fields = F.struct(F.lit(0).cast("tinyint").alias("type"), F.lit(size).alias("size"), slots.alias("indices"),
+                      values.alias("values"))
+    vector = T.StructType([T.StructField("v", VectorUDT())])
+    return F.from_json(F.to_json(F.struct(fields.alias("v"))), vector)["v"]

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from tableprep.functions import cells as C
 from tableprep.functions.columns import OUTLIER_FLAG
 from tableprep.operators.cell_profile import UPLOAD_PROFILE_COLUMNS, cell_profile, logical_types, numeric_value
+from tableprep.operators.features import file_scales, file_vectors, hash_cells
 from tableprep.operators.quantiles import grouped_exact_quantiles
 from tableprep.plans.records import file_id_of
 from tableprep.session import cut_lineage, run_folder, scratch_folder
@@ -404,6 +405,28 @@ def outlier_report_upload(spark, data_dir):
                            read_table(spark, data_dir, "csv_files"))
 
 
+def hash_and_scale_records(ws: Workspace, u: Uploads, files: DataFrame) -> DataFrame:
+    """Feature vectors of every record of every file: file_id, line_no,
+    features and scaled, which is scaled by the file's own spread.
+
+    The spreads are kept in the workspace, to scale records that come later.
+    """
+    typed = u.typed_cells().join(files.select("file_id").distinct(), "file_id", "left_semi")
+    hashed = F.col("col_name") != OUTLIER_FLAG
+    text = F.coalesce("typed.str", F.col("typed.bool").cast("string"))
+    entries = cut_lineage(hash_cells(typed.select(
+        "file_id", "line_no", "col_name", F.when(hashed, numeric_value(F.col("typed"))).alias("number"),
+        F.when(hashed, text).alias("text"))), "vector-entries")
+    scales = _materialise(ws, file_scales(entries, u.shapes()), "slot-scales")
+    return file_vectors(entries, scales)
+
+
+def hash_and_scale_upload(spark, data_dir):
+    """Feature page of every uploaded file."""
+    return hash_and_scale_records(_fresh(spark, "hash-and-scale"), _staged(spark, data_dir),
+                                  read_table(spark, data_dir, "csv_files"))
+
+
 def _typed_cells_of(records: DataFrame, schemas: DataFrame) -> DataFrame:
     cells = records.select("file_id", "line_no", F.posexplode("cells").alias("col_index", "typed"))
     return cells.join(schemas.select("file_id", "col_index", "col_name", "type"), ["file_id", "col_index"])

@@ -11,17 +11,21 @@ aggregation over the file; only one small row reaches the driver.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tableprep.functions import cells as C
+from tableprep.functions.columns import q
 
 _FLAGS = ("int", "bigint", "decimal", "double", "boolean", "date", "timestamp")
 
 
 def header_vote(spark: SparkSession, path: str, sep: str = ",") -> int:
     """The header vote of a file read as text cells (see module doc)."""
-    raw = spark.read.csv(path, header=False, inferSchema=False, sep=sep)
+    raw = spark.read.csv(path, header=False, inferSchema=False, sep=sep, escape='"')
     cols = raw.columns
     if not cols:
         return 0
@@ -61,11 +65,29 @@ def read_csv(spark: SparkSession, path: str, header: bool | str = True, sep: str
              schema=None) -> DataFrame:
     """Load comma-separated text with inferred (or given) column types.
 
-    ``header=True``: the first line names the columns; ``False``: columns are
-    ``_c0, _c1, ...``; ``"auto"``: decided by :func:`header_vote`.
+    ``header=True``: the first line of every file names the columns; ``False``:
+    columns are ``_c0, _c1, ...``; ``"auto"``: decided by :func:`header_vote`.
+    A given ``schema`` names and types the columns by their position.  Quotes
+    inside quoted cells are doubled.  Texts lose blanks at both ends, and empty
+    ones are null.
     """
     if header == "auto":
         header = header_vote(spark, path, sep) > 0
-    reader = spark.read.option("header", bool(header)).option("sep", sep)
+    reader = spark.read.option("header", bool(header)).option("sep", sep).option("escape", '"')
     reader = reader.schema(schema) if schema is not None else reader.option("inferSchema", True)
-    return reader.csv(path)
+    df = reader.csv(path)
+    return df.select(*[F.nullif(F.trim(q(f.name)), F.lit("")).alias(f.name) if f.dataType == T.StringType() else q(f.name)
+                       for f in df.schema])
+
+
+def read_csv_folders(spark: SparkSession, folders: list[str], schema: T.StructType, sep: str = ",") -> DataFrame:
+    """The records of several folders with the same columns.
+
+    Whether files begin with a header line is decided once for each folder, from
+    its content, and told in ``has_header``.
+    """
+    found = []
+    for folder in folders:
+        header = header_vote(spark, folder, sep) > 0
+        found.append(read_csv(spark, folder, header, sep, schema).select(F.lit(header).alias("has_header"), "*"))
+    return reduce(DataFrame.unionByName, found)

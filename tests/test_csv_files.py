@@ -1,7 +1,7 @@
 import datetime as dt
 
 from tableprep.operators import profile
-from tableprep.sources.csv_files import header_vote, read_csv
+from tableprep.sources.csv_files import header_vote, read_csv, read_csv_folders
 
 
 def _write(tmp_path, name, text):
@@ -49,3 +49,15 @@ def test_folder_of_files_with_one_header_each(spark, tmp_path):
     (folder / "b.csv").write_text("x,y\n3,r\n")
     df = read_csv(spark, str(folder), header="auto")
     assert df.columns == ["x", "y"] and df.count() == 3
+
+
+def test_folders_decide_their_headers_apart(spark, tmp_path):
+    body = ['1,"say ""hi"", then\\",2024-01-01 10:00:00.25', "2,  ,"]
+    for name, first in (("named", ["n,t,at"]), ("bare", [])):
+        (tmp_path / name).mkdir()
+        for i, line in enumerate(body):
+            _write(tmp_path / name, f"{i}.csv", "\n".join([*first, line, ""]))
+    found = read_csv_folders(spark, [str(tmp_path / "named"), str(tmp_path / "bare")], spark.createDataFrame(
+        [], "n int, t string, at timestamp_ntz").schema).collect()
+    values = [(1, 'say "hi", then\\', dt.datetime(2024, 1, 1, 10, 0, 0, 250_000)), (2, None, None)]
+    assert sorted(map(tuple, found), key=lambda r: r[:2]) == [(h, *v) for h in (False, True) for v in values]

@@ -1,10 +1,12 @@
 import datetime as dt
+import math
 
 import pytest
 from pyspark.sql import functions as F
 
-from tableprep.operators import outliers, profile
-from tableprep.plans.uploads import freeze_cleaned, prepare_uploads, register_uploads, replay_actions, report_outliers
+from tableprep.operators import features, outliers, profile
+from tableprep.plans.uploads import (freeze_cleaned, hash_and_scale_records, prepare_uploads, register_uploads, replay_actions,
+                                     report_outliers)
 from tableprep.sources.tables import CSV_FILES_SCHEMA, CSV_LINES_SCHEMA
 from tableprep.sources.uploads import Uploads
 from tests.compare import normalise
@@ -63,6 +65,36 @@ def test_outlier_report_lists_values_and_flags_records(spark, workspace):
     assert table.count() == 6 and workspace.load("pairs_8_1_prerocessing").where("is_outlier").count() == 0
 
 
+def test_vectors_of_uploads_equal_those_of_each_table(spark, workspace):
+    u, files = _inputs(spark)
+    found = {(r["file_id"], r["line_no"]): r for r in hash_and_scale_records(workspace, u, files).collect()}
+    assert len(found) == 8
+    register_uploads(workspace, u, files)
+    for file_id, name in ((7, "My Scores_7_1_prerocessing"), (8, "pairs_8_1_prerocessing")):
+        hashed = features.hash_features(workspace.load(name))
+        rows = features.scale_features(hashed)[0].select(hashed.columns[0], "features", "scaled").collect()
+        first = 2 if file_id == 7 else 1
+        expected = sorted((r for r in rows), key=lambda r: r[0])
+        for line_no, want in enumerate(expected, start=first):
+            got = found[file_id, line_no]
+            assert got["features"] == want["features"]
+            assert got["scaled"].toArray() == pytest.approx(want["scaled"].toArray())
+
+
+def test_vectors_of_odd_uploads(spark, workspace):
+    lines = spark.createDataFrame([(1, i, line, T0) for i, line in enumerate(["a.b,d", "1,2024-01-01", "NaN,", ",2024-01-02"])]
+                                  + [(2, 5, "2024-01-01", T0), (3, 1, "7,true", T0)], CSV_LINES_SCHEMA)
+    files = spark.createDataFrame([(i, 1, "f.csv", None, T0, 1) for i in (1, 2, 3)], CSV_FILES_SCHEMA)
+    got = {(r["file_id"], r["line_no"]): r for r in hash_and_scale_records(workspace, Uploads(lines), files).collect()}
+    filled = {k: (list(r["features"].values), list(r["scaled"].values)) for k, r in got.items()}
+    assert set(filled) == {(1, 1), (1, 2), (1, 3), (2, 5), (3, 1)}
+    assert filled[1, 1][0] == [1.0] and all(map(math.isnan, (*filled[1, 1][1], *filled[1, 2][0])))
+    assert filled[1, 3] == filled[2, 5] == ([], [])          # dates and missing cells add nothing
+    assert sorted(filled[3, 1][0]) == [1.0, 7.0] and filled[3, 1][1] == [0.0, 0.0]   # a single record has no spread
+    none = hash_and_scale_records(workspace, Uploads(lines.limit(0)), files)
+    assert none.count() == 0 and none.columns == ["file_id", "line_no", "features", "scaled"]
+
+
 def test_infinite_quartiles_leave_nothing_outside(spark):
     df = spark.createDataFrame([(float("inf"),)] * 5 + [(1.0,)], "x double")
     assert outliers.outlier_rows(df).count() == 0
