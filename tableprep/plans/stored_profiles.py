@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tableprep.functions.literals import parse_profile
+from tableprep.session import scratch_folder
 from tableprep.sources.tables import read_table
 
 PARSED_FIELDS = ["feature", "type", "unique", "missing", "count", "mean", "stddev", "min", "max",
@@ -63,12 +64,16 @@ def profile_drift(spark, data_dir):
     """
     from pyspark.sql import Window
 
-    from tableprep.plans.uploads import _staged, upload_profiles
-    stored_all = cached_profiles(read_table(spark, data_dir, "saved_profiles"))
+    from tableprep.plans.uploads import upload_counts
+    from tableprep.sources.uploads import Uploads, with_file_facts
+    saved = read_table(spark, data_dir, "saved_profiles")
+    lines = with_file_facts(read_table(spark, data_dir, "csv_lines"), saved.select("file_id").distinct())
+    uploads = Uploads(lines).stage(scratch_folder(spark, "profiled-uploads"))
+    stored_all = cached_profiles(saved)
     stored = (stored_all.groupBy("file_id", "feature")
               .agg(F.min_by(F.struct("unique", "missing", "type"), "position").alias("s"),
                    F.max("samples").alias("ss"), F.bool_and("ok").alias("s_ok")))
-    fresh = (upload_profiles(_staged(spark, data_dir))
+    fresh = (upload_counts(uploads)
              .groupBy("file_id", "feature")
              .agg(F.min_by(F.struct("unique", "missing", "type"), "col_index").alias("f"),
                   F.max("samples").alias("fs")))

@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 
 from tableprep.functions import cells as C
 from tableprep.functions.columns import OUTLIER_FLAG
-from tableprep.operators.cell_profile import UPLOAD_PROFILE_COLUMNS, cell_profile, logical_types, numeric_value
+from tableprep.operators.cell_profile import (UPLOAD_PROFILE_COLUMNS, cell_profile, column_counts, logical_types,
+                                               numeric_value)
 from tableprep.operators.features import file_scales, file_vectors, hash_cells
 from tableprep.operators.quantiles import grouped_exact_quantiles
 from tableprep.plans.records import file_id_of
@@ -188,10 +189,14 @@ def upload_profiles(u: Uploads) -> DataFrame:
     return cell_profile(typed, _shapes_all(u))
 
 
+def upload_counts(u: Uploads) -> DataFrame:
+    """Type, distinct count and missing share of every file and column."""
+    return column_counts(cut_lineage(u.typed_cells(), "typed-cells"), _shapes_all(u))
+
+
 def unique_count_headerless(spark, data_dir):
     u = _uploads(spark, data_dir)
-    prof = upload_profiles(u)
-    return (prof.join(u.votes.select("file_id", "has_header"), "file_id")
+    return (upload_counts(u).join(u.votes.select("file_id", "has_header"), "file_id")
             .select("file_id", "col_index", "feature", "unique", "has_header"))
 
 
