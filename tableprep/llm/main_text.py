@@ -132,8 +132,8 @@ def repeated_runs(streams: DataFrame, run: int, pages: int) -> DataFrame:
     """``(page, place)`` of every token in a repeated substring.
 
     ``streams(host, page, content, kind, tokens)`` has the host's token
-    streams; ``content`` identifies a page's text, so that copies of one page
-    count once.  A substring counts from ``run`` tokens on ``pages`` distinct
+    streams; ``content`` identifies a page's whole text, article included, so
+    that copies of one page count once.  A substring counts from ``run`` tokens on ``pages`` distinct
     pages.  Only tokens of kind ``OPEN`` are returned.
     """
     starts = F.sequence(F.lit(0), F.size("tokens") - run)
@@ -162,13 +162,15 @@ def main_text(pages: DataFrame, key: str = "page_id", url: str = "url", html: st
         .withColumn("page", F.monotonically_increasing_id())
         .withColumn("article", F.array_join(F.filter("blocks", lambda b: b["kind"] == ARTICLE)["text"], " "))
         .withColumn("others", F.filter("blocks", lambda b: b["kind"] != ARTICLE))
+        # pages of one template differ in their articles alone
+        .withColumn("content", F.xxhash64("blocks"))
         .withColumn("open", F.exists("blocks", lambda b: b["kind"] == OPEN))
         # the whole list is only needed where an open block is to be put in its place
         .withColumn("blocks", F.when(F.col("open"), F.col("blocks")))
         .withColumn("article", F.when(~F.col("open"), F.col("article"))), "parsed-pages")
     settled = parsed.where(~F.col("open")).select("page_id", "url", F.col("article").alias("text"))
     unsettled = parsed.where("open")
-    streams = (parsed.select("page", host_of(F.col("url")).alias("host"), F.xxhash64("others").alias("content"),
+    streams = (parsed.select("page", host_of(F.col("url")).alias("host"), "content",
                              F.posexplode("others").alias("i", "b"), "others")
                .select("page", "host", "content", "b.kind", F.split("b.text", " ").alias("tokens"),
                        _tokens_before("others", F.col("i")).alias("first")))

@@ -46,6 +46,16 @@ def test_main_text(spark):
     assert main_text.main_text(spark.createDataFrame([], PAGES)).count() == 0
 
 
+def test_notice_around_different_articles(spark):
+    notice = "<div>all rights of this made up site are kept by us</div>"
+    pages = [(i, f"http://a.net/{i}", f"<article>story {i}</article>{notice}") for i in range(3)]
+    copies = [(i, f"http://b.net/{i}", f"<article>one story</article>{notice}") for i in range(3, 6)]
+    got = {r["page_id"]: r["text"] for r in main_text.main_text(spark.createDataFrame(pages + copies, PAGES)).collect()}
+    assert [got[i] for i in range(3)] == ["story 0", "story 1", "story 2"]
+    # copies of one page repeat nothing
+    assert {got[i] for i in range(3, 6)} == {"one story all rights of this made up site are kept by us"}
+
+
 def test_quality_on_documents_without_labels(spark):
     rnd = random.Random(1)
     words = ["".join(rnd.choice("abcdefgh") for _ in range(rnd.randint(2, 8))) for _ in range(300)]
