@@ -2,10 +2,10 @@
 
 Markup settles most of a page: text inside the declared article is kept, text
 in menus, footers, adverts and the like is dropped.  What stands elsewhere is
-decided by a host's suffix array: all token streams of the host are taken
-together, suffixes that start alike on several distinct pages reveal long
-repeated substrings, and text covered by them is boilerplate.  Only the unique
-runs stay.
+decided by a host's suffix array: each page gives one token stream, all that
+stands outside its article, across the borders of blocks.  Suffixes that start
+alike on distinct pages of the host reveal long repeated substrings, and text
+covered by them is boilerplate.  Only the unique runs stay.
 
 A repeated substring of at least ``run`` tokens is found as soon as suffixes
 are ordered by their first ``run`` tokens; ordering them further would change
@@ -21,7 +21,7 @@ from collections.abc import Iterator
 from html.parser import HTMLParser
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tableprep.llm.url_rules import host_of
@@ -131,24 +131,26 @@ def _blocks_of(pages: pd.Series) -> pd.Series:
 def repeated_runs(streams: DataFrame, run: int, pages: int) -> DataFrame:
     """``(page, place)`` of every token in a repeated substring.
 
-    ``streams(host, page, content, kind, tokens)`` has the host's token
-    streams; ``content`` identifies a page's whole text, article included, so
-    that copies of one page count once.  A substring counts from ``run`` tokens on ``pages`` distinct
-    pages.  Only tokens of kind ``OPEN`` are returned.
+    ``streams(host, page, content, open, tokens)`` has one token stream for
+    each page; ``content`` identifies a page's whole text, article included, so
+    that copies of one page count once.  A substring counts from ``run`` tokens
+    on ``pages`` distinct pages; a shorter stream counts as a whole.  Only
+    places of pages marked ``open`` are returned.
     """
-    starts = F.sequence(F.lit(0), F.size("tokens") - run)
-    suffixes = streams.where(F.size("tokens") >= run).select(
-        "host", "page", "content", "kind", "first", F.explode(starts).alias("at"), "tokens") \
-        .withColumn("beginning", F.xxhash64("host", F.slice("tokens", F.col("at") + 1, run)))
+    starts = F.sequence(F.lit(0), F.greatest(F.size("tokens") - run, F.lit(0)))
+    # hashed before they become rows, so that no row carries the whole stream
+    beginnings = F.transform(starts, lambda at: F.xxhash64("host", F.slice("tokens", at + 1, run)))
+    suffixes = streams.select("page", "content", "open", F.least(F.size("tokens"), F.lit(run)).alias("length"),
+                              F.posexplode(beginnings).alias("at", "beginning"))
     common = (suffixes.groupBy("beginning", "content").agg(F.lit(1).alias("one")).groupBy("beginning").count()
               .where(F.col("count") >= pages).select("beginning"))
-    covered = suffixes.where(F.col("kind") == OPEN).join(common, "beginning", "left_semi")
-    return covered.select("page", F.explode(F.sequence(F.col("first") + F.col("at"), F.col("first") + F.col("at")
-                                                       + (run - 1))).alias("place")).distinct()
+    covered = suffixes.where("open").join(common, "beginning", "left_semi")
+    return covered.select("page", F.explode(F.sequence(F.col("at"), F.col("at") + F.col("length") - 1))
+                          .alias("place")).distinct()
 
 
 def main_text(pages: DataFrame, key: str = "page_id", url: str = "url", html: str = "html", run: int = 6,
-              min_pages: int = 3) -> DataFrame:
+              min_pages: int = 2) -> DataFrame:
     """``(page_id, url, text)`` for every row of ``pages``.
 
     The article's blocks are joined in page order by one blank.  Passages that
@@ -161,7 +163,7 @@ def main_text(pages: DataFrame, key: str = "page_id", url: str = "url", html: st
         pages.select(F.col(key).alias("page_id"), F.col(url).alias("url"), F.pandas_udf(_blocks_of, BLOCK)(F.col(html)).alias("blocks"))
         .withColumn("page", F.monotonically_increasing_id())
         .withColumn("article", F.array_join(F.filter("blocks", lambda b: b["kind"] == ARTICLE)["text"], " "))
-        .withColumn("others", F.filter("blocks", lambda b: b["kind"] != ARTICLE))
+        .withColumn("others", F.array_join(F.filter("blocks", lambda b: b["kind"] != ARTICLE)["text"], " "))
         # pages of one template differ in their articles alone
         .withColumn("content", F.xxhash64("blocks"))
         .withColumn("open", F.exists("blocks", lambda b: b["kind"] == OPEN))
@@ -170,10 +172,8 @@ def main_text(pages: DataFrame, key: str = "page_id", url: str = "url", html: st
         .withColumn("article", F.when(~F.col("open"), F.col("article"))), "parsed-pages")
     settled = parsed.where(~F.col("open")).select("page_id", "url", F.col("article").alias("text"))
     unsettled = parsed.where("open")
-    streams = (parsed.select("page", host_of(F.col("url")).alias("host"), "content",
-                             F.posexplode("others").alias("i", "b"), "others")
-               .select("page", "host", "content", "b.kind", F.split("b.text", " ").alias("tokens"),
-                       _tokens_before("others", F.col("i")).alias("first")))
+    streams = parsed.where("others <> ''").select("page", host_of(F.col("url")).alias("host"), "content", "open",
+                                                  F.split("others", " ").alias("tokens"))
     covered = cut_lineage(repeated_runs(streams, run, min_pages), "repeated-runs")
     places = covered.groupBy("page").agg(F.collect_set("place").alias("places"))
     unique_runs = F.pandas_udf(_unique_runs, "string")
@@ -181,11 +181,6 @@ def main_text(pages: DataFrame, key: str = "page_id", url: str = "url", html: st
     return settled.unionByName(kept)
 
 
-def _tokens_before(blocks: str, i: Column) -> Column:
-    """Tokens of a page's blocks before block ``i``; blanks separate them."""
-    return F.aggregate(F.slice(blocks, 1, i), F.lit(0), lambda n, b: n + F.size(F.split(b["text"], " ")))
-
-
 def _unique_runs(pages: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:
     """A page's text: article blocks whole, open blocks without covered tokens."""
 

@@ -56,6 +56,23 @@ def test_notice_around_different_articles(spark):
     assert {got[i] for i in range(3, 6)} == {"one story all rights of this made up site are kept by us"}
 
 
+def test_unmarked_menu_of_single_words_on_two_pages(spark):
+    menu = "".join(f"<li>{word}</li>" for word in "home news sport money travel weather".split())
+    page = "<ul>" + menu + "</ul><div>{}</div>"
+    pages = [(1, "http://a.net/1", page.format("first story")), (2, "http://a.net/2", page.format("second one")),
+             (3, "http://b.net/1", page.format("elsewhere")),
+             # the menu goes on behind the article
+             (4, "http://c.net/1", "<p>home news sport</p><article>c</article><p>money travel weather</p>"),
+             (5, "http://c.net/2", "<p>home news sport</p><article>d</article><p>money travel weather</p>"),
+             # nothing but a short notice
+             (6, "http://d.net/1", "<article>e</article><p>all rights reserved</p>"),
+             (7, "http://d.net/2", "<article>f</article><p>all rights reserved</p>"),
+             (8, "http://d.net/3", "<article>g</article><p>all rights</p>")]
+    got = {r["page_id"]: r["text"] for r in main_text.main_text(spark.createDataFrame(pages, PAGES)).collect()}
+    assert got == {1: "first story", 2: "second one", 3: "home news sport money travel weather elsewhere",
+                   4: "c", 5: "d", 6: "e", 7: "f", 8: "g all rights"}
+
+
 def test_quality_on_documents_without_labels(spark):
     rnd = random.Random(1)
     words = ["".join(rnd.choice("abcdefgh") for _ in range(rnd.randint(2, 8))) for _ in range(300)]
