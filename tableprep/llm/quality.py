@@ -2,10 +2,10 @@
 
 One classifier sees a document's text, the other its metadata (source,
 language, length).  Both start from labelled documents.  In each round they
-mark unlabelled documents, and what one view is sure of becomes training data
-for the other.  At the end the two scores are calibrated together on labelled
-documents that took no part in the training, which also gives each view the
-weight it has earned.
+mark all unlabelled documents, and everything one view is sure of becomes
+training data for the other.  At the end the two scores are calibrated
+together on labelled documents that took no part in the training, which also
+gives each view the weight it has earned.
 """
 
 from __future__ import annotations
@@ -74,10 +74,9 @@ def with_views(docs: DataFrame, text: str = "text", source: str = "source", lang
 
 
 def train(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text", label: str = "quality",
-          max_labelled: int = 20_000, max_unlabelled: int = 20_000, rounds: int = 2,
-          sure: float = 0.98) -> QualityModel:
-    """Train on at most about ``max_labelled`` labelled and ``max_unlabelled``
-    other documents, chosen by a hash of their key.
+          max_labelled: int = 20_000, rounds: int = 2, sure: float = 0.98) -> QualityModel:
+    """Train on at most about ``max_labelled`` labels, chosen by a hash of their
+    key, and on all other documents.
 
     ``labels(doc_id, quality)`` has 1 for good and 0 for bad documents; null
     labels are ignored, and of contradicting labels the lower one counts.
@@ -85,14 +84,10 @@ def train(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "
     known = labels.where(F.col(label).isNotNull() & F.col(key).isNotNull()).groupBy(F.col(key).alias("__key")) \
         .agg(F.min(label).cast("double").alias("__label"))
     known = cut_lineage(_some(known, known.count(), max_labelled), "labels")
-    others = docs.select(F.col(key).alias("__key")).where(F.col(key).isNotNull())
-    others = _some(others, docs.count(), max_unlabelled).distinct().join(F.broadcast(known), "__key", "left_anti")
-    # both samples are bounded by the parameters above
-    sample = cut_lineage(known.unionByName(others.withColumn("__label", F.lit(None).cast("double"))), "sample")
-    viewed = cut_lineage(with_views(docs.join(F.broadcast(sample), docs[key] == sample["__key"]), text)
+    # the labels are bounded by the parameter above
+    viewed = cut_lineage(with_views(docs.join(F.broadcast(known), docs[key] == known["__key"], "left"), text)
                          .select("__key", "__label", TEXT_VIEW, META_VIEW)
-                         .withColumn("__fold", F.pmod(F.xxhash64("__key", F.lit("fold")), F.lit(5))), "views") \
-        .coalesce(8).cache()
+                         .withColumn("__fold", F.pmod(F.xxhash64("__key", F.lit("fold")), F.lit(5))), "views")
     labelled, pool = viewed.where("__label is not null"), viewed.where("__label is null")
     first, fold = labelled.where("__fold > 0"), labelled.where("__fold = 0")
     if min(part.select("__label").distinct().count() for part in (first, fold)) < 2:
@@ -103,7 +98,6 @@ def train(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "
         text_view, meta_view = (_fit(first.unionByName(_sure(marked, meta_view, sure)), TEXT_VIEW),
                                 _fit(first.unionByName(_sure(marked, text_view, sure)), META_VIEW))
     combined = _fit(_logits(fold, text_view, meta_view), "__logits", "__combined")
-    viewed.unpersist()
     return QualityModel(text_view, meta_view, combined)
 
 

@@ -91,3 +91,17 @@ def test_quality_on_documents_without_labels(spark):
     untrained = quality.train(docs, labels.limit(0))
     assert untrained.score(docs).select(F.min("quality")).first()[0] == 1.0
     assert quality.train(docs.limit(0), labels).score(docs.limit(0)).count() == 0
+
+
+def test_every_unlabelled_document_teaches(spark):
+    # made up for the test: every fourth document shouts one word, the last twenty have a source of their own
+    prose = "array_join(transform(sequence(1, 30), i -> translate(substr(md5(concat(id, '-', i)), 1, 2 + i % 6), " \
+            "'0123456789', 'ghijklmnop')), ' ')"
+    docs = spark.range(40_000).selectExpr(
+        "id as doc_id", f"if(id % 4 > 0, {prose}, repeat('WOW!! ', 30)) as text", "if(id % 3 = 0, 'de', 'en') as lang",
+        "if(id < 39980, concat('s', id % 3), concat('own', id)) as source")
+    labels = docs.where("doc_id < 400").selectExpr("doc_id", "int(doc_id % 4 > 0) as quality")
+    weights = quality.train(docs, labels).meta_view.coefficients
+    seen = quality.with_views(docs.where("doc_id >= 39980")).select("source", quality.META_VIEW).collect()
+    unseen = [source for source, view in seen if any(weights[int(i)] == 0 for i in view.indices)]
+    assert len(seen) == 20 and not unseen
