@@ -11,7 +11,9 @@ allowed.
 from __future__ import annotations
 
 import string
+from urllib.parse import urljoin
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -21,6 +23,7 @@ from tableprep.session import cut_lineage
 CANONICAL = r"""(?is)<link\b(?=[^>]*\brel\s*=\s*["']?canonical\b)[^>]*?\bhref\s*=\s*["']?([^"'\s>]+)"""
 REFRESH = (r"""(?is)<meta\b(?=[^>]*\bhttp-equiv\s*=\s*["']?refresh\b)[^>]*?\bcontent\s*=\s*"""
            r"""(?:"[^">]*?url\s*=\s*'?|'[^'>]*?url\s*=\s*"?)([^"'\s>]+)""")
+BASE = r"""(?is)<base\b[^>]*?\bhref\s*=\s*["']?([^"'\s>]+)"""
 
 
 def host_of(url: Column) -> Column:
@@ -61,12 +64,24 @@ def fitting_rule(host: Column, path: Column, rules: dict[str, str]) -> Column:
 
 def page_links(url: Column, html: Column) -> Column:
     """Full addresses that the page names as its canonical one or sends its
-    readers to."""
-    named = F.array(*[F.regexp_replace(F.regexp_extract(html, p, 1), "&amp;", "&") for p in (CANONICAL, REFRESH)])
-    root = F.regexp_extract(url, r"^[^:/?#]*://[^/?#]*", 0)
-    full = F.transform(named, lambda x: F.when(x.startswith("//"), F.concat(F.lit("http:"), x))
-                       .when(x.startswith("/"), F.concat(root, x)).otherwise(x))
-    return F.filter(full, lambda x: x.contains("://"))
+    readers to; relative ones start from the page's base address."""
+    named = [F.regexp_replace(F.regexp_extract(html, p, 1), "&amp;", "&") for p in (BASE, CANONICAL, REFRESH)]
+    return F.pandas_udf(_full_addresses, "array<string>")(url, *named)
+
+
+def _full_addresses(urls: pd.Series, bases: pd.Series, canonicals: pd.Series, refreshes: pd.Series) -> pd.Series:
+    def full(url: str | None, base: str | None, *targets: str | None) -> list[str]:
+        found = []
+        for target in filter(None, targets):
+            try:
+                address = urljoin(urljoin(url or "", base or ""), target)
+            except ValueError:  # not an address, such as http://[
+                continue
+            if "://" in address.partition("?")[0]:
+                found.append(address)
+        return found
+
+    return pd.Series([full(*row) for row in zip(urls, bases, canonicals, refreshes)], dtype=object)
 
 
 def judge_pages(pages: DataFrame, rules: dict[str, str], key: str = "page_id", url: str = "url",

@@ -29,6 +29,18 @@ def test_rules_and_aliases(spark):
     assert url_rules.judge_pages(spark.createDataFrame([], PAGES), RULES).count() == 0
 
 
+def test_relative_links_to_blocked_addresses(spark):
+    link, refresh = '<link rel="canonical" href="{}">', '<meta http-equiv="refresh" content="0; url={}">'
+    pages = [(1, "http://a.com/x/page.html?z=/q/", refresh.format("../de/new.html")), (2, "http://b.com", refresh.format("de/1")),
+             (3, "http://c.com/a/b#c", link.format("./.././de/.")), (4, "http://d.net/a?p=1", refresh.format("?p=2")),
+             (5, "http://d.net/a?p=2", link.format("//x.com/de/1")),
+             (6, "http://e.net/a", '<base href="http://v.com/de/">' + refresh.format("new.html")),
+             (7, "http://f.net/a", link.format("login?next=http://x.com/de/1")), (8, "http://g.com/de", link.format("mailto:x")),
+             (9, "http://h.com/a", refresh.format("new.html")), (10, None, refresh.format("de/1"))]
+    got = {r["page_id"]: r["verdict"] for r in url_rules.judge_pages(spark.createDataFrame(pages, PAGES), RULES).collect()}
+    assert got == {i: "block" if i < 7 else "allow" for i in range(1, 11)}
+
+
 def test_main_text(spark):
     article = ("<nav>menu</nav><div class='cookie-notice'>we use cookies</div><article><h1>A  title</h1><p>Fish &amp; "
                "chips<br>here<p><b>bold</b>er <aside>see also</aside>words<script>var t='</p>'</script></article><footer>f")
