@@ -12,8 +12,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tableprep.llm import (decontamination, exact_dedup, language_id, main_text, mixing, quality, sharding, simhash,
-                           token_files, url_rules)
+from tableprep.llm import (decontamination, exact_dedup, language_id, language_model, main_text, mixing, quality, sharding,
+                           simhash, token_files, url_rules)
 from tableprep.session import scratch_folder
 from tableprep.sources.tables import read_table, table_path
 
@@ -72,9 +72,9 @@ def page_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return url_rules.judge_pages(read_table(spark, data_dir, "pages"), URL_RULES)
 
 
-def held_out(doc_id: Column) -> Column:
-    """A fifth of the documents, which no language is learned from."""
-    return F.coalesce(F.crc32(doc_id.cast("string")) % 5 == 0, F.lit(False))
+def held_out(doc_id: Column, fifth: int = 0) -> Column:
+    """A fifth of the documents, from which nothing is learned."""
+    return F.coalesce(F.crc32(doc_id.cast("string")) % 5 == fifth, F.lit(False))
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -117,3 +117,12 @@ def document_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
                         max_epochs=2, seed=42)
     return chosen.select("doc_id", "epoch", mixture_levels()["domain"].alias("domain"), "lang", "source",
                          mixing.words(F.col("text")).alias("tokens"))
+
+
+def document_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The log10 probability of every document under a language model learned
+    from four fifths of them."""
+    docs = read_table(spark, data_dir, "documents")
+    model = scratch_folder(spark, "language-model")
+    language_model.train(docs.where(~held_out(F.col("doc_id"), 1)), model)
+    return language_model.score(docs, model).withColumn("held_out", held_out(F.col("doc_id"), 1))
