@@ -8,12 +8,14 @@ maps it into memory, looks the sequences up and sends the counts back.  No task
 ever holds the whole model, which may be larger than any one machine's disk.
 
 Words are what stands between white space, A-Z lower-cased; every text ends with
-an end token, which is predicted like a word.  Sequences are known by 64-bit
-hashes, so two of them are taken for one about once in 2^64 / n lookups among n.
+an end token, which is predicted like a word.  Words are known by 48-bit hashes and
+sequences by 64-bit ones: among ten million words, a fifth of a pair is expected to
+be taken for one word.
 """
 
 from __future__ import annotations
 
+import gc
 import tempfile
 from collections.abc import Iterator
 from itertools import chain
@@ -32,8 +34,8 @@ LOWER = bytes.maketrans(bytes(range(65, 91)), bytes(range(97, 123)))
 # White space stands for the marks at a text's ends, since no word holds any.
 START, END = b"\t", b"\n"
 # Tokens after which a block of documents is closed.
-BLOCK_TOKENS = 2_000_000
-REMEMBERED_WORDS = 500_000
+BLOCK_TOKENS = 1_500_000
+REMEMBERED_WORDS = 200_000
 # What is known of a word sequence: its count, and unless it has the full length,
 # how often it occurs in training texts, and of the words that follow it the sum of
 # their counts and the number of them with count 1, 2 and 3 or more.  At full
@@ -42,6 +44,13 @@ FIELDS = 6
 COUNT, OCCURS, FOLLOWED = 0, 1, 2
 
 
+def release_shuffles(spark: SparkSession) -> None:
+    """Let Spark delete the shuffle files of finished jobs.  It does so once the
+    driver's memory is cleaned, which may take longer than disks have room."""
+    gc.collect()
+    spark.sparkContext._jvm.System.gc()
+
+
 # ----- arrays in rows ---------------------------------------------------------------
 def pack(values: np.ndarray) -> bytes:
     """Compress 64-bit numbers, all their first bytes first, then all second ones."""
@@ -69,16 +78,16 @@ class WordHashes(dict):
     def __missing__(self, word: bytes) -> int:
         if len(self) >= REMEMBERED_WORDS:
             self.clear()
-        self[word] = value = xxhash.xxh3_64_intdigest(word)
+        self[word] = value = xxhash.xxh3_64_intdigest(word) >> 16
         return value
 
 
 def sequence_keys(words: list[np.ndarray]) -> np.ndarray:
     """One hash for each sequence; ``words`` holds the hashes place by place."""
-    keys = words[0]
+    keys = words[0] << np.uint64(16)
     for following in words[1:]:
         keys = (keys ^ (keys >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
-        keys = (keys ^ (keys >> np.uint64(27))) * np.uint64(0x94D049BB133111EB) + following
+        keys = (keys ^ (keys >> np.uint64(27))) * np.uint64(0x94D049BB133111EB) + (following << np.uint64(16))
     return keys
 
 
@@ -179,6 +188,7 @@ def train(docs: DataFrame, path: str, text: str = "text", order: int = 2, shards
     for level in range(order, 0, -1):
         counts.repartition(shards, "shard").sortWithinPartitions("shard").mapInArrow(
             _level_maker(level, order, shards), LEVEL).write.partitionBy("kind").parquet(f"{path}/level-{level}")
+        release_shuffles(spark)
         counts = _stored(spark, path, level, "below").select("shard", "words", "stats")
     spark.createDataFrame([(order, shards)], "order int, shards int").coalesce(1).write.parquet(f"{path}/shape")
 
@@ -291,32 +301,43 @@ def score(docs: DataFrame, path: str, key: str = "doc_id", text: str = "text") -
     figures = model_figures(spark, path)
     order, shards = figures["order"], figures["shards"]
 
-    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Texts as numbers of their block's own words."""
         first = TaskContext.get().partitionId() << 32
         for block, (names, sizes, hashes) in enumerate(_read_blocks(batches, order), first):
             words, codes = np.unique(hashes, return_inverse=True)
-            # the texts travel as numbers of the block's own words
             yield _message(block, 0, 0, TEXTS, names, pack_ascending(words), pack(np.concatenate([sizes, codes])))
+
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for row in _each(batches):
+            _, sizes, hashes = _numbered_texts(row)
             for level in range(1, order + 1):
                 keys = np.unique(_sequences(hashes, _places(sizes, order), level, order)[1])
                 for shard, some in _slices(keys, shards):
-                    yield _message(block, level, shard, QUESTION, keys=pack_ascending(keys[some]))
+                    yield _message(row["block"], level, shard, QUESTION, keys=pack_ascending(keys[some]))
 
-    # written once: questions and texts must come from the same blocks
-    asked = cut_lineage(docs.select(F.col(key).cast("bigint"), F.col(text).cast("binary")).mapInArrow(ask, MESSAGE),
-                        "scored-blocks")
-    questions = asked.where(F.col("kind") == QUESTION)
+    # written once, so that questions and scores come from the same blocks
+    texts = cut_lineage(docs.select(F.col(key).cast("bigint"), F.col(text).cast("binary")).mapInArrow(number, MESSAGE),
+                        "numbered-texts")
+    questions = texts.mapInArrow(ask, MESSAGE)
     for level in range(1, order + 1):
         questions = questions.unionByName(_stored(spark, path, level, "model").select(
             F.lit(level).alias("level"), "shard", F.lit(MODEL).alias("kind"), F.col("words")[0].alias("keys"), "stats"),
             allowMissingColumns=True)
-    answers = (questions.repartition(shards, "level", "shard").sortWithinPartitions("level", "shard", "kind")
-               .mapInArrow(_look_up(order), MESSAGE))
-    return (asked.where(F.col("kind") == TEXTS).unionByName(answers).repartition(shards, "block")
+    answers = cut_lineage(questions.repartition(shards, "level", "shard").sortWithinPartitions("level", "shard", "kind")
+                          .mapInArrow(_look_up(order), MESSAGE), "answers")
+    release_shuffles(spark)
+    return (texts.unionByName(answers).repartition(shards, "block")
             .sortWithinPartitions("block", "kind", "level", "shard").mapInArrow(_scorer(figures), SCORES)
             .withColumnRenamed("name", key))
 
 
+def _numbered_texts(row: dict) -> tuple[list, np.ndarray, np.ndarray]:
+    """Keys, numbers of tokens and token hashes of a block's texts."""
+    names, numbers = row["names"], unpack(row["stats"])
+    return names, numbers[:len(names)], unpack_ascending(row["keys"])[numbers[len(names):]]
+
+
 def _mapped(values: np.ndarray) -> np.ndarray:
     """The values in a nameless local file, mapped into memory."""
     with tempfile.TemporaryFile() as file:
@@ -381,10 +402,7 @@ def _scorer(figures: dict):
             names=["name", "n_tokens", "n_known", "train_tokens", "base_score", "score"])
 
     def finish(texts: dict, answers: dict[int, list[np.ndarray]]) -> pa.RecordBatch:
-        names, numbers = texts["names"], unpack(texts["stats"])
-        hashes = unpack_ascending(texts["keys"])[numbers[len(names):]]
-        return scores(names, numbers[:len(names)], hashes,
-                      [np.concatenate(answers[level], axis=1) for level in range(1, order + 1)])
+        return scores(*_numbered_texts(texts), [np.concatenate(answers[n], axis=1) for n in range(1, order + 1)])
 
     def score_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         texts, answers = None, {}
