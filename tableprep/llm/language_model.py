@@ -21,6 +21,7 @@ from collections.abc import Iterator
 from itertools import chain
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import xxhash
 import zstandard
@@ -305,14 +306,17 @@ def score(docs: DataFrame, path: str, key: str = "doc_id", text: str = "text") -
         """Texts as numbers of their block's own words."""
         first = TaskContext.get().partitionId() << 32
         for block, (names, sizes, hashes) in enumerate(_read_blocks(batches, order), first):
-            words, codes = np.unique(hashes, return_inverse=True)
+            codes, words = pd.factorize(hashes)
+            ascending = np.argsort(words)
+            codes, words = np.argsort(ascending)[codes], words[ascending]
             yield _message(block, 0, 0, TEXTS, names, pack_ascending(words), pack(np.concatenate([sizes, codes])))
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in _each(batches):
-            _, sizes, hashes = _numbered_texts(row)
+            _, sizes, words, codes = _numbered_texts(row)
             for level in range(1, order + 1):
-                keys = np.unique(_sequences(hashes, _places(sizes, order), level, order)[1])
+                keys = sequence_keys([words]) if level == 1 else np.unique(
+                    _sequences(words[codes], _places(sizes, order), level, order)[1])
                 for shard, some in _slices(keys, shards):
                     yield _message(row["block"], level, shard, QUESTION, keys=pack_ascending(keys[some]))
 
@@ -332,10 +336,11 @@ def score(docs: DataFrame, path: str, key: str = "doc_id", text: str = "text") -
             .withColumnRenamed("name", key))
 
 
-def _numbered_texts(row: dict) -> tuple[list, np.ndarray, np.ndarray]:
-    """Keys, numbers of tokens and token hashes of a block's texts."""
+def _numbered_texts(row: dict) -> tuple[list, np.ndarray, np.ndarray, np.ndarray]:
+    """Keys and numbers of tokens of a block's texts, the hashes of its distinct
+    words in ascending order, and the number of the word at each place."""
     names, numbers = row["names"], unpack(row["stats"])
-    return names, numbers[:len(names)], unpack_ascending(row["keys"])[numbers[len(names):]]
+    return names, numbers[:len(names)], unpack_ascending(row["keys"]), numbers[len(names):]
 
 
 def _mapped(values: np.ndarray) -> np.ndarray:
@@ -374,8 +379,9 @@ SCORES = ("name bigint, n_tokens bigint, n_known bigint, train_tokens bigint, ba
 def _scorer(figures: dict):
     order, tokens, words = figures["order"], figures["tokens"], figures["words"]
 
-    def scores(names: list, sizes: np.ndarray, hashes: np.ndarray, answers: list[np.ndarray]) -> pa.RecordBatch:
-        at = _places(sizes, order)
+    def scores(names: list, sizes: np.ndarray, distinct: np.ndarray, codes: np.ndarray,
+               answers: list[np.ndarray]) -> pa.RecordBatch:
+        at, hashes = _places(sizes, order), distinct[codes]
         chance = np.full(len(at), 1 / (words + 1))
         total, ones, twos, more = figures["first"]
         followed, left = np.array([total]), np.array([[ones, twos, more]]).T
@@ -383,9 +389,11 @@ def _scorer(figures: dict):
         for level, found in enumerate(answers, 1):
             # interpolate: what is taken off the counts after a history goes to its shorter form
             off = np.array(figures["discounts"][level])
-            ends, keys = _sequences(hashes, at, level, order)
-            number = np.zeros(len(hashes), int)
-            number[ends] = np.unique(keys, return_inverse=True)[1]
+            number = codes
+            if level > 1:
+                ends, keys = _sequences(hashes, at, level, order)
+                number = np.zeros(len(hashes), int)
+                number[ends] = np.unique(keys, return_inverse=True)[1]
             kept = np.maximum(found[COUNT] - off[np.minimum(found[COUNT], 3)], 0)[number[at]]
             sums, spread = followed[before], (off[1:] @ left)[before]
             chance = np.where(sums > 0, (kept + spread * chance) / np.maximum(sums, 1), chance)
