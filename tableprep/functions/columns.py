@@ -14,9 +14,14 @@ OUTLIER_FLAG = "is_outlier"
 DECIMAL_NUMBER_RE = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 
 
+def quoted(name: str) -> str:
+    """A name as SQL reads it, whatever it holds."""
+    return "`" + name.replace("`", "``") + "`"
+
+
 def q(name: str) -> Column:
     """Column by exact name, safe for dots, spaces and backticks."""
-    return F.col("`" + name.replace("`", "``") + "`")
+    return F.col(quoted(name))
 
 
 def is_numeric(dt: T.DataType) -> bool:

@@ -80,9 +80,11 @@ def exact_quantiles(df: DataFrame, cols: list[str] | None = None,
 def grouped_exact_quantiles(values: DataFrame, probs: tuple[float, ...] = (0.5,)) -> DataFrame:
     """Exact lower quantiles of a long (feature, x) frame, per feature.
 
-    Returns feature, prob, value, n.
+    With a column ``copies``, each row stands for that many values.  Returns
+    feature, prob, value, n.
     """
-    counted = cut_lineage(values.groupBy("feature", "x").agg(F.count(F.lit(1)).alias("copies"))
+    copies = F.sum("copies") if "copies" in values.columns else F.count(F.lit(1))
+    counted = cut_lineage(values.groupBy("feature", "x").agg(copies.alias("copies"))
                           .repartitionByRange("feature", "x").withColumn("range", F.spark_partition_id()),
                           "value-counts")
     by_feature = Window.partitionBy("feature")

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tableprep.session import run_folder
+from tableprep.session import run_folder, scratch_folder
 from tableprep.sources.tables import read_table
 from tableprep.workspace import Workspace
 
@@ -80,24 +82,33 @@ def closed_project_files(projects: DataFrame, files: DataFrame, profiles: DataFr
                     F.coalesce(F.col("tags_removed"), F.lit(0)).cast("long").alias("tags_removed")))
 
 
-def purge_project(spark, data_dir):
+def purge(ws: Workspace, projects: DataFrame, files: DataFrame, profiles: DataFrame, tags: DataFrame) -> DataFrame:
     """Remove everything of closed projects but their audit trail.
 
     Working tables of the files are dropped in the workspace (all versions);
     the file, profile and tag records are rewritten without the purged
     files as the workspace's current record tables.
     """
-    projects = read_table(spark, data_dir, "projects")
-    files = read_table(spark, data_dir, "csv_files")
-    profiles = read_table(spark, data_dir, "saved_profiles")
-    tags = read_table(spark, data_dir, "usage_tags")
-    ws = Workspace(spark, run_folder(spark, "purge"))
+    spark = ws.spark
     doomed = closed_project_files(projects, files, profiles, tags)
-    path = f"{ws.root}/results/purged"
+    path = f"{ws.root}/results/purged-{uuid.uuid4().hex[:8]}"
     doomed.write.mode("errorifexists").parquet(path)
     doomed = spark.read.parquet(path)
     ws.drop_many(doomed.select(F.col("working_name").alias("dataset")))
     gone = doomed.select("file_id")
     for name, table in (("csv_files", files), ("saved_profiles", profiles), ("usage_tags", tags)):
-        table.join(gone, "file_id", "left_anti").write.mode("errorifexists").parquet(f"{ws.root}/records/{name}")
+        table.join(gone, "file_id", "left_anti").write.mode("overwrite").parquet(f"{ws.root}/records/{name}")
     return doomed
+
+
+def purge_project(spark, data_dir):
+    """Load the uploads of closed projects and purge these projects."""
+    from tableprep.plans.uploads import register_uploads
+    from tableprep.sources.uploads import Uploads, with_file_facts
+    projects, files, profiles, tags = (read_table(spark, data_dir, name)
+                                       for name in ("projects", "csv_files", "saved_profiles", "usage_tags"))
+    ws = Workspace(spark, run_folder(spark, "purge"))
+    closed = closed_project_files(projects, files, profiles, tags).select("file_id")
+    lines = with_file_facts(read_table(spark, data_dir, "csv_lines"), closed)
+    register_uploads(ws, Uploads(lines).stage(scratch_folder(spark, "closed-uploads")), files)
+    return purge(ws, projects, files, profiles, tags)

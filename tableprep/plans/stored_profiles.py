@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tableprep.functions.literals import parse_profile
-from tableprep.session import scratch_folder
+from tableprep.session import cut_lineage, run_folder, scratch_folder
 from tableprep.sources.tables import read_table
 
 PARSED_FIELDS = ["feature", "type", "unique", "missing", "count", "mean", "stddev", "min", "max",
@@ -21,20 +21,27 @@ def _explode_parsed(df: DataFrame, keep: list[str]) -> DataFrame:
     return rows.where(~F.col("ok") | F.col("position").isNotNull())  # an empty list has no rows
 
 
-def stored_profile_parse(spark, data_dir):
+def parse_stored(sp: DataFrame, aside: str) -> DataFrame:
     """Every stored text (original and, when set, frozen) read into rows;
-    unreadable texts give one row with ok false."""
-    sp = read_table(spark, data_dir, "saved_profiles")
+    unreadable texts give one row with ok false, and are set aside with their
+    stats_id in a new table at ``aside``."""
     kinds = F.array(F.struct(F.lit("original").alias("kind"), F.col("statisticsdata").alias("text")),
                     F.struct(F.lit("frozen").alias("kind"), F.col("freezed_data").alias("text")))
     texts = (sp.select("stats_id", "file_id", F.inline(kinds))
              .where(~((F.col("kind") == "frozen") & (F.coalesce(F.col("text"), F.lit("")) == ""))))
-    parsed = texts.withColumn("p", parse_profile(F.col("text")))
+    parsed = cut_lineage(texts.withColumn("p", parse_profile(F.col("text"))), "parsed-profiles")
+    parsed.where("not p.ok").select("stats_id", "file_id", "kind", "text").write.mode("errorifexists").parquet(aside)
     rows = _explode_parsed(parsed, ["stats_id", "file_id", "kind"])
     return rows.select("stats_id", "file_id", "kind", F.col("position").cast("int"), "ok",
                        *[F.col(f"e.{c}").alias(c) for c in ("feature", "type", "unique", "missing", "usage")])
 
 
+def stored_profile_parse(spark, data_dir):
+    """Read all stored profiles; the unreadable ones stay in a table of the run."""
+    return parse_stored(read_table(spark, data_dir, "saved_profiles"),
+                        f"{run_folder(spark, 'stored-profiles')}/unreadable_profiles")
+
+
 def cached_profiles(sp: DataFrame) -> DataFrame:
     """Each file's first stored profile: the frozen text when set, else the
     original, read into one row per column (ok false when unreadable)."""

@@ -14,15 +14,16 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tableprep.functions import cells as C
-from tableprep.functions.columns import OUTLIER_FLAG
+from tableprep.functions.columns import OUTLIER_FLAG, quoted
 from tableprep.operators.cell_profile import (UPLOAD_PROFILE_COLUMNS, cell_profile, column_counts, logical_types,
-                                               numeric_value)
+                                               numeric_value, present)
 from tableprep.operators.features import file_scales, file_vectors, hash_cells
 from tableprep.operators.quantiles import grouped_exact_quantiles
 from tableprep.plans.records import file_id_of
 from tableprep.session import cut_lineage, run_folder, scratch_folder
 from tableprep.sources.tables import read_table
-from tableprep.sources.uploads import HEADER, NO_HEADER, VOTE, Uploads, typed_records, with_column_facts
+from tableprep.sources.uploads import (HEADER, NO_HEADER, VOTE, Uploads, typed_records, unique_lines, with_column_facts,
+                                       with_file_facts)
 from tableprep.workspace import Workspace
 
 # Suffix of a working table's name, spelled as the service has always stored it.
@@ -116,7 +117,6 @@ def malformed_lines(lines: DataFrame) -> DataFrame:
     k is the cell count of the file's first non-empty line; later non-empty
     lines are checked in the order unclosed quote, short, long.
     """
-    from tableprep.sources.uploads import unique_lines
     text = C.strip_cr(F.col("line"))
     lines_u = (unique_lines(lines)
                .select("file_id", "line_no", "line", text.alias("text"))
@@ -125,7 +125,7 @@ def malformed_lines(lines: DataFrame) -> DataFrame:
                .withColumn("n_all", F.size(C.split_cells(F.col("text")))))
     first = lines_u.groupBy("file_id").agg(F.min_by(F.col("n_all"), F.col("line_no")).alias("expected"),
                                            F.min("line_no").alias("first_no"))
-    checked = lines_u.join(first, "file_id").where(F.col("line_no") > F.col("first_no"))
+    checked = with_file_facts(lines_u, first).where(F.col("line_no") > F.col("first_no"))
     reason = (F.when(F.col("unclosed"), F.lit("unclosed_quote"))
               .when(F.col("n_all") < F.col("expected"), F.lit("short"))
               .when(F.col("n_all") > F.col("expected"), F.lit("long")))
@@ -167,7 +167,7 @@ def _json_value(typed: Column, type_name: Column) -> Column:
 
 def upload_json(u: Uploads) -> DataFrame:
     """Every record of every file as a JSON object text with typed values."""
-    rec = typed_records(u).join(u.file_schema(), "file_id")
+    rec = with_file_facts(typed_records(u), u.file_schema())
     values = F.transform(F.col("cells"), lambda x, i: _json_value(x, F.get(F.col("types"), i)))
     pairs = F.transform(values, lambda v, i: F.when(
         v.isNotNull(), F.concat(_json_literal(F.get(F.col("names"), i)), F.lit(":"), v)))
@@ -333,6 +333,40 @@ def list_datasets(spark, data_dir):
     return ws.datasets()
 
 
+def drop_repeated_records(ws: Workspace) -> None:
+    """Version 1 of every upload that has none yet: each distinct record once."""
+    todo = _pending(ws, 0, 1)
+    loaded = ws.upload_records(0).join(todo.select("file_id"), "file_id", "left_semi")
+    ws.write_upload_version(1, loaded.groupBy("file_id", "cells").agg(F.min("line_no").alias("line_no")), todo,
+                            action="dropduplicate", detail="repeated records removed (all cells compared)")
+
+
+def named_tables(ws: Workspace) -> DataFrame:
+    """What SQL finds under the name of every upload's working table: one row for
+    each column, with the table's rows and those that have a value there.
+
+    Columns come from the named tables, counts from one job over all of them.
+    """
+    ws.name_uploads_in_sql()
+    tables = ws.live_datasets().where("file_id is not null").select("dataset", "file_id").distinct().collect()
+    columns = [(t["dataset"], t["file_id"], at, field.name, field.dataType.simpleString().replace("timestamp_ntz", "timestamp"))
+               for t in tables if t["dataset"] in ws.named_in_sql
+               for at, field in enumerate(ws.spark.table(quoted(t["dataset"])).schema)]
+    named = ws.spark.createDataFrame(columns, "working_name string, file_id bigint, col_index int, col_name string, type string")
+    cells = ws.current_upload_records().select("file_id", F.posexplode("cells").alias("col_index", "typed"))
+    counts = cells.groupBy("file_id", "col_index").agg(F.count("*").alias("rows"), F.count_if(present(F.col("typed"))).alias("filled"))
+    return named.join(counts, ["file_id", "col_index"], "left").select(
+        "working_name", "col_index", "col_name", "type", *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in ("rows", "filled")])
+
+
+def working_tables_in_sql(spark, data_dir):
+    """Load every upload, drop its repeated records and select from it by name."""
+    ws = _fresh(spark, "named")
+    register_uploads(ws, _staged(spark, data_dir), read_table(spark, data_dir, "csv_files"))
+    drop_repeated_records(ws)
+    return named_tables(ws)
+
+
 # ----- from raw lines to clean versioned tables ---------------------------------------------
 def _pending(ws: Workspace, done_version: int, next_version: int) -> DataFrame:
     """Live upload datasets at ``done_version`` without ``next_version`` yet."""
@@ -416,7 +450,7 @@ def hash_and_scale_records(ws: Workspace, u: Uploads, files: DataFrame) -> DataF
 
     The spreads are kept in the workspace, to scale records that come later.
     """
-    typed = u.typed_cells().join(files.select("file_id").distinct(), "file_id", "left_semi")
+    typed = with_file_facts(u.typed_cells(), files.select("file_id").distinct())
     hashed = F.col("col_name") != OUTLIER_FLAG
     text = F.coalesce("typed.str", F.col("typed.bool").cast("string"))
     entries = cut_lineage(hash_cells(typed.select(
@@ -449,11 +483,7 @@ def prepare_uploads(ws: Workspace, u: Uploads, files: DataFrame) -> DataFrame:
     Returns file_id, rows_loaded, rows_deduplicated, rows_clean, attributes.
     """
     register_uploads(ws, u, files)
-    todo1 = _pending(ws, 0, 1)
-    v0 = ws.upload_records(0).join(todo1.select("file_id"), "file_id", "left_semi")
-    v1 = v0.groupBy("file_id", "cells").agg(F.min("line_no").alias("line_no"))
-    ws.write_upload_version(1, v1, todo1, action="dropduplicate",
-                            detail="repeated records removed (all cells compared)")
+    drop_repeated_records(ws)
     todo2 = _pending(ws, 1, 2)
     schemas = ws.upload_schemas()
     v1r = ws.upload_records(1).join(todo2.select("file_id"), "file_id", "left_semi")

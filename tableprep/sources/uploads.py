@@ -22,6 +22,8 @@ the scans, the type inference, the profiles and the typed working tables.
 
 from __future__ import annotations
 
+from functools import cached_property
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -49,15 +51,14 @@ def unique_lines(lines: DataFrame) -> DataFrame:
 
 
 def line_states(lines: DataFrame) -> DataFrame:
-    """Unique lines with their text (one trailing carriage return removed)
-    and state: 'blank', 'unclosed_quote' (odd number of double quotes) or
-    'ok'.  Cheap: no splitting yet."""
+    """Lines with their text (one trailing carriage return removed) and state:
+    'blank', 'unclosed_quote' (odd number of double quotes) or 'ok'.  Cheap:
+    no splitting yet."""
     text = C.strip_cr(F.col("line"))
     state = (F.when(text == "", F.lit("blank"))
              .when(C.has_unclosed_quote(text), F.lit("unclosed_quote"))
              .otherwise(F.lit("ok")))
-    return unique_lines(lines).select("file_id", "line_no", "line", "received_at", text.alias("text"),
-                                      state.alias("state"))
+    return lines.select("file_id", "line_no", "line", "received_at", text.alias("text"), state.alias("state"))
 
 
 def _cells_of(df: DataFrame) -> Column:
@@ -89,13 +90,13 @@ def first_lines(parsed: DataFrame) -> DataFrame:
     """Per file: the first usable line (number, cells) and column count k.
 
     Only the first lines are split here: the filter on the line number runs
-    before the split.
+    before the split.  Copies of a first line count once.
     """
     ok = parsed.where(F.col("state") == "ok")
     first = ok.groupBy("file_id").agg(F.min("line_no").alias("first_no"))
     heads = with_file_facts(ok, first).where(F.col("line_no") == F.col("first_no"))
     return (heads.select("file_id", "first_no", _cells_of(heads).alias("head_cells"))
-            .withColumn("k", F.size("head_cells")))
+            .dropDuplicates(["file_id"]).withColumn("k", F.size("head_cells")))
 
 
 def padded_cells(cells: Column, k: Column) -> Column:
@@ -200,49 +201,62 @@ class Uploads:
     header vote), ``"header"`` (every file has one) or ``"noheader"``.
     """
 
-    def __init__(self, lines: DataFrame | None, mode: str = VOTE, parsed: DataFrame | None = None):
+    def __init__(self, lines: DataFrame, mode: str = VOTE):
         if mode not in (VOTE, HEADER, NO_HEADER):
             raise ValueError(f"unknown header mode {mode!r}")
         self.mode = mode
-        self.parsed = line_states(lines) if parsed is None else parsed
-        self._derive()
-
-    def _derive(self) -> None:
-        # heads, facts and votes are small (one row per file, or per file
-        # and column) and every output refers to them several times: each run
-        # writes them once, so that the lines are split and typed once per
-        # query, not once per reference, and always from the current lines
-        self.heads = cut_lineage(first_lines(self.parsed), "first-lines")
-        self.cells_all = all_cells(self.parsed, self.heads)
+        # first lines, types and votes are the same with or without copies of
+        # lines, so they are worked out on the lines as they came
+        self._delivered = line_states(lines)
+        self.parsed = line_states(unique_lines(lines))
+
+    # First lines, facts and votes are small (one row per file, or per file and
+    # column), and every output refers to them several times: each is written
+    # once, when it is first needed, and always from the current lines.
+    @cached_property
+    def heads(self) -> DataFrame:
+        return cut_lineage(first_lines(self._delivered), "first-lines")
+
+    @cached_property
+    def facts(self) -> DataFrame:
         head_values = self.heads.select("file_id", F.posexplode("head_cells").alias("col_index", "head_value"))
-        self.facts = cut_lineage(column_facts(self.cells_all).join(
+        return cut_lineage(column_facts(self._cells_seen()).join(
             head_values.withColumn("col_index", F.col("col_index").cast("int")), ["file_id", "col_index"], "left"), "column-facts")
-        self.file_ids = self.parsed.select("file_id").distinct()
-        self.votes = cut_lineage(self.file_ids.join(header_votes(self.facts), "file_id", "left")
-                                .select("file_id", F.coalesce(F.col("vote"), F.lit(0)).alias("vote"),
-                                        F.coalesce(F.col("has_header"), F.lit(False)).alias("has_header")),
-                                 "header-votes")
+
+    @cached_property
+    def votes(self) -> DataFrame:
+        return cut_lineage(self._files_seen().join(header_votes(self.facts), "file_id", "left")
+                           .select("file_id", F.coalesce(F.col("vote"), F.lit(0)).alias("vote"),
+                                   F.coalesce(F.col("has_header"), F.lit(False)).alias("has_header")),
+                           "header-votes")
+
+    def _cells_seen(self) -> DataFrame:
+        """Every cell at least once, the first line's marked (see :func:`all_cells`)."""
+        return all_cells(self._delivered, self.heads)
+
+    def _files_seen(self) -> DataFrame:
+        return self._delivered.select("file_id").distinct()
+
+    @property
+    def file_ids(self) -> DataFrame:
+        return self.votes.select("file_id")
 
     def stage(self, folder: str) -> "Uploads":
-        """Write the parsed lines and the per-file facts to ``folder`` and
-        continue from the written tables.
+        """Write the parsed lines to ``folder`` and continue from there.
 
-        Jobs that run several actions over the same uploads call this once:
-        the lines are split and typed once, and later actions read the
-        written tables instead of recomputing them (the written tables also
-        cut the lineage, so a lost executor never re-parses everything).
+        Jobs that run several actions over the same uploads call this first:
+        the lines are freed of copies and split once, and later actions read
+        the written table instead of recomputing it (which also cuts the
+        lineage, so a lost executor never re-parses everything).
         """
-        spark = self.parsed.sparkSession
-        if "cells" not in self.parsed.columns:
-            self.parsed = self.parsed.withColumn(
-                "cells", F.when(F.col("state") == "ok", C.split_cells(F.col("text"))))
         # later steps read the split cells only, not the line texts
-        (self.parsed.select("file_id", "line_no", "state", "cells")
+        (self.parsed.select("file_id", "line_no", "state",
+                            F.when(F.col("state") == "ok", C.split_cells(F.col("text"))).alias("cells"))
          .write.mode("errorifexists").parquet(f"{folder}/parsed"))
-        self.parsed = spark.read.parquet(f"{folder}/parsed")
-        self._derive()
-        self.file_ids = self.votes.select("file_id")
-        return self
+        staged = Uploads.__new__(Uploads)
+        staged.mode = self.mode
+        staged.parsed = staged._delivered = self.parsed.sparkSession.read.parquet(f"{folder}/parsed")
+        return staged
 
     def header_flags(self) -> DataFrame:
         """file_id, has_header (decided by ``mode``), vote."""
@@ -263,7 +277,7 @@ class Uploads:
     def cells(self) -> DataFrame:
         """One row per record and column: file_id, line_no, col_index, value."""
         flags = self.header_flags().select("file_id", "has_header")
-        return (with_file_facts(self.cells_all, flags)
+        return (with_file_facts(all_cells(self.parsed, self.heads), flags)
                 .where(~(F.col("has_header") & F.col("is_first")))
                 .select("file_id", "line_no", "col_index", "value"))
 

@@ -10,31 +10,56 @@ counting nothing twice) and writes to a table on shared storage:
 * running counts: streaming aggregations in complete mode whose every
   snapshot replaces the result table (``foreachBatch``, idempotent per
   batch id);
-* running profiles: each micro-batch adds its new lines to the raw table
-  and recomputes the profile of the files it touched, replacing their rows.
+* running profiles: each micro-batch adds its new lines to stored counts of
+  cell texts and works out the profile of the files it touched from these.
 
 No watermark is set: late lines always count, however late.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tableprep.session import path_exists, run_folder, stream_source
+from tableprep.operators.cell_profile import UPLOAD_PROFILE_COLUMNS
+from tableprep.operators.counted_profile import COUNTS, CountedUploads, add_up, count_cells, counted_profile
+from tableprep.session import cut_lineage, path_exists, run_folder, stream_source
 from tableprep.sources.tables import CSV_LINES_SCHEMA, table_path
 from tableprep.sources.uploads import unique_lines
 
-MAX_FILES_PER_TRIGGER = 4
-# Partitions of the raw line table kept by the running profile (by file id).
-RAW_BUCKETS = 256
+# Input files that one micro-batch takes in, unless told otherwise.
+FILES_PER_BATCH = 1000
+# Parts of the stored cell counts (by file id); a batch rewrites those it touches.
+PARTS = 256
+# What has been seen is kept on disk, however many lines that is.
+STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
+}
 
 
-def _stream(spark: SparkSession, path: str, schema) -> DataFrame:
-    return (spark.readStream.schema(schema).option("maxFilesPerTrigger", MAX_FILES_PER_TRIGGER)
+def _stream(spark: SparkSession, path: str, schema, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
+    return (spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
             .parquet(stream_source(spark, path)))
 
 
+@contextmanager
+def state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """Streams started inside keep their state in RocksDB."""
+    before = {name: spark.conf.get(name, None) for name in STATE_ON_DISK}
+    for name, value in STATE_ON_DISK.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.unset(name) if value is None else spark.conf.set(name, value)
+
+
 def _run(query) -> None:
     query.awaitTermination()
     if query.exception() is not None:
@@ -104,9 +129,10 @@ def line_counts(spark: SparkSession, source: str, target: str, checkpoint: str)
         "times": lines.groupBy("file_id")
         .agg(F.min("received_at").alias("first_received"), F.max("received_at").alias("last_received")),
     }
-    for name, table in running.items():
-        _run(table.writeStream.outputMode("complete").foreachBatch(_snapshot_writer(f"{target}/{name}"))
-             .option("checkpointLocation", f"{checkpoint}/{name}").trigger(availableNow=True).start())
+    with state_on_disk(spark):
+        for name, table in running.items():
+            _run(table.writeStream.outputMode("complete").foreachBatch(_snapshot_writer(f"{target}/{name}"))
+                 .option("checkpointLocation", f"{checkpoint}/{name}").trigger(availableNow=True).start())
 
 
 def latest_line_counts(spark: SparkSession, target: str) -> DataFrame:
@@ -173,61 +199,47 @@ def stream_audit_action_counts(spark, data_dir):
 
 
 # ----- running profiles of uploads ----------------------------------------------------------------
-def profile_uploads_stream(spark: SparkSession, source: str, folder: str) -> None:
+def profile_uploads_stream(spark: SparkSession, source: str, folder: str, files_per_batch: int = FILES_PER_BATCH) -> None:
     """Keep every file's profile current while its lines arrive.
 
-    Each micro-batch appends its new lines (copies dropped against the raw
-    table) and recomputes the profiles of the files it touched from all of
-    their lines; the profile table is replaced by a new snapshot holding the
-    untouched files' rows and the recomputed ones.  The raw table is
-    partitioned by a bucket of the file id, so a batch reads only the
-    buckets of the files it touched.
+    No line is read twice: copies are known by the stream's state, and profiles
+    follow from counts of cell texts (:mod:`tableprep.operators.counted_profile`),
+    which are stored in parts by file.  A micro-batch reads its own lines and the
+    parts of the files it touches, and writes those parts anew; ``parts`` tells
+    which batch wrote each part last.  A batch repeated after a stop reads what it
+    read before and writes the same folders again.
     """
-    from tableprep.plans.uploads import upload_profiles
-    from tableprep.sources.uploads import Uploads
-
-    raw = f"{folder}/raw_lines"
-    target = f"{folder}/profiles"
-    bucket = F.pmod(F.col("file_id"), F.lit(RAW_BUCKETS)).cast("int")
-
-    def lines_of(sess, buckets: list[int]) -> DataFrame:
-        # the raw table is partitioned by file bucket: only touched buckets are read
-        return (sess.read.parquet(raw).where(F.col("bucket").isin(buckets))
-                .select(*CSV_LINES_SCHEMA.fieldNames()))
+    def before(name: str, batch_id: int, sess: SparkSession) -> DataFrame | None:
+        target = f"{folder}/{name}"
+        return latest_snapshot(sess, target, before=batch_id) if path_exists(sess, target) else None
 
     def write(batch: DataFrame, batch_id: int) -> None:
         sess = batch.sparkSession
-        fresh = batch.groupBy("file_id", "line_no", "line").agg(F.min("received_at").alias("received_at"))
-        buckets = [r[0] for r in batch.select(bucket).distinct().collect()]
-        if path_exists(sess, raw):
-            # look the batch's keys up in the raw table: the batch is bounded
-            # by the trigger size, so it is the side that is broadcast
-            keys = fresh.select("file_id", "line_no")
-            known = (lines_of(sess, buckets).select("file_id", "line_no")
-                     .join(F.broadcast(keys), ["file_id", "line_no"], "left_semi"))
-            fresh = fresh.join(known, ["file_id", "line_no"], "left_anti")
-        staged = f"{folder}/staged/batch={batch_id}"
-        fresh.withColumn("bucket", bucket).write.mode("overwrite").parquet(staged)
-        sess.read.parquet(staged).write.mode("append").partitionBy("bucket").parquet(raw)
-        touched = batch.select("file_id").distinct()
-        all_lines = lines_of(sess, buckets).join(touched, "file_id", "left_semi")
-        prof = upload_profiles(Uploads(all_lines))
-        # a batch repeated after a stop must not read what it is about to replace
-        previous = latest_snapshot(sess, target, before=batch_id) if path_exists(sess, target) else None
+        part = F.pmod(F.xxhash64("file_id"), F.lit(PARTS)).cast("int").alias("part")
+        fresh = cut_lineage(count_cells(batch), "fresh-counts")
+        parts = before("parts", batch_id, sess)
+        written = {} if parts is None else {r["part"]: r["written_by"] for r in parts.collect()}
+        touched = [r["part"] for r in fresh.select(part).distinct().collect()]
+        stored = [f"{folder}/counts/batch={written[p]}/part={p}" for p in touched if p in written]
+        counts = add_up(fresh.unionByName(sess.read.schema(COUNTS).parquet(*stored))) if stored else fresh
+        counts.select("*", part).write.mode("overwrite").partitionBy("part").parquet(f"{folder}/counts/batch={batch_id}")
+        files = fresh.select("file_id").distinct()
+        current = sess.read.schema(f"{COUNTS}, part int").parquet(f"{folder}/counts/batch={batch_id}").drop("part")
+        profiles = counted_profile(CountedUploads(current.join(files, "file_id", "left_semi")))
+        previous = before("profiles", batch_id, sess)
         if previous is not None:
-            kept = previous.join(touched, "file_id", "left_anti")
-            prof = kept.unionByName(prof)
-        out = f"{target}/batch={batch_id}"
-        prof.write.mode("overwrite").parquet(out)
-
-    lines = _stream(spark, source, CSV_LINES_SCHEMA)
-    query = (lines.writeStream.foreachBatch(write).option("checkpointLocation", f"{folder}/_checkpoint")
+            profiles = previous.join(files, "file_id", "left_anti").unionByName(profiles)
+        profiles.write.mode("overwrite").parquet(f"{folder}/profiles/batch={batch_id}")
+        sess.createDataFrame(sorted((written | dict.fromkeys(touched, batch_id)).items()), "part int, written_by bigint") \
+            .coalesce(1).write.mode("overwrite").parquet(f"{folder}/parts/batch={batch_id}")
+
+    lines = _stream(spark, source, CSV_LINES_SCHEMA, files_per_batch).dropDuplicates(["file_id", "line_no"])
+    with state_on_disk(spark):
+        _run(lines.writeStream.foreachBatch(write).option("checkpointLocation", f"{folder}/_checkpoint")
              .trigger(availableNow=True).start())
-    _run(query)
 
 
 def stream_profile_upload(spark, data_dir):
-    from tableprep.operators.cell_profile import UPLOAD_PROFILE_COLUMNS
     folder = run_folder(spark, "stream-profile", lasting=True)
     profile_uploads_stream(spark, table_path(data_dir, "csv_lines"), folder)
     return latest_snapshot(spark, f"{folder}/profiles").select(*UPLOAD_PROFILE_COLUMNS)

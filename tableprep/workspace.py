@@ -33,7 +33,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tableprep.functions.columns import OUTLIER_FLAG, q
+from tableprep.functions.columns import OUTLIER_FLAG, q, quoted
+from tableprep.operators.changes import table_changes
 
 VERSIONS_SCHEMA = T.StructType([
     T.StructField("dataset", T.StringType()),
@@ -85,6 +86,19 @@ def dataset_key(name: str) -> str:
     return f"{readable}-{digest}"
 
 
+def _sql_columns(columns: list) -> str:
+    """The select list that gives an upload's stored cells their names and types."""
+    from tableprep.sources.uploads import spark_type, typed_field
+    used, fields = set(), []
+    for column in columns:
+        name, at = column["col_name"], column["col_index"]
+        while name.lower() in used:
+            name = f"{name}_{at}"
+        used.add(name.lower())
+        fields.append(f"cast(cells[{at}].{typed_field(column['type'])} as {spark_type(column['type'])}) as {quoted(name)}")
+    return ", ".join(fields)
+
+
 class Workspace:
     """Datasets with numbered versions, an audit trail and stored profiles."""
 
@@ -93,6 +107,8 @@ class Workspace:
         self.root = root.rstrip("/")
         self._written: set[str] = set()
         self._named: set[str] = set()
+        # the view of current upload records that named uploads read
+        self._shared_view = f"upload_records_{uuid.uuid4().hex[:8]}"
 
     # ----- storage helpers -------------------------------------------------
     def _path(self, name: str) -> str:
@@ -186,10 +202,54 @@ class Workspace:
         follows later commits and ends with a drop through this object.  SQL
         ignores the case of names, so of two that differ in case only one can
         be used."""
+        self._refuse_case_twin(dataset)
+        self.load(dataset).createOrReplaceTempView(quoted(dataset))
+        self._named.add(dataset)
+
+    @property
+    def named_in_sql(self) -> frozenset:
+        return frozenset(self._named)
+
+    def name_uploads_in_sql(self, namespace: str = "tableprep") -> list[str]:
+        """Let this session's SQL read every uploaded file's working table under
+        its name, written in backticks when it holds more than letters, digits and
+        underscores.  A name always reads the current version and ends with a drop
+        through this object.  Returns the names.
+
+        Names are those of temporary views, the only ones that may hold blanks and
+        any letters.  ``namespace`` is a schema, created if absent; its view
+        ``working_tables`` lists every dataset with its version and rows, in later
+        sessions too if the session's catalog lasts.  Two columns whose names SQL
+        takes for one get their position appended.  One statement runs for each
+        table and moves no data.
+        """
+        self._share_uploads()
+        self.spark.sql(f"create schema if not exists {quoted(namespace)}")
+        self.spark.sql(f"create or replace view {quoted(namespace)}.working_tables as {self._listing()}")
+        uploads = self._current_uploads().select("dataset", "file_id")
+        tables = (self.upload_schemas().join(uploads, "file_id").groupBy("dataset", "file_id")
+                  .agg(F.sort_array(F.collect_list(F.struct("col_index", "col_name", "type"))).alias("columns")))
+        for table in tables.toLocalIterator():
+            self._refuse_case_twin(table["dataset"])
+            self.spark.sql(f"create or replace temporary view {quoted(table['dataset'])} as select {_sql_columns(table['columns'])} "
+                           f"from {self._shared_view} where file_id = {table['file_id']}")
+            self._named.add(table["dataset"])
+        return sorted(self._named)
+
+    def _share_uploads(self) -> None:
+        self.current_upload_records().createOrReplaceTempView(self._shared_view)
+
+    def _listing(self) -> str:
+        """SQL for the live datasets, read from the catalog's files each time."""
+        catalog = f"parquet.`{self._path('_versions')}`"
+        return (f"select v.dataset, max(v.version) as version, max_by(v.rows, v.version) as rows from {catalog} v "
+                f"left join (select dataset, max(committed_at) as dropped_at from {catalog} where layout = 'dropped' "
+                "group by dataset) d on v.dataset = d.dataset where v.layout <> 'dropped' "
+                "and (d.dropped_at is null or v.committed_at > d.dropped_at) group by v.dataset")
+
+    def _refuse_case_twin(self, dataset: str) -> None:
         if any(n != dataset and n.lower() == dataset.lower() for n in self._named):
             raise ValueError(f"a table whose name differs from {dataset!r} only in case is already named")
-        self.load(dataset).createOrReplaceTempView("`" + dataset.replace("`", "``") + "`")
-        self._named.add(dataset)
 
     def _write_version(self, dataset: str, df: DataFrame, version: int) -> str:
         path = self._path(f"data/{dataset_key(dataset)}/v{version}-{uuid.uuid4().hex[:8]}")
@@ -245,6 +305,11 @@ class Workspace:
             self.name_in_sql(dataset)
         return version
 
+    def compare(self, dataset: str, old: int, new: int, key: str) -> DataFrame:
+        """Rows added, removed and changed between two versions, matched by
+        ``key`` (see :func:`tableprep.operators.changes.table_changes`)."""
+        return table_changes(self.load(dataset, old), self.load(dataset, new), key)
+
     def drop(self, dataset: str) -> tuple[int, bool]:
         """Remove a dataset with all its versions; the audit trail stays.
 
@@ -316,6 +381,8 @@ class Workspace:
             F.lit(path).alias("path"), F.col("file_id").cast("long"), F.col("rows").cast("long"),
             F.col("columns").cast("int"), F.current_timestamp().alias("committed_at"))
         self._append_meta("_versions", cat, VERSIONS_SCHEMA)
+        if self._named:
+            self._share_uploads()
         return ent
 
     def upload_schemas(self) -> DataFrame:
@@ -336,7 +403,18 @@ class Workspace:
 
     def upload_records(self, version: int) -> DataFrame:
         """Typed records of every uploaded file at ``version`` (live entries)."""
-        live = self._live().where((F.col("layout") == "cells") & (F.col("version") == version))
+        return self._records_of(self._live().where((F.col("layout") == "cells") & (F.col("version") == version)))
+
+    def _current_uploads(self) -> DataFrame:
+        """The catalog row of each live upload's current version."""
+        newest = F.max_by(F.struct("layout", "path", "file_id"), "version").alias("newest")
+        return self._live().groupBy("dataset").agg(newest).select("dataset", "newest.*").where(F.col("layout") == "cells")
+
+    def current_upload_records(self) -> DataFrame:
+        """Typed records of every uploaded file as its working table now stands."""
+        return self._records_of(self._current_uploads())
+
+    def _records_of(self, live: DataFrame) -> DataFrame:
         paths = [r["path"] for r in live.select("path").distinct().collect()]
         if not paths:
             return self.spark.createDataFrame([], "file_id bigint, line_no bigint, cells array<int>")
@@ -386,6 +464,10 @@ class Workspace:
         self._append_meta("_versions", stones, VERSIONS_SCHEMA)
         for p in own:
             self._delete_own(p)
+        gone = [r[0] for r in counts.select("dataset").collect()] if self._named else []
+        for dataset in self._named.intersection(gone):
+            self.spark.catalog.dropTempView(dataset)
+            self._named.discard(dataset)
         return counts
 
     # ----- audit trail -----------------------------------------------------------

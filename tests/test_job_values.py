@@ -6,7 +6,8 @@ import json
 import pytest
 
 from tableprep.plans import records, stored_profiles, uploads, working_table
-from tableprep.sources.tables import CSV_FILES_SCHEMA, CSV_LINES_SCHEMA
+from tableprep.sources.tables import CSV_FILES_SCHEMA, CSV_LINES_SCHEMA, read_table
+from tableprep.sources.uploads import Uploads
 from tableprep.streaming import jobs as streaming
 
 T0 = dt.datetime(2025, 1, 1)
@@ -80,6 +81,44 @@ def test_header_flags_and_projects(spark, service):
         (2, 8, "pairs_8_2_prerocessing", 1, 0), (2, 9, "never_9_2_prerocessing", 0, 0)}
 
 
+def test_purged_tables_are_gone(spark, service, workspace):
+    tables = {name: read_table(spark, service, name) for name in ("projects", "csv_files", "saved_profiles", "usage_tags")}
+    uploads.register_uploads(workspace, Uploads(read_table(spark, service, "csv_lines")), tables["csv_files"])
+    assert workspace.load("pairs_8_2_prerocessing").count() == 2
+    assert records.purge(workspace, *tables.values()).count() == 2
+    with pytest.raises(KeyError):
+        workspace.load("pairs_8_2_prerocessing")
+    assert workspace.load("My Scores_7_1_prerocessing").count() == 6
+    left = spark.read.parquet(f"{workspace.root}/records/saved_profiles")
+    assert _rows(left, "file_id") == {(7,)}
+
+
+def test_unreadable_profiles_are_set_aside(spark, service, tmp_path):
+    rows = stored_profiles.parse_stored(read_table(spark, service, "saved_profiles"), str(tmp_path / "aside"))
+    assert _rows(rows.where("not ok"), "stats_id", "position") == {(2, None)}
+    assert _rows(spark.read.parquet(str(tmp_path / "aside"))) == {(2, 8, "original", "[{'feature': 'cut sho")}
+
+
+def test_uploads_by_name_in_sql(spark, service, workspace):
+    uploads.register_uploads(workspace, Uploads(read_table(spark, service, "csv_lines")), read_table(spark, service, "csv_files"))
+    assert workspace.name_uploads_in_sql("prepared") == ["My Scores_7_1_prerocessing", "pairs_8_2_prerocessing"]
+    scores = "select * from `My Scores_7_1_prerocessing`"
+    assert spark.sql(scores).count() == 6
+    distinct = _rows(spark.sql(scores).distinct())
+    uploads.drop_repeated_records(workspace)
+    assert spark.sql(scores).count() == len(distinct)  # the name reads the new version
+    found = {(r["working_name"], r["col_name"]): r for r in uploads.named_tables(workspace).collect()}
+    assert len(found) == 6
+    for (name, column), row in found.items():
+        rows, filled = spark.sql(f"select count(*), count(`{column}`) from `{name}`").first()
+        assert (row["rows"], row["filled"]) == (rows, filled)
+        assert spark.table(f"`{name}`").columns[row["col_index"]] == column
+    assert _rows(spark.sql("select dataset, version from prepared.working_tables")) == {
+        ("My Scores_7_1_prerocessing", 1), ("pairs_8_2_prerocessing", 1)}
+    workspace.drop_many(spark.createDataFrame([("pairs_8_2_prerocessing",)], "dataset string"))
+    assert not spark.catalog.tableExists("pairs_8_2_prerocessing")
+
+
 def test_datasets_after_loading(spark, service):
     assert _rows(uploads.list_datasets(spark, service)) == {
         ("My Scores_7_1_prerocessing", 0, 6), ("pairs_8_2_prerocessing", 0, 2), ("housing_blocks", 1, 10)}
