@@ -22,8 +22,10 @@ MATCHES = "array<struct<item_id:bigint,distance:int>>"
 
 
 def plain(text: str | None) -> str:
-    """Lower case, with one blank for every run of other than letters and digits."""
-    return " ".join(re.findall(r"[^\W_]+", text.lower())) if text else ""
+    """Lower case, with one blank for every run of other than letters and digits,
+    and one at either end, so that items match whole words."""
+    words = re.findall(r"[^\W_]+", text.lower()) if text else []
+    return f" {' '.join(words)} " if words else ""
 
 
 def edit_distance_within(pattern: str, text: str) -> int:
@@ -53,7 +55,7 @@ class Finder:
     """All items of one block, ready to search texts."""
 
     def __init__(self, items: list[tuple[int, str]], rate: float):
-        self.items = [(item_id, body, int(rate * len(body))) for item_id, text in items if (body := plain(text))]
+        self.items = [(item_id, body, int(rate * (len(body) - 2))) for item_id, text in items if (body := plain(text))]
         pieces: dict[str, list[tuple[int, int]]] = {}
         for at, (_, body, budget) in enumerate(self.items):
             cuts = [len(body) * i // (budget + 1) for i in range(budget + 2)]
@@ -100,7 +102,7 @@ def matches(text: Column, benchmark: DataFrame, rate: float = 0.05, item_id: str
 
     The benchmark is the query set: it is read in blocks of ``BLOCK_CHARS``
     characters, and every text meets every block.  Texts are compared in lower
-    case and without punctuation.  Null and empty texts hold no item; null and
+    case and without punctuation, and an item starts and ends with a word.  Null and empty texts hold no item; null and
     empty items are in no text; repeated items are each reported.
     """
     spark = benchmark.sparkSession

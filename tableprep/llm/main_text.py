@@ -17,6 +17,7 @@ common passage meets in one task.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from html.parser import HTMLParser
 
@@ -41,6 +42,8 @@ MARKS = frozenset("ad ads advert adverts advertisement advertising sponsor spons
                   "cookies consent gdpr notice alert sidebar menu nav navbar navigation breadcrumb breadcrumbs header "
                   "footer comment comments disqus reply replies share sharing social related recommended newsletter "
                   "subscribe popup modal complementary contentinfo search pagination pager toolbar widget".split())
+# Names that tell what a page has or lacks, such as "has-comments" or "no-sidebar".
+ABOUT = re.compile(r"(?<![\w-])(?:has|no|not|with|without|hide)[-_][\w-]+")
 # An open element ends where one of these begins beside it.
 CLOSED_BY = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr"}, "td": {"td", "th", "tr"},
              "th": {"td", "th", "tr"}, "option": {"option"}}
@@ -53,6 +56,7 @@ class _Blocks(HTMLParser):
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
         self.open: list[tuple[str, int]] = []
+        self.opened: Counter[str] = Counter()
         self.kind = OPEN
         self.parts: list[str] = []
         self.blocks: list[tuple[int, str]] = []
@@ -67,6 +71,7 @@ class _Blocks(HTMLParser):
     def leave(self, place: int) -> None:
         self.flush()
         self.kind = self.open[place][1]
+        self.opened.subtract(name for name, _ in self.open[place:])
         del self.open[place:]
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
@@ -83,27 +88,32 @@ class _Blocks(HTMLParser):
                 if name not in INLINE:
                     break
         named = dict(attrs)
-        words = set(re.findall(r"[a-z]+", " ".join(named.get(n) or "" for n in ("class", "id", "role")).lower()))
+        names = " ".join(named.get(n) or "" for n in ("class", "id", "role")).lower()
+        words = set(re.findall(r"[a-z]+", ABOUT.sub(" ", names)))
         kind = self.kind
         if tag in ("article", "main") or named.get("role") == "main" or named.get("itemprop") == "articleBody":
             # an unclosed menu or advert must not swallow the article
-            nested = any(name == tag for name, _ in self.open)
+            nested = self.opened[tag] > 0
             kind = ARTICLE if not words & MARKS and not (nested and kind == CHROME) else CHROME
         elif tag in HIDDEN or tag in FRAME or words & MARKS and tag not in ("html", "body") or "hidden" in named:
             kind = CHROME
         if tag not in INLINE or kind != self.kind:
             self.flush()
         self.open.append((tag, self.kind))
+        self.opened[tag] += 1
         self.kind = kind
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.handle_starttag(tag, attrs)
 
     def handle_endtag(self, tag: str) -> None:
+        if not self.opened[tag]:
+            return  # a stray end: pages may hold very many
         for place in range(len(self.open) - 1, -1, -1):
             if self.open[place][0] == tag:
                 if tag in INLINE and self.open[place][1] == self.kind:
                     del self.open[place]
+                    self.opened[tag] -= 1
                 else:
                     self.leave(place)
                 return

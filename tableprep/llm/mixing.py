@@ -18,6 +18,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tableprep.functions.columns import q
 from tableprep.session import cut_lineage
 
 BITS = 14
@@ -36,14 +37,18 @@ def split_budget(leaves: DataFrame, levels: Sequence[str], weights: Sequence[dic
     give.  ``weights`` has a dictionary for each level; values that it doesn't
     name weigh 1, and a weight of 0 shuts a group out.
     """
+    # a leaf that is shut out on any level leaves no room further up either
+    usable = leaves
+    for level, known in zip(levels, weights):
+        shut = F.col(level).isin([value for value, weight in known.items() if weight == 0])
+        usable = usable.withColumn("room", F.when(shut, 0.0).otherwise(F.col("room")))
     told = None
     for depth, (level, known) in enumerate(zip(levels, weights)):
         above = list(levels[:depth])
         weight = F.lit(1.0)
         for value, w in known.items():
             weight = F.when(F.col(level) == value, float(w)).otherwise(weight)
-        nodes = leaves.groupBy(*above, level).agg(F.sum("room").alias("room")).withColumn("weight", weight) \
-            .withColumn("room", F.when(F.col("weight") > 0, F.col("room")).otherwise(0.0))
+        nodes = usable.groupBy(*above, level).agg(F.sum("room").alias("room")).withColumn("weight", weight)
         nodes = nodes.join(told, above) if above else nodes.withColumn("share", F.lit(float(budget)))
         # the fullest-first order of siblings: those that run out first come first
         by_need = Window.partitionBy(*above).orderBy(F.col("room") / F.greatest("weight", F.lit(1e-300)), level)
@@ -60,8 +65,10 @@ def split_budget(leaves: DataFrame, levels: Sequence[str], weights: Sequence[dic
 
 def mix(docs: DataFrame, levels: dict[str, Column], weights: Sequence[dict[str, float]], budget_share: float,
         max_epochs: int = 1, tokens: Column | None = None, key: str = "doc_id", text: str = "text",
-        seed: int = 0) -> DataFrame:
-    """The chosen documents with ``epoch`` (0, 1, ...): one row for each use.
+        seed: int = 0, epoch: str = "epoch") -> DataFrame:
+    """The chosen documents with a column ``epoch`` (0, 1, ...): one row for each
+    use.  A column of ``docs`` that has this name is replaced; choose another to
+    keep it.
 
     ``levels`` names the tree's levels and says how a document finds its
     place.  ``budget_share`` is the budget as a share of all tokens.  A leaf
@@ -87,9 +94,9 @@ def mix(docs: DataFrame, levels: dict[str, Column], weights: Sequence[dict[str,
     last = cut_lineage(_last_places(slim.join(shares, names).withColumn("order", order), names), "leaf-ends")
     ends = cut_lineage(shares.join(last, names, "left").select(*names, "full", "last"), "leaf-ends")
     used = F.col("full") + F.when(order <= F.col("last"), 1).otherwise(0)
-    columns = [f"`{c}`" for c in docs.columns if c.lower() != "epoch"]
+    columns = [q(c) for c in docs.columns if c.lower() != epoch.lower()]
     return (docs.withColumns(placed).join(ends, names).withColumn("__used", used).where("__used > 0")
-            .select(*columns, F.explode(F.sequence(F.lit(0), F.col("__used") - 1)).alias("epoch")))
+            .select(*columns, F.explode(F.sequence(F.lit(0), F.col("__used") - 1)).alias(epoch)))
 
 
 def _last_places(rows: DataFrame, names: list[str]) -> DataFrame:

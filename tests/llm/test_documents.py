@@ -226,6 +226,25 @@ def test_budget_goes_to_siblings_first(spark):
     assert got == pytest.approx({("c", "x"): 20, ("a", "x"): 10, ("a", "y"): rest - 10, ("b", "x"): rest, ("b", "y"): rest})
 
 
+def test_what_is_shut_out_leaves_its_budget_to_other_branches(spark):
+    leaves = spark.createDataFrame([("a", "x", 10.0), ("a", "shut", 500.0), ("b", "x", 500.0)], "top string, leaf string, room double")
+    got = mixing.split_budget(leaves, ["top", "leaf"], [{}, {"shut": 0}], 200).collect()
+    assert {(r["top"], r["leaf"]): r["share"] for r in got} == pytest.approx({("a", "x"): 10, ("a", "shut"): 0, ("b", "x"): 190})
+
+
+def test_a_column_named_epoch_can_stay(spark):
+    docs = spark.createDataFrame([(1, "one two", 77, 1.5)], "doc_id bigint, text string, epoch int, `a.b` double")
+    chosen = mixing.mix(docs, {"source": F.lit("s")}, [{}], budget_share=1.0, epoch="use")
+    assert [tuple(r) for r in chosen.collect()] == [(1, "one two", 77, 1.5, 0)]
+    assert mixing.mix(docs, {"source": F.lit("s")}, [{}], budget_share=1.0).first()["epoch"] == 0
+
+
+def test_items_match_whole_words(spark):
+    docs = spark.createDataFrame([(1, "The party was long"), (2, "This is art."), (3, "ART, they said"), (4, "arts")], DOCS)
+    found = decontamination.find_leaks(docs, spark.createDataFrame([(5, "Art!")], "item_id bigint, text string"))
+    assert {r["doc_id"] for r in found.collect()} == {2, 3}
+
+
 def test_mixture_reaches_its_shares(spark):
     rnd = random.Random(3)
     rows = [(i, some_text(rnd, rnd.randint(1, 30)), rnd.choice(["s", "t", None])) for i in range(400)]

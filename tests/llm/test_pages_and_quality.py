@@ -1,7 +1,9 @@
 """Page rules, page text and document quality on small made-up rows."""
 
 import random
+import time
 
+import pytest
 from pyspark.sql import functions as F
 
 from tableprep.llm import main_text, quality, url_rules
@@ -117,3 +119,17 @@ def test_every_unlabelled_document_teaches(spark):
     seen = quality.with_views(docs.where("doc_id >= 39980")).select("source", quality.META_VIEW).collect()
     unseen = [source for source, view in seen if any(weights[int(i)] == 0 for i in view.indices)]
     assert len(seen) == 20 and not unseen
+
+
+@pytest.mark.parametrize("html, text", [
+    ("<article class='post has-comments'><p>whole article</p></article>", "whole article"),
+    ("<div class='no-header no-sidebar'><p>whole article</p></div>", "whole article"),
+    ("<article><p>story</p><article class='comment'>reader</article></article>", "story")])
+def test_names_that_say_what_a_page_lacks_drop_nothing(html, text):
+    assert " ".join(t for kind, t in main_text.page_blocks(html) if kind != main_text.CHROME) == text
+
+
+def test_stray_ends_take_no_time():
+    began = time.process_time()
+    assert main_text.page_blocks("<b>" * 100_000 + "x" + "</i>" * 100_000)
+    assert time.process_time() - began < 20
