@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tableprep.functions.columns import q
 from tableprep.llm import decontamination, jobs, mixing, quality, simhash
 from tableprep.session import cut_lineage, scratch_folder
 from tableprep.sources.tables import read_table
@@ -16,7 +17,7 @@ from tableprep.sources.tables import read_table
 def keep_good_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that the quality classifier does not reject."""
     model = quality.train(docs, read_table(spark, data_dir, "labels"))
-    return model.score(docs, name="__quality").where("__quality >= 0.5").select(*docs.columns)
+    return model.score(docs, name="__quality").where("__quality >= 0.5").select(*map(q, docs.columns))
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -31,7 +32,8 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents chosen by the mixture's weights, each used once at most."""
-    return mixing.mix(docs, jobs.mixture_levels(), jobs.MIX, budget_share=0.8, seed=42).select(*docs.columns)
+    chosen = mixing.mix(docs, jobs.mixture_levels(), jobs.MIX, budget_share=0.8, seed=42, epoch="__epoch")
+    return chosen.select(*map(q, docs.columns))
 
 
 def write_tokens(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
