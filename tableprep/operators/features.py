@@ -71,21 +71,25 @@ class SlotScale:
 
 
 def slot_deviations(df: DataFrame, input_col: str = "features") -> DataFrame:
-    """``(slot, std)`` for every slot of sparse vectors that some row fills.
+    """``(slot, std)`` for every slot that some row's vector holds.
 
     Only the entries that rows hold are aggregated, keyed by slot and combined
-    in each task; the absent ones are then counted in as zeros.
+    in each task; the absent ones of sparse vectors are then counted in as zeros.
     """
-    parts = _slots_and_values(q(input_col))
-    entries = df.select(F.explode(F.arrays_zip(F.split(parts[0], ",").alias("slot"),
-                                               F.split(F.get(parts, 1), ",").alias("value"))).alias("e")) \
-        .where("e.slot <> ''").select(F.col("e.slot").cast("int").alias("slot"), F.col("e.value").cast("double").alias("x"))
+    entries = df.select(F.inline(_entries(q(input_col)))).where("slot is not null")
     return entries.groupBy("slot").agg(_deviation(F.lit(df.count())).alias("std"))
 
 
-def _slots_and_values(vector: Column) -> Column:
-    """A sparse vector reads "(size,[slots],[values])"."""
-    return F.split(F.regexp_extract(vector.cast("string"), r"^\(\d+,\[(.*)\]\)$", 1), r"\],\[")
+def _entries(vector: Column) -> Column:
+    """Slots and values of a vector, which reads "(size,[slots],[values])" if it
+    is sparse and "[values]" if it is dense."""
+    text = vector.cast("string")
+    parts = F.split(F.regexp_extract(text, r"^\(\d+,\[(.*)\]\)$", 1), r"\],\[")
+    sparse = F.zip_with(F.split(parts[0], ","), F.split(F.get(parts, 1), ","), lambda slot, value: F.struct(
+        slot.try_cast("int").alias("slot"), value.try_cast("double").alias("x")))
+    dense = F.transform(F.split(F.regexp_replace(text, r"[\[\]]", ""), ","), lambda value, at: F.struct(
+        at.alias("slot"), value.try_cast("double").alias("x")))
+    return F.when(text.startswith("["), dense).otherwise(sparse)
 
 
 def _deviation(rows: Column) -> Column:
@@ -132,7 +136,7 @@ def hash_cells(cells: DataFrame, num_features: int = NUM_FEATURES) -> DataFrame:
     term = F.when(F.col("number").isNotNull(), F.col("col_name")).otherwise(F.concat("col_name", F.lit("="), "text"))
     terms = cells.withColumn("terms", F.array_compact(F.array(term)))
     hashed = HashingTF(inputCol="terms", outputCol="hashed", numFeatures=num_features).transform(terms)
-    return (hashed.select("file_id", "line_no", _slots_and_values(F.col("hashed"))[0].try_cast("int").alias("slot"),
+    return (hashed.select("file_id", "line_no", F.get(_entries(F.col("hashed")), 0)["slot"].alias("slot"),
                           F.coalesce("number", F.lit(1.0)).alias("x"))
             .groupBy("file_id", "line_no", "slot").agg(F.sum("x").alias("x")))
 

@@ -70,7 +70,8 @@ def test_hash_and_scale(spark):
 def test_scaling_equals_standard_scaler(spark):
     vectors = [Vectors.sparse(8, {0: 1.5, 3: 1e9}), Vectors.sparse(8, {3: 1e9 + 1, 5: float("nan")}),
                Vectors.sparse(8, {0: -2.0, 3: 1e9 + 2}), Vectors.sparse(8, {}), Vectors.sparse(8, {6: 0.0})]
-    for rows in (vectors, vectors[:3], vectors[:1], vectors[3:4]):
+    dense = [Vectors.dense(1.0, 2.0, 0.0), Vectors.dense(3.0, 9.0, -1e9), Vectors.sparse(3, {1: 4.0})]
+    for rows in (vectors, vectors[:3], vectors[:1], vectors[3:4], dense):
         df = spark.createDataFrame([(i, v) for i, v in enumerate(rows)], ["i", "features"])
         scaled, _ = features.scale_features(df)
         want = StandardScaler(inputCol="features", outputCol="scaled").fit(df).transform(df)
