@@ -16,9 +16,11 @@ def connected_components(edges: DataFrame) -> DataFrame:
     neighbours at the smallest node it can see, so the table shrinks to one
     edge per node after a number of steps that grows with the logarithm of
     the longest path.  A node with very many edges is only ever an aggregation
-    key with map-side combining and the large side of a join that adaptive
-    execution can split.  Each step is written to the shared checkpoint
-    folder, so a lost executor costs one step at most.
+    key with map-side combining and the large side of a join.  The smallest
+    neighbours are written before that join, since adaptive execution splits a
+    frequent key only where neither side is aggregated on the way.  Each step is
+    written to the shared checkpoint folder, so a lost executor costs one step at
+    most, and so is the result.
 
     Edges with a null end and loops are ignored; repeated edges count once; an
     empty table gives an empty result.
@@ -27,14 +29,14 @@ def connected_components(edges: DataFrame) -> DataFrame:
         F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
     mark = _mark(current)
     while True:
-        following = _written(_small_star(_large_star(current)))
+        following = _written(_small_star(_written(_large_star(current))))
         reached = _mark(following)
         if reached == mark:
             break
         current, mark = following, reached
     roots = current.select(F.col("b").alias("node")).distinct()
-    return (current.select(F.col("a").alias("node"), F.col("b").alias("component"))
-            .unionByName(roots.withColumn("component", F.col("node"))))
+    return cut_lineage(current.select(F.col("a").alias("node"), F.col("b").alias("component"))
+                       .unionByName(roots.withColumn("component", F.col("node"))), "components")
 
 
 def _written(edges: DataFrame) -> DataFrame:
@@ -48,11 +50,11 @@ def _mark(edges: DataFrame) -> tuple:
 
 def _large_star(edges: DataFrame) -> DataFrame:
     both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
-    least = both.groupBy("a").agg(F.min("b").alias("m")).select("a", F.least("a", "m").alias("m"))
+    least = _written(both.groupBy("a").agg(F.min("b").alias("m")).select("a", F.least("a", "m").alias("m")))
     return both.where("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("m").alias("b"))
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
-    least = edges.groupBy("a").agg(F.min("b").alias("m"))
+    least = _written(edges.groupBy("a").agg(F.min("b").alias("m")))
     moved = edges.join(least, "a").where("b <> m").select(F.col("b").alias("a"), F.col("m").alias("b"))
     return moved.unionByName(least.select("a", F.col("m").alias("b"))).distinct()

@@ -7,8 +7,8 @@ shared storage, so later files are compared with everything seen before.
 Copies are combined in each task before they reach the state; one text that
 makes up a third of all documents is no burden.
 
-A digest only proposes copies: their full text is compared with the text at
-the kept document's place before they are dropped.
+A digest only proposes copies: documents that share one are grouped by their full
+text, too, before any is dropped.
 """
 
 from __future__ import annotations
@@ -93,21 +93,20 @@ def find_copies(spark: SparkSession, source: str, state: str | None = None, key:
     if not rows.take(1):
         return _result(rows.withColumns({"size": F.lit(0).cast("bigint"), "best": F.struct("doc_id", *PLACE)}))
     changes = spark.read.parquet(f"{state}/changes")
-    groups = changes.groupBy("digest").agg(F.max_by(F.struct("size", "best"), "batch").alias("g")) \
-        .select("digest", "g.size", "g.best")
+    # written, so that the join can split a text that very many documents share
+    groups = cut_lineage(changes.groupBy("digest").agg(F.max_by(F.struct("size", "best"), "batch").alias("g"))
+                         .select("digest", "g.size", "g.best"), "groups-of-copies")
     # the text is only needed where there is something to compare it with
     found = cut_lineage(rows.join(groups, "digest").withColumn("body", F.when(F.col("size") > 1, F.col("body"))),
                         "found-copies")
-    first = (F.col("file") == F.col("best.file")) & (F.col("row") == F.col("best.row"))
-    kept = found.where(F.col("size") > 1).where(first).select("digest", F.col("body").alias("kept_body"))
-    clashes = (found.where(F.col("size") > 1).join(kept, "digest").where("body <> kept_body")
-               .select("digest").distinct())
-    clashes = cut_lineage(clashes, "digest-clashes")
+    # copies are combined in each task, so that a text travels once from each
+    clashes = cut_lineage(found.where("size > 1").groupBy("digest", "body").agg(F.lit(1).alias("one"))
+                          .groupBy("digest").count().where("count > 1").select("digest"), "digest-clashes")
     if not clashes.take(1):
         return _result(found)
     # different texts with one digest: their groups are formed anew by the text itself
     apart = found.join(clashes, "digest", "left_semi").drop("size", "best")
-    anew = apart.groupBy("body").agg(F.count("*").alias("size"), _best().alias("best"))
+    anew = cut_lineage(apart.groupBy("body").agg(F.count("*").alias("size"), _best().alias("best")), "groups-by-text")
     return _result(found.join(clashes, "digest", "left_anti")).unionByName(_result(apart.join(anew, "body")))
 
 

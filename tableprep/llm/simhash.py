@@ -91,7 +91,7 @@ def near_links(prints: DataFrame, max_bits: int = 4) -> DataFrame:
     compared in a group of its own, so no group outgrows two chunks.
     """
     placed = prints.select("fingerprint", F.explode(anchors(F.col("fingerprint"), max_bits)).alias("anchor"))
-    shared = placed.groupBy("anchor").count().where("count > 1")
+    shared = cut_lineage(placed.groupBy("anchor").count().where("count > 1"), "shared-anchors")
     chunks = F.ceil(F.col("count") / CHUNK).cast("int")
     chunk = F.pmod(F.xxhash64("fingerprint"), chunks).cast("int")
     others = F.transform(F.sequence(F.lit(0), chunks - 1),
@@ -160,8 +160,8 @@ def drop_near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text
                        .groupBy("component", F.col("doc_id").alias("__key"), F.col("text_hash").alias("__hash")).count(),
                        "grouped-documents")
     first = F.struct(F.col("__key").isNull().alias("no_key"), "__key", "__hash")
-    firsts = (rows.groupBy("component").agg(F.min(first).alias("first"))
-              .select("first.__key", "first.__hash").toDF(*other))
+    firsts = cut_lineage(rows.groupBy("component").agg(F.min(first).alias("first"))
+                         .select("first.__key", "first.__hash").toDF(*other), "first-documents")
     gone = cut_lineage(rows.join(firsts, same, "left_anti").select(*identity).toDF(*other), "near-duplicates")
     repeated = cut_lineage(rows.where("count > 1").join(firsts, same, "left_semi").select(*identity).toDF(*other),
                            "repeated-rows")
@@ -185,7 +185,8 @@ def _grouped(docs: DataFrame, key: str, text: str, shingle_words: int, max_bits:
     parts = connected_components(near_links(prints.select("fingerprint"), max_bits))
     joined = prints.join(parts, prints.fingerprint == parts.node, "left").select(
         "fingerprint", "least", F.coalesce("component", "fingerprint").alias("component"))
-    named = joined.groupBy("component").agg(F.min("least").alias("component_id"))
+    # written before they are joined, so that a join can split a large component
+    named = cut_lineage(joined.groupBy("component").agg(F.min("least").alias("component_id")), "named-components")
     return marked.join(joined.join(named, "component").drop("least"), "fingerprint")
 
 

@@ -109,9 +109,11 @@ def judge_pages(pages: DataFrame, rules: dict[str, str], key: str = "page_id", u
                         fitting_rule(host_of(target), path_of(target), rules)["verdict"].alias("verdict"))
     groups = connected_components(links.select(F.col("address").alias("a"), address_of(target).alias("b"))) \
         .withColumnRenamed("node", "address")
-    said = (own.where("host <> ''").select("address", "fits.verdict").unionByName(ends).where("verdict is not null")
+    # one row for each verdict on an address, written before it meets the pages
+    said = (own.where("host <> ''").select("address", "fits.verdict").unionByName(ends).where("verdict is not null").distinct()
             .join(groups, "address", "left").groupBy(F.coalesce("component", "address").alias("component"))
             .agg(F.when(F.bool_or(F.col("verdict") == "allow"), "allow").otherwise("block").alias("said")))
+    said = cut_lineage(said, "group-verdicts")
     ruled = own.where("fits is not null").select("page_id", "host", "path", "fits.rule", "fits.verdict")
     others = (own.where("fits is null").join(groups, "address", "left")
               .withColumn("component", F.coalesce("component", "address")).join(said, "component", "left")
