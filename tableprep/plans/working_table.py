@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tableprep.functions.columns import OUTLIER_FLAG, data_columns, numeric_columns, q
-from tableprep.operators import features, outliers, profile, quality, rows
+from tableprep.operators import features, joint_outliers as joint, outliers, profile, quality, rows
 from tableprep.session import cut_lineage, run_folder
 from tableprep.sources.tables import read_table
 from tableprep.workspace import Workspace
@@ -118,6 +118,13 @@ def outlier_share_by_column(spark, data_dir):
     return outliers.outlier_share(_table(spark, data_dir))
 
 
+def joint_outliers(spark, data_dir):
+    """Blocks whose values are each usual but do not fit together."""
+    blocks = _table(spark, data_dir)
+    measured = [c for c in numeric_columns(blocks) if c != "block_id"]
+    return joint.joint_outliers(blocks.select("block_id", *measured), measured)
+
+
 def outlier_report(spark, data_dir):
     """Flag rows with sketch quartiles (5 % allowance), store the row flag as
     the next version of the working table, and show the flagged rows."""
