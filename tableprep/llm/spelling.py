@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tableprep.session import cut_lineage
+from tableprep.session import cut_lineage, shuffled
 
 # Latin letters with and without accents, as a Java regular expression.
 LETTERS = r"[A-Za-zÀ-ÿ]+"
@@ -51,14 +51,14 @@ def spelling_variants(words: DataFrame, min_chars: int = 5, min_count: int = 3,
         "word", "n", F.coalesce("n_near", F.lit(0)).cast("bigint").alias("n_near"), best["word"].alias("form"),
         (-best["less"]).alias("form_n")), "near-words")
     roots = follow(found.where("form is not null").select("word", F.col("form").alias("root")))
-    return (found.join(roots, "word", "left")
+    return (found.join(shuffled(roots), "word", "left")
             .select("word", "form", F.coalesce("root", "word").alias("root"), "n", "n_near", "form_n"))
 
 
 def _numbered(parts: DataFrame, name: str) -> DataFrame:
     """The nodes of a trie, given by all strings that lead to one; written, so
     that their numbers stay and the strings most words share can be split in joins."""
-    return cut_lineage(parts.distinct().withColumn(f"{name}_node", F.monotonically_increasing_id()), f"{name}-nodes")
+    return shuffled(cut_lineage(parts.distinct().withColumn(f"{name}_node", F.monotonically_increasing_id()), f"{name}-nodes"))
 
 
 def word_pairs(vocabulary: DataFrame) -> DataFrame:
@@ -105,7 +105,7 @@ def follow(links: DataFrame) -> DataFrame:
     while True:
         links = cut_lineage(links, "word-forms")
         onwards = links.select(F.col("word").alias("root"), F.col("root").alias("onwards"))
-        moved = links.join(onwards, "root", "left")
+        moved = links.join(shuffled(onwards), "root", "left")
         if moved.where("onwards is not null").isEmpty():
             return links
         links = moved.select("word", F.coalesce("onwards", "root").alias("root"))

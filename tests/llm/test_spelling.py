@@ -63,3 +63,10 @@ def test_words_of_texts(spark):
 
 def test_no_words(spark):
     assert spelling.spelling_variants(spark.createDataFrame([], "word string")).count() == 0
+
+
+def test_vocabulary_is_never_broadcast(spark):
+    vocabulary = spark.createDataFrame([("river", 9), ("rivers", 3)], "word string, n bigint")
+    words = spark.createDataFrame([("river",)] * 9 + [("rivers",)] * 3, "word string")
+    for table in (spelling.word_pairs(vocabulary), spelling.spelling_variants(words)):
+        assert "Broadcast" not in table._jdf.queryExecution().executedPlan().toString()
