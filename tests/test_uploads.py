@@ -84,3 +84,18 @@ def test_copies_of_lines_count_once(spark):
     u = Uploads(doubled)
     shape = u.shapes().collect()[0]
     assert shape["samples"] == 2 and shape["attributes"] == 2
+
+
+def test_facts_of_files_are_sent_once_or_shuffled(spark, monkeypatch):
+    from tableprep.sources import uploads
+    lines = spark.range(40).selectExpr("id % 3 as file_id", "id as line_no")
+    facts = spark.createDataFrame([(0, "a"), (1, "b"), (5, "c")], "file_id bigint, fact string")
+    want = sorted((n % 3, n, "ab"[n % 3]) for n in range(40) if n % 3 < 2)
+    sent = uploads.with_file_facts(lines, facts)
+    plan = sent._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "Generate" not in plan
+    monkeypatch.setattr(uploads, "SMALL_FACTS", 0)
+    monkeypatch.setattr(uploads, "FILE_PART", 13)
+    shuffled = uploads.with_file_facts(lines, facts)
+    assert "SortMergeJoin" in shuffled._jdf.queryExecution().executedPlan().toString()
+    assert [sorted(tuple(r) for r in table.collect()) for table in (sent, shuffled)] == [want, want]
