@@ -6,9 +6,11 @@ from itertools import combinations
 
 import pytest
 
+from tableprep.operators import keys
 from tableprep.operators.changes import apply_changes, table_changes
 from tableprep.operators.joinable import joinable_columns
 from tableprep.operators.keys import table_keys
+from tableprep.sources.uploads import with_file_facts
 from tests.compare import normalise
 
 ROWS = "id bigint, `a b` string, x double"
@@ -71,3 +73,17 @@ def test_keys_equal_trying_all_sets(spark):
     found = table_keys(spark.createDataFrame(records, f"file_id bigint, line_no bigint, cells array<struct<{fields}>>")).collect()
     assert {(r["file_id"], tuple(r["columns"]), r["with_null"]) for r in found} == want
     assert Counter(len(k) for _, k, _ in want).keys() == {1, 2, 3}
+
+
+def test_records_meet_the_sets_of_their_file_as_one_row(spark, monkeypatch):
+    met = []
+
+    def watched(lines, facts):
+        met.append(facts.groupBy("file_id").count().where("count > 1").count())
+        return with_file_facts(lines, facts)
+
+    monkeypatch.setattr(keys, "with_file_facts", watched)
+    cell = "named_struct('i64', {}, 'dec', null, 'f64', null, 'bool', null, 'date', null, 'ts', null, 'str', null)"
+    records = spark.range(6).selectExpr("1L as file_id", "id as line_no", f"array({cell.format('id')}, {cell.format('-id')}) as cells")
+    found = table_keys(records, max_width=1).collect()
+    assert sorted(tuple(r["columns"]) for r in found) == [(0,), (1,)] and met == [0, 0]
