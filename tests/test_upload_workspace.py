@@ -5,10 +5,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from tableprep.operators import features, outliers, profile
-from tableprep.plans.uploads import (freeze_cleaned, hash_and_scale_records, prepare_uploads, register_uploads, replay_actions,
-                                     report_outliers)
+from tableprep.plans.uploads import (freeze_cleaned, hash_and_scale_records, named_tables, prepare_uploads, register_uploads,
+                                     replay_actions, report_outliers)
 from tableprep.sources.tables import CSV_FILES_SCHEMA, CSV_LINES_SCHEMA
 from tableprep.sources.uploads import Uploads
+from tableprep.workspace import Workspace
 from tests.compare import normalise
 
 T0 = dt.datetime(2025, 1, 1)
@@ -146,3 +147,16 @@ def test_names_in_sql_follow_the_current_version(spark, workspace):
         workspace.name_in_sql(name.upper())
     workspace.drop(name)
     assert name.lower() not in [t.name.lower() for t in spark.catalog.listTables()]
+
+
+def test_names_are_gathered_once_for_all_uploads(spark, workspace, monkeypatch):
+    u, files = _inputs(spark)
+    register_uploads(workspace, u, files)
+    gathered, names = [], Workspace.named_in_sql.fget
+    monkeypatch.setattr(Workspace, "named_in_sql", property(lambda ws: gathered.append(ws) or names(ws)))
+    found = {(r["working_name"], r["col_index"]): (r["type"], r["rows"], r["filled"]) for r in named_tables(workspace).collect()}
+    assert found["My Scores_7_1_prerocessing", 2] == ("double", 6, 4) and found["pairs_8_1_prerocessing", 1] == ("string", 2, 2)
+    assert len(found) == 6 and len(gathered) == 1            # not once for every table
+    workspace.name_uploads_in_sql()
+    workspace.drop("pairs_8_1_prerocessing")
+    assert workspace.named_in_sql == {"My Scores_7_1_prerocessing"}
