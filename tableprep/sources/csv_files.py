@@ -6,7 +6,7 @@ header is decided by the same vote the upload jobs use: the file is first
 read as text cells, each column whose body (all lines but the first) has a
 non-text type votes +1 when the first line's cell does not read as that
 type and -1 when it does; a positive sum means a header.  The vote is one
-aggregation over the file; only one small row reaches the driver.
+aggregation over the file; only two small rows per column reach the driver.
 """
 
 from __future__ import annotations
@@ -34,29 +34,24 @@ def header_vote(spark: SparkSession, path: str, sep: str = ",") -> int:
     firsts = ordered.groupBy("_file").agg(F.min("_pos").alias("_first"))
     ordered = ordered.join(firsts, "_file")
     is_first = F.col("_pos") == F.col("_first")
-    aggs = []
-    for i, c in enumerate(cols):
-        v = F.trim(F.col(c))
-        v = F.when(v == "", F.lit(None)).otherwise(v)
-        flags = C.type_flags(v)
-        keep = ~is_first & v.isNotNull()
-        aggs.append(F.count_if(keep).alias(f"n{i}"))
-        aggs += [F.coalesce(F.bool_and(F.when(keep, flags[t])), F.lit(False)).alias(f"{t}{i}") for t in _FLAGS]
-        aggs.append(F.max(F.when(keep & flags["decimal"], C.digits(v))).alias(f"digits{i}"))
-        aggs += [F.min(F.when(is_first & v.isNotNull(), flags[t])).alias(f"h{t}{i}") for t in _FLAGS]
-        aggs.append(F.max(F.when(is_first & v.isNotNull(), C.digits(v))).alias(f"hdigits{i}"))
-        aggs.append(F.max(F.when(is_first, v.isNotNull())).alias(f"hset{i}"))
-    row = ordered.agg(*aggs).collect()[0]
+    # one row per cell, whose type is tested once, instead of hundreds of aggregates
+    # over whole rows, which Spark does not compile
+    cells = ordered.select(is_first.alias("is_first"), F.posexplode(F.array(*[q(c) for c in cols])).alias("i", "raw"))
+    cells = cells.select("is_first", "i", F.nullif(F.trim("raw"), F.lit("")).alias("v")).where("v is not null")
+    flags = C.type_flags(F.col("v"))
+    tested = cells.select("is_first", "i", *[flags[t].alias(t) for t in _FLAGS],
+                          F.when(flags["decimal"] | F.col("is_first"), C.digits(F.col("v"))).alias("digits"))
+    found = {(r["i"], r["is_first"]): r for r in tested.groupBy("i", "is_first").agg(
+        *[F.bool_and(t).alias(t) for t in _FLAGS], F.max("digits").alias("digits")).collect()}
     vote = 0
     for i in range(len(cols)):
-        if not row[f"n{i}"] or not row[f"hset{i}"]:
+        body, head = found.get((i, False)), found.get((i, True))
+        if body is None or head is None:
             continue
-        body = next((t for t in _FLAGS if row[f"{t}{i}"]), None)
-        if body is None:
+        kind = next((t for t in _FLAGS if body[t]), None)
+        if kind is None:
             continue
-        reads = bool(row[f"h{body}{i}"])
-        if body == "decimal":
-            reads = reads and (row[f"hdigits{i}"] or 0) <= (row[f"digits{i}"] or 0)
+        reads = head[kind] and (kind != "decimal" or head["digits"] <= body["digits"])
         vote += -1 if reads else 1
     return vote
 

@@ -61,3 +61,8 @@ def test_folders_decide_their_headers_apart(spark, tmp_path):
         [], "n int, t string, at timestamp_ntz").schema).collect()
     values = [(1, 'say "hi", then\\', dt.datetime(2024, 1, 1, 10, 0, 0, 250_000)), (2, None, None)]
     assert sorted(map(tuple, found), key=lambda r: r[:2]) == [(h, *v) for h in (False, True) for v in values]
+
+
+def test_header_of_a_very_wide_file(spark, tmp_path):
+    rows = [[f"c{i}" for i in range(1500)], ["1"] * 1500, ["2"] * 1500]
+    assert header_vote(spark, _write(tmp_path, "wide.csv", "\n".join(map(",".join, rows)))) == 1500
