@@ -24,7 +24,7 @@ from tableprep.operators.cell_profile import (UPLOAD_PROFILE_COLUMNS, is_numeric
                                                typed_text)
 from tableprep.operators.profile import MAX_CATEGORIES
 from tableprep.operators.quantiles import grouped_exact_quantiles
-from tableprep.session import cut_lineage
+from tableprep.session import cut_lineage, shuffled
 from tableprep.sources.uploads import VOTE, Uploads, line_states, with_column_facts
 
 COUNTS = ("file_id bigint, col_index int, value string, copies bigint, "
@@ -118,8 +118,8 @@ def counted_profile(uploads: CountedUploads, max_categories: int = MAX_CATEGORIE
         F.split("feature", ":")[0].cast("bigint").alias("file_id"), F.split("feature", ":")[1].cast("int").alias("col_index"),
         F.col("value").alias("median"))
     shapes = uploads.shapes()
-    found = (uploads.columns().join(shapes, "file_id").join(stats, key, "left").join(squares, key, "left")
-             .join(medians, key, "left").fillna(0, ["count", "distinct"]))
+    found = (uploads.columns().join(shapes, "file_id").join(shuffled(stats), key, "left")
+             .join(shuffled(squares), key, "left").join(shuffled(medians), key, "left").fillna(0, ["count", "distinct"]))
     nulls = F.col("samples") - F.col("count")
     distinct = F.col("distinct") + (nulls > 0).cast("int")
     return found.where("samples > 0").select(

@@ -101,3 +101,12 @@ def test_stream_profile_equals_batch_after_restart(spark, tmp_path):
     everything = spark.createDataFrame(lines + [late], CSV_LINES_SCHEMA)
     want = upload_profiles(Uploads(everything)).select(*got.columns)
     assert normalise(got.collect()) == normalise(want.collect())
+
+
+def test_stored_counts_have_one_file_for_each_small_part(spark, tmp_path):
+    source, folder = str(tmp_path / "source"), tmp_path / "profiles"
+    _chunk(spark, [(f, i, f"{i},{f}-{i}", T0) for f in range(30) for i in range(1, 20)], source, "p1")
+    jobs.profile_uploads_stream(spark, f"{source}/*", str(folder))
+    parts = list((folder / "counts" / "batch=0").glob("part=*"))
+    assert len(parts) > 20 and all(len(list(p.glob("part-*"))) == 1 for p in parts)
+    assert spark.read.parquet(str(folder / "profiles")).count() == 60
