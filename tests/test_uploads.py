@@ -2,6 +2,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
+from tableprep.sources import uploads
 from tableprep.sources.tables import CSV_LINES_SCHEMA
 from tableprep.sources.uploads import HEADER, NO_HEADER, Uploads, typed_records
 
@@ -99,3 +100,12 @@ def test_facts_of_files_are_sent_once_or_shuffled(spark, monkeypatch):
     shuffled = uploads.with_file_facts(lines, facts)
     assert "SortMergeJoin" in shuffled._jdf.queryExecution().executedPlan().toString()
     assert [sorted(tuple(r) for r in table.collect()) for table in (sent, shuffled)] == [want, want]
+
+
+def test_lines_are_dealt_out_by_their_number(spark, monkeypatch):
+    monkeypatch.setattr(uploads, "LINES_TOGETHER", 100)
+    lines = spark.range(4000).select(F.lit(1).cast("bigint").alias("file_id"), F.col("id").alias("line_no"),
+                                     F.lit("a,b").alias("line"), F.lit(T0).alias("received_at"))
+    held = uploads.unique_lines(lines.unionByName(lines)).groupBy(F.spark_partition_id()).count().collect()
+    assert sum(n for _, n in held) == 4000
+    assert max(n for _, n in held) < 200
