@@ -2,9 +2,10 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
+from tableprep.functions import cells as C
 from tableprep.sources import uploads
 from tableprep.sources.tables import CSV_LINES_SCHEMA
-from tableprep.sources.uploads import HEADER, NO_HEADER, Uploads, typed_records
+from tableprep.sources.uploads import FLAG_NAMES, HEADER, NO_HEADER, Uploads, typed_records
 
 T0 = dt.datetime(2025, 1, 1)
 
@@ -109,3 +110,15 @@ def test_lines_are_dealt_out_by_their_number(spark, monkeypatch):
     held = uploads.unique_lines(lines.unionByName(lines)).groupBy(F.spark_partition_id()).count().collect()
     assert sum(n for _, n in held) == 4000
     assert max(n for _, n in held) < 200
+
+
+def test_type_bits_are_the_type_flags(spark):
+    # made up for the test: texts at the edges of the types
+    texts = ["1", "-0", "+7", "2147483648", "9223372036854775808", "0" * 45 + "1", "9" * 39, "1.5", ".5", "5.", "1e5", "1e", "NaN",
+             "-Infinity", "inf", "true", "FALSE", "truth", "2024-02-29", "2023-02-29", "2024-01-01 10:11:12", "2024-01-01 25:00:00",
+             "10:11:12", "30:11:12", "12\n", "2024-01-01\n", "", " ", "x", None]
+    flags = C.type_flags(F.col("v"))
+    rows = spark.createDataFrame([(t,) for t in texts], "v string").select(
+        "v", C.type_bits(F.col("v"), FLAG_NAMES).alias("bits"), F.array(*[flags[n] for n in FLAG_NAMES]).alias("flags")).collect()
+    assert {r.v: r.bits for r in rows} == {
+        r.v: None if r.v is None else sum(1 << i for i, flag in enumerate(r.flags) if flag) for r in rows}
