@@ -3,6 +3,7 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from tableprep.functions import cells as C
+from tableprep.operators.cell_profile import cell_profile
 from tableprep.sources import uploads
 from tableprep.sources.tables import CSV_LINES_SCHEMA
 from tableprep.sources.uploads import FLAG_NAMES, HEADER, NO_HEADER, Uploads, typed_records
@@ -122,3 +123,18 @@ def test_type_bits_are_the_type_flags(spark):
         "v", C.type_bits(F.col("v"), FLAG_NAMES).alias("bits"), F.array(*[flags[n] for n in FLAG_NAMES]).alias("flags")).collect()
     assert {r.v: r.bits for r in rows} == {
         r.v: None if r.v is None else sum(1 << i for i, flag in enumerate(r.flags) if flag) for r in rows}
+
+
+def test_profile_goes_through_the_cells_once(spark):
+    u = Uploads(_lines(spark, FILES))
+    cells = u.typed_cells()
+    seen = spark.sparkContext.accumulator(0)
+
+    @F.udf("bigint")
+    def noted(file_id):
+        seen.add(1)
+        return file_id
+
+    profile = cell_profile(cells.withColumn("file_id", noted.asNondeterministic()("file_id")), u.shapes()).collect()
+    assert len(profile) == u.columns().count()
+    assert seen.value == cells.count()
