@@ -7,6 +7,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
+from tableprep.operators import joint_outliers as joint
 from tableprep.operators.joint_outliers import joint_outliers
 from tableprep.operators.value_drift import value_distances
 from tableprep.plans.upload_relations import upload_drift
@@ -75,3 +76,18 @@ def test_joint_outliers_equal_one_array(spark, monkeypatch, unit, one_task):
 def test_joint_outliers_of_flat_and_empty_tables(spark):
     assert joint_outliers(spark.createDataFrame([], "a double, b double"), ["a", "b"]).count() == 0
     assert joint_outliers(spark.createDataFrame([(1.0, 2.0)] * 5, "a double, b double"), ["a", "b"]).count() == 0
+
+
+def test_median_distance_and_spread_come_from_blocks_of_rows(spark, monkeypatch):
+    monkeypatch.setattr(joint, "ONE_TASK", 3)
+    # half of the rows are copies, so the median's bits are gone through to the last
+    rows = [(float(i * i % 97), 1e9 + 0.1) for i in range(40)] + [(50.0, 1e9 + 0.1)] * 41
+    numbers = spark.createDataFrame(rows, "a double, b double").repartition(3)
+    blocks = numbers.selectExpr("a", "b", "xxhash64(a, b)").mapInArrow(joint._packed, "numbers binary, marks binary")
+    (count, _), centre, spread = joint._shape(blocks, 2, [], 0.0)
+    values = np.array(rows)
+    assert count == 81 and centre == pytest.approx(values.mean(axis=0))
+    # a column without spread has exactly none
+    assert spread[0, 0] == pytest.approx(np.var(values[:, 0], ddof=1)) and not spread[1].any()
+    middle = joint._median_distance(blocks, [[(10.0, 1.0), (0.0, 0.0)]], count)
+    assert middle == np.sort((values[:, 0] - 10) ** 2)[40]
