@@ -138,3 +138,9 @@ def test_profile_goes_through_the_cells_once(spark):
     profile = cell_profile(cells.withColumn("file_id", noted.asNondeterministic()("file_id")), u.shapes()).collect()
     assert len(profile) == u.columns().count()
     assert seen.value == cells.count()
+
+
+def test_lines_that_follow_each_other_stay_together(spark):
+    lines = spark.range(400).selectExpr("id % 2 as file_id", "id div 4 as line_no", "concat('a,', id div 4) as line", "current_timestamp() as received_at")
+    places = uploads.unique_lines(lines).selectExpr("file_id", "line_no", "spark_partition_id() as place").collect()
+    assert len(places) == 200 and len({(r["file_id"], r["place"]) for r in places}) == 2
